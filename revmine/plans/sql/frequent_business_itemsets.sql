@@ -1,0 +1,14 @@
+-- Sets of businesses reviewed together by at least 1 % of the reviewers with more than three
+-- businesses, by enumerating every subset of every basket (feasible for small inputs only).
+WITH RECURSIVE b AS (SELECT DISTINCT user_id, business_id AS item FROM review WHERE user_id IS NOT NULL),
+kept AS (SELECT user_id FROM b GROUP BY user_id HAVING count(*) > 3),
+kb AS (SELECT * FROM b WHERE user_id IN (SELECT user_id FROM kept)),
+s AS (SELECT CAST(ceil(count(*) / 100.0) AS BIGINT) AS support FROM kept),
+occ(user_id, items) AS (
+  SELECT user_id, [item] FROM kb
+  UNION ALL
+  SELECT o.user_id, list_append(o.items, kb.item)
+  FROM occ o JOIN kb ON kb.user_id = o.user_id AND kb.item > o.items[-1]
+)
+SELECT items, CAST(len(items) AS INTEGER) AS size, count(*) AS support
+FROM occ GROUP BY items HAVING count(*) >= (SELECT support FROM s)

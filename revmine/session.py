@@ -19,13 +19,15 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
-                  app_name: str = "revmine") -> SparkSession:
+                  app_name: str = "revmine", memory: str = "12g") -> SparkSession:
     """A local session configured the way the library expects a cluster session to be."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", memory))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
