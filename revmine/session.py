@@ -8,6 +8,7 @@ That folder must be on shared storage so that work survives the loss of an execu
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the session has none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own (everything runs on
+    one machine there); a cluster session without one is refused, because a folder local
+    to one machine would not survive the loss of that machine.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative and streaming jobs need a shared "
-            "folder for checkpoints and stored tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: iterative and streaming jobs need a shared "
+                "folder for checkpoints and stored tables")
+        base = tempfile.mkdtemp(prefix="revmine-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
