@@ -1,0 +1,17 @@
+-- Exact support over all kept baskets of every chunk-frequent candidate (small inputs only).
+WITH RECURSIVE b AS (SELECT DISTINCT user_id, business_id AS item FROM review WHERE user_id IS NOT NULL),
+kept AS (SELECT user_id, (row_number() OVER (ORDER BY user_id) - 1) % 2 AS chunk
+         FROM (SELECT user_id FROM b GROUP BY user_id HAVING count(*) > 3)),
+kb AS (SELECT b.user_id, b.item, kept.chunk FROM b JOIN kept ON b.user_id = kept.user_id),
+s AS (SELECT CAST(ceil(count(*) / 100.0) AS BIGINT) AS support FROM kept),
+occ(user_id, chunk, items) AS (
+  SELECT user_id, chunk, [item] FROM kb
+  UNION ALL
+  SELECT o.user_id, o.chunk, list_append(o.items, kb.item)
+  FROM occ o JOIN kb ON kb.user_id = o.user_id AND kb.item > o.items[-1]
+),
+cand AS (SELECT DISTINCT items FROM occ GROUP BY chunk, items HAVING count(*) * 2 >= (SELECT support FROM s)),
+total AS (SELECT items, count(*) AS support FROM occ GROUP BY items)
+SELECT c.items, CAST(len(c.items) AS INTEGER) AS size, coalesce(t.support, 0) AS support,
+       coalesce(t.support, 0) >= (SELECT support FROM s) AS frequent
+FROM cand c LEFT JOIN total t ON t.items = c.items

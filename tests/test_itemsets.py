@@ -78,3 +78,12 @@ def test_business_itemsets_small_scale(spark, oracle, sf0001):
 def test_category_itemsets(spark, oracle, request, folder):
     d = request.getfixturevalue(folder)
     oracle(mining.frequent_category_itemsets(spark, d), "frequent_category_itemsets", d)
+
+
+def test_reviewer_baskets(spark, oracle, sf001):
+    oracle(mining.reviewer_baskets(spark, sf001), "reviewer_baskets", sf001)
+
+
+@pytest.mark.parametrize("name", ["son_candidates", "itemset_support"])
+def test_son_passes_small_scale(spark, oracle, sf0001, name):
+    oracle(getattr(mining, name)(spark, sf0001), name, sf0001)

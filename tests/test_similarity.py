@@ -50,3 +50,13 @@ def test_lsh_recall_against_exact(spark, sf001):
     assert {p for p, s in exact.items() if s == 1.0} <= set(lsh)
     cands = {(r[0], r[1]) for r in jobs.lsh_candidate_pairs(spark, sf001).collect()}
     assert set(lsh) <= cands
+
+
+def test_signature_agreement_tracks_jaccard(spark, sf001):
+    exact = pairs_of(jobs.similar_businesses_exact(spark, sf001))
+    sig = {r["business_id"]: list(r["signature"]) for r in jobs.minhash_signatures(spark, sf001).collect()}
+    close = 0
+    for (a, b), s in exact.items():
+        agree = sum(x == y for x, y in zip(sig[a], sig[b])) / len(sig[a])
+        close += abs(agree - s) <= 0.15
+    assert close >= 0.95 * len(exact)
