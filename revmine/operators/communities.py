@@ -32,45 +32,14 @@ from pyspark.sql import functions as F
 from revmine.operators import graph
 from revmine.operators.ranking import global_rank
 
-MAX_LOCAL_VERTICES = 3000
-MAX_LOCAL_EDGES = 500_000
+MAX_LOCAL_VERTICES = graph.MAX_LOCAL_VERTICES
+MAX_LOCAL_EDGES = graph.MAX_LOCAL_EDGES
 SCORE_DIGITS = graph.SCORE_DIGITS
 
 LOG_SCHEMA = ("unit string, kind string, step long, src string, dst string, betweenness double, "
               "d_num long, d_comp long, key_b double, key_src string, key_dst string")
 
 
-def dense_equal_split_betweenness(adj: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edge betweenness (equal split among parents) of a dense 0/1 adjacency matrix.
-
-    Returns ``(B, reach)``: ``B[u, v]`` the betweenness of edge {u, v} and ``reach[r, v]``
-    whether v is reachable from r. All roots advance together: one matrix product per
-    BFS level, three per level on the way back.
-    """
-    n = adj.shape[0]
-    a = adj.astype(np.float64)
-    reached = np.eye(n, dtype=bool)
-    levels = [reached.copy()]
-    frontier = np.eye(n)
-    while True:
-        new = ((frontier @ a) > 0) & ~reached
-        if not new.any():
-            break
-        reached |= new
-        levels.append(new)
-        frontier = new.astype(np.float64)
-    credit = np.ones((n, n))
-    b = np.zeros((n, n))
-    for d in range(len(levels) - 1, 0, -1):
-        here = levels[d].astype(np.float64)
-        above = levels[d - 1].astype(np.float64)
-        n_parents = (above @ a) * here
-        share = np.divide(credit * here, n_parents, out=np.zeros((n, n)), where=n_parents > 0)
-        credit = credit + (share @ a) * above
-        b += (above.T @ share) * a
-    return (b + b.T) / 2.0, reached
-
-
 def _contribution(adj: np.ndarray, reach: np.ndarray, m: int) -> tuple[int, int]:
     """Residual modularity numerator and component count of the current graph."""
     label = np.argmax(reach, axis=0)
@@ -93,7 +62,7 @@ def local_unit_log(unit: str, vertices: list[str], edges: list[tuple[str, str]],
     for s, d in edges:
         adj[index[s], index[d]] = adj[index[d], index[s]] = True
     rows = []
-    bt, reach = dense_equal_split_betweenness(adj)
+    bt, reach = graph.dense_betweenness(adj, "equal")
     num, comps = _contribution(adj, reach, m)
     rows.append((unit, "base", 0, None, None, None, num, comps, None, None, None))
     worst = None
@@ -106,7 +75,7 @@ def local_unit_log(unit: str, vertices: list[str], edges: list[tuple[str, str]],
         key = (-float(scores[pick]), vertices[i], vertices[j])
         worst = key if worst is None or key > worst else worst
         adj[i, j] = adj[j, i] = False
-        bt, reach = dense_equal_split_betweenness(adj)
+        bt, reach = graph.dense_betweenness(adj, "equal")
         new_num, new_comps = _contribution(adj, reach, m)
         rows.append((unit, "cut", step, vertices[i], vertices[j], value, new_num - num, new_comps - comps,
                      -worst[0], worst[1], worst[2]))

@@ -12,7 +12,9 @@
   ``(root, vertex)`` table.
 * Edge betweenness walks the levels back from the deepest: a vertex's credit (1 plus
   what its children passed) is split among its parents, equally (``split='equal'``) or in
-  proportion to shortest-path counts (``split='paths'``, Brandes 2001).
+  proportion to shortest-path counts (``split='paths'``, Brandes 2001). Components under
+  a size cap are scored in memory, one component per task, with the same recurrences
+  written as dense matrix products; larger components use the distributed traversal.
 * Connected components by min-label propagation with pointer jumping, checkpointed per
   round, until no label changes; each component is labelled by its smallest vertex.
 * Modularity in closed form per community from internal edges and degree sums, with an
@@ -21,6 +23,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,10 @@ from revmine.session import checkpoint_base
 
 # Betweenness values are compared after rounding so that ties are decided by edge id.
 SCORE_DIGITS = 9
+# Components up to this size are scored in one task with dense matrices (at most a few
+# hundred megabytes); larger ones use the distributed traversal.
+MAX_LOCAL_VERTICES = 2000
+MAX_LOCAL_EDGES = 500_000
 
 
 def canonical_edges(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -149,9 +157,72 @@ def rank_edges(scores: DataFrame) -> DataFrame:
     return global_rank(scores, order)
 
 
-def edge_betweenness(edges: DataFrame, split: str = "equal", root_batches: int = 1) -> DataFrame:
-    """``src, dst, betweenness, rank`` for every edge; credits summed over roots and halved."""
-    edges = edges.select("src", "dst")
+def dense_betweenness(adj: np.ndarray, split: str = "equal") -> tuple[np.ndarray, np.ndarray]:
+    """Edge betweenness of a dense 0/1 adjacency matrix, all roots at once.
+
+    Returns ``(B, reach)``: ``B[u, v]`` the betweenness of edge {u, v} (credits summed over
+    roots and halved) and ``reach[r, v]`` whether v is reachable from r. Each BFS level is
+    one matrix product; the way back is three per level.
+    """
+    if split not in ("equal", "paths"):
+        raise ValueError("split must be 'equal' or 'paths'")
+    n = adj.shape[0]
+    a = adj.astype(np.float64)
+    reached = np.eye(n, dtype=bool)
+    levels = [reached.copy()]
+    sigma = np.eye(n)
+    frontier = np.eye(n)
+    while True:
+        paths = frontier @ a
+        new = (paths > 0) & ~reached
+        if not new.any():
+            break
+        reached |= new
+        levels.append(new)
+        frontier = np.where(new, paths, 0.0)
+        sigma += frontier
+    credit = np.ones((n, n))
+    b = np.zeros((n, n))
+    for d in range(len(levels) - 1, 0, -1):
+        here = levels[d].astype(np.float64)
+        above = levels[d - 1].astype(np.float64)
+        if split == "equal":
+            n_parents = (above @ a) * here
+            share = np.divide(credit * here, n_parents, out=np.zeros((n, n)), where=n_parents > 0)
+            credit = credit + (share @ a) * above
+            b += (above.T @ share) * a
+        else:
+            coef = np.divide(credit * here, sigma, out=np.zeros((n, n)), where=here > 0)
+            weighted = above * sigma
+            credit = credit + (coef @ a) * weighted
+            b += (weighted.T @ coef) * a
+    return (b + b.T) / 2.0, reached
+
+
+def _dense_scores(unit_edges: DataFrame, split: str) -> DataFrame:
+    """Betweenness of every edge of small components, one component per task."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        vertices = sorted(set(pdf["src"]).union(pdf["dst"]))
+        index = {v: i for i, v in enumerate(vertices)}
+        i = pdf["src"].map(index).to_numpy()
+        j = pdf["dst"].map(index).to_numpy()
+        adj = np.zeros((len(vertices), len(vertices)), dtype=bool)
+        adj[i, j] = adj[j, i] = True
+        b, _ = dense_betweenness(adj, split)
+        return pd.DataFrame({"src": pdf["src"], "dst": pdf["dst"], "betweenness": b[i, j]})
+    return unit_edges.groupBy("unit").applyInPandas(run, schema="src string, dst string, betweenness double")
+
+
+def component_sizes(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``unit, nv, ne``: vertices and edges per component (``labels``: vertex, community)."""
+    units = labels.select("vertex", F.col("community").alias("unit"))
+    nv = units.groupBy("unit").agg(F.count("*").alias("nv"))
+    ne = (edges.join(units.withColumnRenamed("vertex", "src"), "src")
+          .groupBy("unit").agg(F.count("*").alias("ne")))
+    return nv.join(ne, "unit", "left").select("unit", "nv", F.coalesce("ne", F.lit(0)).alias("ne"))
+
+
+def _distributed_scores(edges: DataFrame, split: str, root_batches: int) -> DataFrame | None:
     parts = []
     roots = vertices_of(edges).withColumnRenamed("vertex", "root")
     for batch in range(root_batches):
@@ -159,16 +230,36 @@ def edge_betweenness(edges: DataFrame, split: str = "equal", root_batches: int =
         credit = _edge_credit(bfs_levels(edges, rb), split)
         if credit is not None:
             parts.append(credit)
-    if parts:
-        total = parts[0]
-        for p in parts[1:]:
-            total = total.unionByName(p)
-        sums = total.groupBy("src", "dst").agg((F.sum("b") / 2).alias("betweenness"))
-    else:
-        sums = edges.sparkSession.createDataFrame([], "src string, dst string, betweenness double")
-    scored = edges.join(sums, ["src", "dst"], "left").select(
+    if not parts:
+        return None
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    return total.groupBy("src", "dst").agg((F.sum("b") / 2).alias("betweenness"))
+
+
+def edge_betweenness(edges: DataFrame, split: str = "equal", root_batches: int = 1,
+                     max_local_vertices: int = MAX_LOCAL_VERTICES, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+    """``src, dst, betweenness, rank`` for every edge; credits summed over roots and halved.
+
+    Shortest paths stay inside a component, so components are scored independently.
+    Components within the size caps are scored in memory, one per task; larger ones by
+    the distributed level-by-level traversal (``root_batches`` bounds its state).
+    """
+    edges = edges.select("src", "dst")
+    labels = connected_components(edges)
+    sizes = component_sizes(edges, labels).checkpoint(eager=True)
+    small = sizes.where((F.col("nv") <= max_local_vertices) & (F.col("ne") <= max_local_edges)).select("unit")
+    unit_edges = edges.join(labels.select(F.col("vertex").alias("src"), F.col("community").alias("unit")), "src")
+    scored = _dense_scores(unit_edges.join(small, "unit", "left_semi"), split)
+    large_edges = unit_edges.join(small, "unit", "left_anti").select("src", "dst").checkpoint(eager=True)
+    if not large_edges.isEmpty():
+        far = _distributed_scores(large_edges, split, root_batches)
+        if far is not None:
+            scored = scored.unionByName(far)
+    out = edges.join(scored, ["src", "dst"], "left").select(
         "src", "dst", F.coalesce("betweenness", F.lit(0.0)).alias("betweenness"))
-    return rank_edges(scored).select("src", "dst", "betweenness", "rank")
+    return rank_edges(out).select("src", "dst", "betweenness", "rank")
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,

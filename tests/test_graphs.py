@@ -23,6 +23,14 @@ def test_two_triangles_betweenness(spark):
     assert got[("c", "d")] == 9 and got[("a", "b")] == 1 and got[("a", "c")] == 4
 
 
+@pytest.mark.parametrize("split", ["equal", "paths"])
+def test_distributed_and_in_memory_scores_agree(spark, split):
+    edges = edge_frame(spark, GRID + [("g", "h"), ("g", "i"), ("h", "i"), ("x", "y")])
+    local = scores(graph.edge_betweenness(edges, split))
+    far = scores(graph.edge_betweenness(edges, split, max_local_vertices=0))
+    assert local == far and len(local) == 11
+
+
 @pytest.mark.parametrize("split,be,ad", [("equal", 3.5, 2.75), ("paths", round(11 / 3, 6), round(8 / 3, 6))])
 def test_grid_splits(spark, split, be, ad):
     df = graph.edge_betweenness(edge_frame(spark, GRID), split)
