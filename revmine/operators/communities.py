@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from revmine.operators import graph
 from revmine.operators.ranking import global_rank
+from revmine.session import ship_library
 
 MAX_LOCAL_VERTICES = graph.MAX_LOCAL_VERTICES
 MAX_LOCAL_EDGES = graph.MAX_LOCAL_EDGES
@@ -91,6 +92,7 @@ def _local_logs(unit_edges: DataFrame, m: int) -> DataFrame:
         edges = list(zip(pdf["src"], pdf["dst"]))
         cols = ["unit", "kind", "step", "src", "dst", "betweenness", "d_num", "d_comp", "key_b", "key_src", "key_dst"]
         return pd.DataFrame(local_unit_log(unit, vertices, edges, m), columns=cols)
+    ship_library(unit_edges.sparkSession)
     return unit_edges.groupBy("unit").applyInPandas(run, schema=LOG_SCHEMA)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmine.operators.ranking import global_rank
-from revmine.session import checkpoint_base
+from revmine.session import checkpoint_base, ship_library
 
 # Betweenness values are compared after rounding so that ties are decided by edge id.
 SCORE_DIGITS = 9
@@ -210,6 +210,7 @@ def _dense_scores(unit_edges: DataFrame, split: str) -> DataFrame:
         adj[i, j] = adj[j, i] = True
         b, _ = dense_betweenness(adj, split)
         return pd.DataFrame({"src": pdf["src"], "dst": pdf["dst"], "betweenness": b[i, j]})
+    ship_library(unit_edges.sparkSession)
     return unit_edges.groupBy("unit").applyInPandas(run, schema="src string, dst string, betweenness double")
 
 

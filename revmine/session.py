@@ -8,8 +8,10 @@ That folder must be on shared storage so that work survives the loss of an execu
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,24 @@ def checkpoint_base(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_base(spark)}/revmine-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark`` (once per context).
+
+    Jobs that run Python on executors (``applyInPandas``) need the package there; it is
+    zipped and handed to ``SparkContext.addPyFile``, which distributes it to every node.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_revmine_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="revmine-lib-"), "revmine.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._revmine_shipped = True
