@@ -73,6 +73,52 @@ def assign_chunks(long: DataFrame, chunks: int) -> DataFrame:
     return long.join(ids.select("basket", chunk), "basket")
 
 
+def shared_set_floor(threshold: int, max_occurrences: int = MAX_OCCURRENCES) -> int:
+    """Smallest K such that ``threshold`` baskets sharing K items overflow one level.
+
+    Every subset of a set shared by ``threshold`` baskets is frequent, so the middle level
+    alone holds ``C(K, K // 2)`` itemsets with at least ``threshold`` occurrences each.
+    """
+    k = 1
+    while max(threshold, 1) * math.comb(k, k // 2) <= max_occurrences:
+        k += 1
+    return k
+
+
+def check_shared_sets(long: DataFrame, keys: list[str], threshold: int,
+                      max_occurrences: int = MAX_OCCURRENCES) -> None:
+    """Raise ``ItemsetExplosionError`` early when a cheap exact bound proves the answer too large.
+
+    ``long`` has ``keys + [basket, item]``; ``threshold`` is the count an itemset needs
+    within one group of ``keys``. With a threshold of 1, a basket of K items makes all of
+    its subsets frequent; with 2, two baskets of the same group sharing K items do. The
+    first needs the largest basket size, the second an overlap join with prefix filtering
+    that only keys on each basket's rarest items. Both find a witness only if the
+    level-wise guard would stop later anyway, so the outcome is the same, minutes sooner.
+    For larger thresholds the level-wise guard alone applies.
+    """
+    if threshold > 2:
+        return
+    floor = shared_set_floor(threshold, max_occurrences)
+    if threshold <= 1:
+        largest = long.groupBy(*keys, "basket").agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+        if largest is not None and largest >= floor:
+            raise ItemsetExplosionError(
+                f"a basket holds {largest} items and every subset of it is frequent at a count of 1 "
+                f"(over {max_occurrences:,} itemset occurrences at its middle level)")
+        return
+    from revmine.operators.graph import cooccurrence_graph
+    # Items tagged with their group, so that only baskets of the same group pair up.
+    tag = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys], F.col("item")) if keys else F.col("item")
+    tagged = long.select("basket", tag.alias("item"))
+    witness = cooccurrence_graph(tagged, "basket", "item", floor).limit(1).collect()
+    if witness:
+        raise ItemsetExplosionError(
+            f"baskets {witness[0]['src']!r} and {witness[0]['dst']!r} share {witness[0]['n_common']} items; "
+            f"every subset of them is frequent at a count of 2 "
+            f"(over {max_occurrences:,} itemset occurrences at its middle level)")
+
+
 def _itemset(prefix: str = "prefix", last: str = "last"):
     return F.concat(F.col(prefix), F.array(F.col(last)))
 
@@ -158,6 +204,7 @@ def son_candidates(long: DataFrame, support: int, chunks: int = 2) -> DataFrame:
     def keep(counts, k):
         return counts.where(F.col("count") * chunks >= support)
 
+    check_shared_sets(long, ["chunk"], -(-support // chunks))
     out = _as_output(_levels(long, keep, ["chunk"]), ["chunk"])
     if out is None:
         return _empty(long.sparkSession, False)
@@ -189,6 +236,7 @@ def frequent_itemsets(long: DataFrame, support: int) -> DataFrame:
     def keep(counts, k):
         return counts.where(F.col("count") >= support)
 
+    check_shared_sets(long.select("basket", "item"), [], support)
     out = _as_output(_levels(long.select("basket", "item"), keep, []), [])
     if out is None:
         return _empty(long.sparkSession, True)

@@ -70,6 +70,56 @@ def test_explosion_is_reported_not_truncated(spark):
                               max_occurrences=1000))
 
 
+def test_shared_set_floor():
+    # 126 = C(9, 4) is the first middle binomial above 100; twice C(8, 4) = 140 is above it too.
+    assert itemsets.shared_set_floor(1, 100) == 9
+    assert itemsets.shared_set_floor(2, 100) == 8
+
+
+def chunked_frame(spark, baskets: dict, chunk_of: dict):
+    rows = [(chunk_of[b], b, i) for b, items in baskets.items() for i in sorted(set(items))]
+    return spark.createDataFrame(rows, "chunk int, basket string, item string")
+
+
+def test_early_bound_single_basket(spark):
+    baskets = {"u1": list("abcdefghi"), "u2": list("ab")}
+    long = chunked_frame(spark, baskets, {"u1": 0, "u2": 1})
+    with pytest.raises(itemsets.ItemsetExplosionError, match="9 items"):
+        itemsets.check_shared_sets(long, ["chunk"], 1, max_occurrences=100)
+    itemsets.check_shared_sets(long, ["chunk"], 1, max_occurrences=200)  # C(9, 4) = 126 fits
+
+
+def test_early_bound_pair_stays_within_chunk(spark):
+    shared = list("abcdefgh")
+    baskets = {"u1": shared + ["x"], "u2": shared + ["y"], "u3": ["a", "z"]}
+    same = chunked_frame(spark, baskets, {"u1": 0, "u2": 0, "u3": 1})
+    with pytest.raises(itemsets.ItemsetExplosionError, match="share 8 items"):
+        itemsets.check_shared_sets(same, ["chunk"], 2, max_occurrences=100)
+    apart = chunked_frame(spark, baskets, {"u1": 0, "u2": 1, "u3": 1})
+    itemsets.check_shared_sets(apart, ["chunk"], 2, max_occurrences=100)
+    with pytest.raises(itemsets.ItemsetExplosionError):
+        itemsets.check_shared_sets(apart.drop("chunk"), [], 2, max_occurrences=100)
+
+
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_early_bound_implies_level_guard(spark, threshold):
+    """Whenever the early bound stops mining, the level-wise guard stops it as well."""
+    rng = random.Random(threshold)
+    items = list("abcdefghijkl")
+    stopped = 0
+    for trial in range(4):
+        baskets = {f"u{j}": rng.sample(items, rng.randint(2, 10)) for j in range(6)}
+        long = long_frame(spark, baskets)
+        try:
+            itemsets.check_shared_sets(long, [], threshold, max_occurrences=60)
+        except itemsets.ItemsetExplosionError:
+            stopped += 1
+            with pytest.raises(itemsets.ItemsetExplosionError):
+                list(itemsets._levels(long, lambda c, k: c.where(f"count >= {threshold}"), [],
+                                      max_occurrences=60))
+    assert stopped >= 1
+
+
 def test_business_itemsets_small_scale(spark, oracle, sf0001):
     oracle(mining.frequent_business_itemsets(spark, sf0001), "frequent_business_itemsets", sf0001)
 
