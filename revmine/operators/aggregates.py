@@ -112,6 +112,34 @@ def top_businesses_per_state(valid_reviews: DataFrame, business: DataFrame, k: i
     return ranked.where(F.col("rank") <= k).select("state", F.col("rank").cast("int"), "business_id", "n")
 
 
+DELAY_QUANTILES = (0.5, 0.9, 0.99)
+# Rank error of percentile_approx is about 1 / accuracy of the month's rows.
+DELAY_ACCURACY = 10_000
+
+
+def load_delay_by_month(versions: DataFrame, late_after_days: int = 30,
+                        accuracy: int = DELAY_ACCURACY) -> DataFrame:
+    """Arrival delay (``loaded_at - date``) of row versions, per calendar month of ``loaded_at``.
+
+    ``versions`` holds one row per arrived row version. Quantiles use the bounded
+    Greenwald-Khanna summary of ``percentile_approx``: each task keeps a sketch of at most
+    a few thousand entries per month and the sketches merge after the shuffle, so a month
+    with billions of rows never gathers its values in one task. Counts are exact.
+    """
+    delay_hours = ((F.unix_micros("loaded_at") - F.unix_micros("date")) / F.lit(3_600_000_000.0)).alias("delay")
+    rows = versions.where(F.col("loaded_at").isNotNull() & F.col("date").isNotNull()).select(
+        F.trunc("loaded_at", "month").alias("load_month"), delay_hours)
+    q = F.percentile_approx("delay", list(DELAY_QUANTILES), accuracy)
+    by_month = rows.groupBy("load_month").agg(
+        F.count("*").alias("versions"),
+        F.count_if(F.col("delay") >= late_after_days * 24).alias("late_versions"),
+        q.alias("_q"), F.max("delay").alias("max_delay_hours"))
+    return by_month.select(
+        "load_month", "versions", "late_versions",
+        *[F.col("_q")[i].alias(f"p{round(p * 100)}_delay_hours") for i, p in enumerate(DELAY_QUANTILES)],
+        "max_delay_hours")
+
+
 def top_rated_businesses(valid_reviews: DataFrame, business: DataFrame, min_reviews: int = 20,
                          k: int = 20) -> DataFrame:
     """The k businesses with the best mean stars among those with at least ``min_reviews``."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from revmine.functions.columns import category_list
 from revmine.operators import aggregates, sketches
-from revmine.operators.versions import classify_reviews, current_versions, valid_current_reviews
+from revmine.operators.versions import (classify_reviews, current_versions, distinct_versions,
+                                        valid_current_reviews)
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -93,6 +94,16 @@ def heavy_hitter_users(spark: SparkSession, data_dir: str, phi: float = 0.001) -
     return sketches.heavy_hitters(cur.where(F.col("user_id").isNotNull()), "user_id", phi)
 
 
+def review_load_delay(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Per load month: row versions received, how many came late, and delay quantiles in hours.
+
+    Watches the feed for late-arriving reviews. Every distinct row version counts once
+    (exact repeats collapse; an edit is a new arrival), whatever its stars or business.
+    """
+    versions = distinct_versions(Tables(spark, data_dir).review.select("review_id", "loaded_at", "date"))
+    return aggregates.load_delay_by_month(versions, late_after_days)
+
+
 def state_star_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review stars per state, ranked from best."""
     t = Tables(spark, data_dir)
