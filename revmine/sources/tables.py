@@ -8,6 +8,8 @@ prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revmine.sources import schemas
 
@@ -28,10 +30,12 @@ def read_interactions_csv(spark: SparkSession, path: str, schema=schemas.RATING_
     """CSV read by position into ``schema``; every value stays text until it is parsed.
 
     With ``header=False`` (the default) a header line is kept as a data row, so that files
-    concatenated with repeated headers can be cleaned with ``drop_header_rows``.
+    concatenated with repeated headers can be cleaned with ``drop_header_rows``. An empty
+    text field is read as empty text, as received, not as a missing value.
     """
-    return (spark.read.schema(schema).option("header", str(header).lower())
-            .option("mode", mode).csv(path))
+    df = spark.read.schema(schema).option("header", str(header).lower()).option("mode", mode).csv(path)
+    return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in schema.fields])
 
 
 class Tables:

@@ -1,12 +1,17 @@
 """Frequent itemsets: hand-worked baskets, a brute-force count, SON against one pass."""
 
 import itertools
+import os
 import random
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import functions as F
 
+from revmine.functions.columns import clean_category_set
 from revmine.operators import itemsets
 from revmine.plans import mining
+from revmine.sources.tables import Tables
 
 
 def brute_force(baskets: dict, support: int) -> dict:
@@ -137,3 +142,18 @@ def test_reviewer_baskets(spark, oracle, sf001):
 @pytest.mark.parametrize("name", ["son_candidates", "itemset_support"])
 def test_son_passes_small_scale(spark, oracle, sf0001, name):
     oracle(getattr(mining, name)(spark, sf0001), name, sf0001)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_level_wise_mining_equals_fp_growth(spark, folder):
+    """The level-wise miner agrees with Spark's parallel FP-growth on the category baskets."""
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    b = Tables(spark, data).business.where(F.col("categories").isNotNull())
+    long = b.select(F.col("business_id").alias("basket"), F.explode(clean_category_set("categories")).alias("item"))
+    kept = itemsets.keep_large_baskets(long, 1)
+    n, support = itemsets.support_threshold(kept, 0.01)
+    ours = {tuple(r["items"]): r["support"] for r in itemsets.frequent_itemsets(kept, support).collect()}
+    # FP-growth keeps itemsets with count >= ceil(minSupport * n), which is `support` here.
+    model = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / n).fit(itemsets.basket_sets(kept))
+    theirs = {tuple(sorted(r["items"])): r["freq"] for r in model.freqItemsets.collect()}
+    assert len(ours) > 0 and ours == theirs
