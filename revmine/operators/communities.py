@@ -8,7 +8,8 @@ The loop is sequential, but shortest paths never cross components, so:
    ``(step, edge, betweenness, change of modularity numerator, change of component count)``.
 2. Units up to ``max_local_vertices`` vertices and ``max_local_edges`` edges run in
    parallel, one unit per task, through ``applyInPandas``; a unit's betweenness is a few
-   dense matrix products per BFS level. Larger units advance with the distributed
+   dense matrix products per BFS level, and after a cut only the component that held the
+   cut edge is scored again (the others keep their scores). Larger units advance with the distributed
    DataFrame operators, one cut per round. Both paths give the same log.
 3. The global order always cuts the best head among the unit logs. Giving each log row
    the worst key seen so far in its log and sorting by that key, then by step, gives
@@ -43,16 +44,15 @@ LOG_SCHEMA = ("unit string, kind string, step long, src string, dst string, betw
 
 def _contribution(adj: np.ndarray, reach: np.ndarray, m: int) -> tuple[int, int]:
     """Residual modularity numerator and component count of the current graph."""
-    label = np.argmax(reach, axis=0)
+    label = np.argmax(reach, axis=0)  # each vertex's smallest reachable index names its component
     deg = adj.sum(axis=1).astype(np.int64)
-    num, comps = 0, 0
-    for c in np.unique(label):
-        members = label == c
-        dsum = int(deg[members].sum())
-        ksum = int((deg[members] ** 2).sum())
-        num += 2 * m * dsum - dsum * dsum + ksum
-        comps += 1
-    return num, comps
+    dsum = np.zeros(len(deg), dtype=np.int64)
+    ksum = np.zeros(len(deg), dtype=np.int64)
+    np.add.at(dsum, label, deg)
+    np.add.at(ksum, label, deg * deg)
+    present = np.unique(label)
+    d, k = dsum[present], ksum[present]
+    return int((2 * m * d - d * d + k).sum()), len(present)
 
 
 def local_unit_log(unit: str, vertices: list[str], edges: list[tuple[str, str]], m: int) -> list[tuple]:
@@ -76,7 +76,10 @@ def local_unit_log(unit: str, vertices: list[str], edges: list[tuple[str, str]],
         key = (-float(scores[pick]), vertices[i], vertices[j])
         worst = key if worst is None or key > worst else worst
         adj[i, j] = adj[j, i] = False
-        bt, reach = graph.dense_betweenness(adj, "equal")
+        # Only the component that held the cut edge changes; the others keep their scores.
+        comp = np.nonzero(reach[i])[0]
+        block = np.ix_(comp, comp)
+        bt[block], reach[block] = graph.dense_betweenness(adj[block], "equal")
         new_num, new_comps = _contribution(adj, reach, m)
         rows.append((unit, "cut", step, vertices[i], vertices[j], value, new_num - num, new_comps - comps,
                      -worst[0], worst[1], worst[2]))
