@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from revmine.operators.ranking import global_rank
 from revmine.session import checkpoint_base
 
-# Largest number of itemset occurrences a level may produce before mining stops.
-MAX_OCCURRENCES = 20_000_000
+# Itemset occurrences one level may produce per core of the cluster before mining stops
+# (20 million on 8 cores); the session setting OCCURRENCE_LIMIT_CONF overrides the total.
+OCCURRENCES_PER_CORE = 2_500_000
+MAX_OCCURRENCES = 8 * OCCURRENCES_PER_CORE
+OCCURRENCE_LIMIT_CONF = "spark.revmine.itemsets.maxOccurrences"
 
 
 class ItemsetExplosionError(ValueError):
@@ -73,6 +76,19 @@ def assign_chunks(long: DataFrame, chunks: int) -> DataFrame:
     return long.join(ids.select("basket", chunk), "basket")
 
 
+def occurrence_limit(spark) -> int:
+    """Occurrences one level may hold: the session setting, else a share per core.
+
+    The intermediate table of a level is spread over the cluster, so what it can hold
+    grows with the number of cores; a fixed number would refuse complete answers that a
+    large cluster computes easily.
+    """
+    configured = spark.conf.get(OCCURRENCE_LIMIT_CONF, None)
+    if configured:
+        return int(configured)
+    return OCCURRENCES_PER_CORE * max(1, spark.sparkContext.defaultParallelism)
+
+
 def shared_set_floor(threshold: int, max_occurrences: int = MAX_OCCURRENCES) -> int:
     """Smallest K such that ``threshold`` baskets sharing K items overflow one level.
 
@@ -86,7 +102,7 @@ def shared_set_floor(threshold: int, max_occurrences: int = MAX_OCCURRENCES) ->
 
 
 def check_shared_sets(long: DataFrame, keys: list[str], threshold: int,
-                      max_occurrences: int = MAX_OCCURRENCES) -> None:
+                      max_occurrences: int | None = None) -> None:
     """Raise ``ItemsetExplosionError`` early when a cheap exact bound proves the answer too large.
 
     ``long`` has ``keys + [basket, item]``; ``threshold`` is the count an itemset needs
@@ -99,6 +115,8 @@ def check_shared_sets(long: DataFrame, keys: list[str], threshold: int,
     """
     if threshold > 2:
         return
+    if max_occurrences is None:
+        max_occurrences = occurrence_limit(long.sparkSession)
     floor = shared_set_floor(threshold, max_occurrences)
     if threshold <= 1:
         largest = long.groupBy(*keys, "basket").agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
@@ -147,16 +165,19 @@ def apriori_extend(frequent: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _levels(long: DataFrame, keep, keys: list[str], max_size: int | None = None,
-            max_occurrences: int = MAX_OCCURRENCES):
+            max_occurrences: int | None = None):
     """Yield ``(k, itemsets)`` level by level; ``keep(counts, k)`` filters counted itemsets.
 
     ``long`` has ``keys + [basket, item]``; itemsets carry ``keys, prefix, last, count``.
     Before a level is joined, the number of occurrence rows it would create is computed
-    from the group sizes (sum of g*(g-1)/2); above ``max_occurrences`` mining stops with
+    from the group sizes (sum of g*(g-1)/2); above ``max_occurrences`` (by default
+    ``occurrence_limit`` of the session) mining stops with
     ``ItemsetExplosionError`` instead of running out of memory or returning a partial set.
     """
     spark = long.sparkSession
     checkpoint_base(spark)
+    if max_occurrences is None:
+        max_occurrences = occurrence_limit(spark)
     occ = long.select(*keys, "basket", F.array().cast("array<string>").alias("prefix"), F.col("item").alias("last"))
     k = 1
     while True:

@@ -75,6 +75,19 @@ def test_explosion_is_reported_not_truncated(spark):
                               max_occurrences=1000))
 
 
+def test_occurrence_limit_follows_cores_and_setting(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert itemsets.occurrence_limit(spark) == cores * itemsets.OCCURRENCES_PER_CORE
+    spark.conf.set(itemsets.OCCURRENCE_LIMIT_CONF, "1000")
+    try:
+        assert itemsets.occurrence_limit(spark) == 1000
+        baskets = {f"u{j}": list("abcdefghijklmnopqrst") for j in range(3)}
+        with pytest.raises(itemsets.ItemsetExplosionError, match="limit 1,000"):
+            list(itemsets._levels(long_frame(spark, baskets), lambda c, k: c.where("count >= 3"), []))
+    finally:
+        spark.conf.unset(itemsets.OCCURRENCE_LIMIT_CONF)
+
+
 def test_shared_set_floor():
     # 126 = C(9, 4) is the first middle binomial above 100; twice C(8, 4) = 140 is above it too.
     assert itemsets.shared_set_floor(1, 100) == 9
