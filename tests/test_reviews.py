@@ -60,3 +60,15 @@ def test_review_load_delay_counts_every_version(spark, sf001):
     assert got.agg({"versions": "sum"}).first()[0] == len(versions)
     late = ((versions["loaded_at"] - versions["date"]).dt.total_seconds() >= 30 * 86400).sum()
     assert got.agg({"late_versions": "sum"}).first()[0] == late
+
+
+def test_state_average_weights_reviews_not_businesses(spark):
+    business = spark.createDataFrame([("b1", "AA"), ("b2", "AA"), ("b3", "BB"), ("b4", "CC"), ("b5", "DD")],
+                                     "business_id string, state string")
+    valid = spark.createDataFrame([("b1", 5.0), ("b1", 5.0), ("b2", 2.0), ("b3", 4.0), ("b4", 1.0), ("b9", 5.0)],
+                                  "business_id string, stars double")
+    got = [(r["state"], r["stars"], r["n"], r["rank"]) for r in
+           aggregates.state_star_average(valid, business).orderBy("rank").collect()]
+    # AA averages its three reviews (not its two business means, 3.5); ties go by state;
+    # DD has no reviews and b9 no directory entry.
+    assert got == [("AA", 4.0, 3, 1), ("BB", 4.0, 1, 2), ("CC", 1.0, 1, 3)]
