@@ -41,8 +41,7 @@ def similar_businesses_lsh(spark: SparkSession, data_dir: str, threshold: float
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature of 165 min-hashes per business's rater set."""
-    sets = similarity.member_sets(_raters(spark, data_dir), "business_id", "user_id")
-    return similarity.minhash_signatures(sets, "business_id")
+    return similarity.minhash_signatures(_raters(spark, data_dir), "business_id", "user_id")
 
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

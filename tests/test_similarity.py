@@ -28,8 +28,7 @@ def test_hand_worked_lsh(small_sets):
 
 
 def test_equal_sets_have_equal_signatures(small_sets):
-    sets = similarity.member_sets(small_sets, "k", "m")
-    sig = {r["k"]: list(r["signature"]) for r in similarity.minhash_signatures(sets, "k").collect()}
+    sig = {r["k"]: list(r["signature"]) for r in similarity.minhash_signatures(small_sets, "k", "m").collect()}
     assert sig["A"] == sig["C"] and len(sig["A"]) == 165
     assert all(0 <= v < (1 << 31) - 1 for v in sig["B"])
 
