@@ -3,8 +3,9 @@
 * Co-occurrence graph: users sharing at least ``min_common`` items. Written as an overlap
   join with prefix filtering: items are ordered rarest first and only each user's first
   ``n - min_common + 1`` items are join keys. Two users sharing ``min_common`` items share
-  one of those, and the most popular item (whose self-join is quadratic) is almost never
-  a key. Candidates are verified by intersecting the users' item arrays.
+  one of those (the rarest shared item), and the most popular item (whose self-join is
+  quadratic) is almost never a key. Positions and the verifying overlap counts come from
+  the set-similarity helpers, so no user's items are gathered into one array.
 * Breadth-first DAG from every root at once, level by level: the frontier joins the
   adjacency list, and a new vertex is one not in the current or the previous level (in an
   undirected graph a neighbour of level d lies in level d-1, d or d+1). Each level is
@@ -53,24 +54,18 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 def cooccurrence_graph(long: DataFrame, user: str, item: str, min_common: int) -> DataFrame:
     """Edges ``src < dst, n_common`` between users sharing at least ``min_common`` items."""
-    pairs = long.where(F.col(user).isNotNull() & F.col(item).isNotNull()).select(
-        F.col(user).alias("u"), F.col(item).alias("i")).distinct()
-    freq = pairs.groupBy("i").agg(F.count("*").alias("_f"))
-    baskets = pairs.join(freq, "i").groupBy("u").agg(
-        F.array_sort(F.collect_list(F.struct("_f", "i"))).alias("_ordered"))
-    baskets = baskets.where(F.size("_ordered") >= min_common).select(
-        "u", "_ordered", F.transform("_ordered", lambda x: x["i"]).alias("items"))
-    plen = F.size("_ordered") - F.lit(min_common) + 1
-    prefixes = baskets.select("u", F.explode(F.slice("_ordered", 1, plen)).alias("_p")).select(
-        "u", F.col("_p.i").alias("token"))
-    a = prefixes.select(F.col("u").alias("src"), "token")
-    b = prefixes.select(F.col("u").alias("dst"), "token")
-    cands = a.join(b, "token").where(F.col("src") < F.col("dst")).select("src", "dst").distinct()
-    s1 = baskets.select(F.col("u").alias("src"), F.col("items").alias("i1"))
-    s2 = baskets.select(F.col("u").alias("dst"), F.col("items").alias("i2"))
-    common = F.size(F.array_intersect("i1", "i2")).cast("long")
-    out = cands.join(s1, "src").join(s2, "dst").select("src", "dst", common.alias("n_common"))
-    return out.where(F.col("n_common") >= min_common)
+    from revmine.operators.similarity import distinct_members, overlap_counts, positions_in_sets, set_sizes
+    pairs = distinct_members(long, user, item).select(F.col(user).alias("u"), F.col(item).alias("i"))
+    sizes = set_sizes(pairs, "u").where(F.col("n") >= min_common)
+    pairs = pairs.join(sizes.select("u"), "u", "left_semi")
+    pos = positions_in_sets(pairs, "u", "i")
+    prefixes = pos.where(F.col("pos") <= F.col("n") - min_common + 1).select("u", "i")
+    a = prefixes.select(F.col("u").alias("id_1"), "i")
+    b = prefixes.select(F.col("u").alias("id_2"), "i")
+    cands = a.join(b, "i").where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
+    counted = overlap_counts(cands, pairs, "u", "i", sizes)
+    return counted.where(F.col("common") >= min_common).select(
+        F.col("id_1").alias("src"), F.col("id_2").alias("dst"), F.col("common").alias("n_common"))
 
 
 def vertices_of(edges: DataFrame) -> DataFrame:
