@@ -1,5 +1,7 @@
 """Similarity joins: hand-worked sets, the exact join against SQL, LSH against the exact join."""
 
+import random
+
 import pytest
 
 from revmine.operators import similarity
@@ -59,3 +61,25 @@ def test_signature_agreement_tracks_jaccard(spark, sf001):
         agree = sum(x == y for x, y in zip(sig[a], sig[b])) / len(sig[a])
         close += abs(agree - s) <= 0.15
     assert close >= 0.95 * len(exact)
+
+
+def test_positions_and_overlaps_with_a_hot_set(spark):
+    """Positions and overlap counts equal a brute force when one set holds a third of all rows."""
+    rng = random.Random(7)
+    members = [f"m{i:03d}" for i in range(300)]
+    sets = {f"s{j:02d}": set(rng.sample(members, rng.randint(1, 12))) for j in range(40)}
+    sets["hot"] = set(rng.sample(members, 250))  # about a third of the rows, spread over range partitions
+    rows = [(k, m) for k, ms in sets.items() for m in sorted(ms)] + [("s00", sorted(sets["s00"])[0])]  # a repeat
+    long = similarity.distinct_members(spark.createDataFrame(rows, "k string, m string"), "k", "m")
+    freq = {m: sum(m in ms for ms in sets.values()) for m in members}
+    got = {(r["k"], r["m"]): (r["pos"], r["n"]) for r in similarity.positions_in_sets(long, "k", "m").collect()}
+    want = {}
+    for k, ms in sets.items():
+        for p, m in enumerate(sorted(ms, key=lambda x: (freq[x], x)), start=1):
+            want[(k, m)] = (p, len(ms))
+    assert got == want
+    pairs = spark.createDataFrame([("hot", k) for k in sets if k != "hot"] + [("s01", "s02"), ("s03", "s03")],
+                                  "id_1 string, id_2 string")
+    counted = {(r["id_1"], r["id_2"]): r["common"] for r in similarity.overlap_counts(pairs, long, "k", "m").collect()}
+    assert counted == {(a, b): len(sets[a] & sets[b]) for a, b in [("hot", k) for k in sets if k != "hot"]
+                       + [("s01", "s02"), ("s03", "s03")]}
