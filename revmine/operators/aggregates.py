@@ -47,13 +47,15 @@ def join_single_rows(frames: list[DataFrame]) -> DataFrame:
 def review_profile(current: DataFrame, k: int = TOP_K) -> DataFrame:
     """One-row profile of current reviews.
 
-    Scalars come from one aggregate; distinct users and businesses come from the
+    ``current`` carries ``text_len``, the length of each review's text, rather than the
+    text itself, so the text never has to travel through the shuffle that picks current
+    versions. Scalars come from one aggregate; distinct users and businesses come from the
     per-key counts that also feed the top-k lists, so each key is shuffled once.
     """
     scalars = current.agg(
         F.count_if(F.col("useful") > 0).alias("n_review_useful"),
         F.count_if(F.col("stars") == 5.0).alias("n_review_5_star"),
-        F.max(F.length("text")).cast("int").alias("n_characters"))
+        F.max("text_len").cast("int").alias("n_characters"))
     users = current.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
     businesses = current.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(F.count("*").alias("n"))
     n_user = users.agg(F.count("*").alias("n_user"))

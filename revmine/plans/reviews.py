@@ -73,9 +73,11 @@ def _valid(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
 
 def review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, longest text and the twenty most active users and businesses."""
-    cur = current_versions(Tables(spark, data_dir).review,
-                           columns=["review_id", "user_id", "business_id", "stars", "useful", "text"])
-    return aggregates.review_profile(cur)
+    r = Tables(spark, data_dir).review
+    # Text lengths are taken before the current versions are picked: only numbers are shuffled.
+    lengths = r.select("review_id", "loaded_at", "user_id", "business_id", "stars", "useful",
+                       F.length("text").alias("text_len"))
+    return aggregates.review_profile(current_versions(lengths))
 
 
 def write_review_profile(spark: SparkSession, data_dir: str, path: str) -> None:

@@ -72,9 +72,13 @@ class _StoreJob:
     def apply(self, batch: DataFrame, version: int) -> None:
         raise NotImplementedError
 
+    def project(self, batch: DataFrame) -> DataFrame:
+        """The columns this job keeps from a batch of raw review rows."""
+        return batch.select(*self.columns)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = self.store.latest_version() + 1
-        rows = batch.select(*self.columns).persist()
+        rows = self.project(batch).persist()
         try:
             self.apply(rows, version)
             self.store.commit(version)
@@ -109,9 +113,16 @@ class CurrentReviews(_StoreJob):
 
 
 class ProfileState(_StoreJob):
-    """Keyed sums that give the review profile of the current versions."""
+    """Keyed sums that give the review profile of the current versions.
+
+    Only the length of each text is kept (``text_len``), so neither the stored current
+    versions nor the shuffles that update them carry review text.
+    """
+
+    columns = ["review_id", "user_id", "business_id", "stars", "useful", "text_len", "loaded_at"]
 
-    columns = ["review_id", "user_id", "business_id", "stars", "useful", "text", "loaded_at"]
+    def project(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("text_len", F.length("text")).select(*self.columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         signed = self._signed(*self._changes(batch, version)).checkpoint(eager=True)
@@ -119,8 +130,8 @@ class ProfileState(_StoreJob):
         tables = {
             "users": (signed.where(F.col("user_id").isNotNull()).select("user_id", s.alias("n")), ["user_id"], ["n"]),
             "businesses": (signed.select("business_id", s.alias("n")), ["business_id"], ["n"]),
-            "lengths": (signed.where(F.col("text").isNotNull())
-                        .select(F.length("text").alias("len"), s.alias("n")), ["len"], ["n"]),
+            "lengths": (signed.where(F.col("text_len").isNotNull())
+                        .select(F.col("text_len").alias("len"), s.alias("n")), ["len"], ["n"]),
             "scalars": (signed.select(F.lit(1).alias("_all"), s.alias("n"),
                                       (s * (F.col("useful") > 0).cast("int")).alias("n_useful"),
                                       (s * (F.col("stars") == 5.0).cast("int")).alias("n_five")),
