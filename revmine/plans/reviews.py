@@ -21,10 +21,14 @@ CLEAN_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funn
 REJECT_COLUMNS = ["review_id", "reason", "user_id", "business_id", "stars", "loaded_at"]
 
 
-def classified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every review with its first failed rule (null when valid)."""
+def classified_reviews(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current version of every review with its first failed rule (null when valid).
+
+    ``columns`` limits the review columns carried through the shuffle that picks current
+    versions (all of them by default).
+    """
     t = Tables(spark, data_dir)
-    return classify_reviews(current_versions(t.review), t.business)
+    return classify_reviews(current_versions(t.review, columns=columns), t.business)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +38,9 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: current versions that fail a rule, with the first failed rule."""
-    return classified_reviews(spark, data_dir).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    carried = [c for c in REJECT_COLUMNS if c != "reason"]
+    return (classified_reviews(spark, data_dir, carried).where(F.col("reason").isNotNull())
+            .select(*REJECT_COLUMNS))
 
 
 def write_review_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
