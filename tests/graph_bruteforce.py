@@ -1,4 +1,4 @@
-"""Plain-Python breadth-first reference computations for small graphs (test helpers)."""
+"""Plain-Python breadth-first brute-force computations for small graphs (test helpers)."""
 
 from collections import defaultdict, deque
 

@@ -1,7 +1,7 @@
 """Graph operators: hand-worked graphs, brute-force betweenness, SQL for the rest."""
 
 import pytest
-from graph_reference import betweenness, components, girvan_newman
+from graph_bruteforce import betweenness, components, girvan_newman
 
 from revmine.operators import communities, graph
 from revmine.plans import graphs
