@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import decontamination, language_id, packing
+from revmine.llm import decontamination, language_id, packing, token_counts, url_filter, vector_search
 from revmine.llm.text import fold
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +27,11 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page of the crawl may be kept, going by its URL."""
+    return url_filter.filter_urls(_table(spark, data_dir, "pages"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents outside fold 1 of 3."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
@@ -46,3 +51,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces laid into training sequences."""
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    pieces = token_counts.read_pieces(tokenizer_file())
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), pieces, pieces)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all vectors."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from revmine.session import ship_library
 CAPACITY = 4096
 END_ID = 2
 PIECES_PER_TASK = 200_000
-# Words that a task remembers the ids of before it starts anew; bounds its memory.
-WORDS_KEPT = 1_000_000
+# Words that a worker remembers the ids of before it starts anew; bounds its memory.
+WORDS_KEPT = 3_000_000
+_SLICE_BYTES = 4 << 20
 _TREE_BITS = 32
 
 
@@ -71,12 +73,18 @@ class WordEncoder:
         return self.ids[ranges(self.first[own], count)], count
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks that a worker runs: later tasks find most words known."""
+    return WordEncoder(tokenizer)
+
+
 def _cut(tokenizer, capacity: int, end_id: int):
     """Tokenize documents and cut them: a row for each window or rest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer.value)
-        for batch in slices(batches, "text"):
+        encoder = _encoder(tokenizer.value)
+        for batch in slices(batches, "text", _SLICE_BYTES):
             words = Words(batch.column("text"), lower=False)
             ids, count = encoder.encode(words)
             bounds = np.concatenate([[0], np.cumsum(count)])[words.bounds]
