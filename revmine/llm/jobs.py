@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import decontamination, language_id, packing, token_counts, url_filter, vector_search
+from revmine.llm import decontamination, jaccard_join, language_id, packing, quality, token_counts, toxicity, url_filter, vector_search
+from revmine.llm.samples import labelled_texts
 from revmine.llm.text import fold
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +28,28 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity model learned from all given documents that are labelled."""
+    return toxicity.train(*labelled_texts(documents, labels, "toxic"))
+
+
+def quality_network(documents: DataFrame, labels: DataFrame, corpus: DataFrame) -> quality.Network:
+    """A quality classifier learned from labelled documents, with word vectors of the corpus."""
+    return quality.train(*labelled_texts(documents, labels, "quality"), quality.word_vectors(corpus))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the documents outside fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text")
+    return toxicity.score_toxicity(docs, toxicity_model(docs.where(~F.col("held_out")), _table(spark, data_dir, "labels")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from the documents outside fold 2 of 4."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "text")
+    return quality.score_quality(docs, quality_network(docs.where(~F.col("held_out")), _table(spark, data_dir, "labels"), docs))
+
+
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page of the crawl may be kept, going by its URL."""
     return url_filter.filter_urls(_table(spark, data_dir, "pages"))
@@ -63,3 +86,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all vectors."""
     vectors = _table(spark, data_dir, "embeddings")
     return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))

@@ -26,6 +26,10 @@ NOT_WHITE[_WHITE] = False
 #: Bytes of lower-case ASCII letters, digits and all non-ASCII characters.
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+#: Letters, digits and non-ASCII characters (1) apart from other visible characters (2).
+WORDS_AND_SIGNS = np.where(NOT_WHITE, 2, 0).astype(np.uint8)
+WORDS_AND_SIGNS[ALPHANUMERIC] = 1
+WORDS_AND_SIGNS[0x41:0x5B] = 1
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -84,6 +88,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
 class Words:
     """The words of several texts: byte spans, 64-bit codes and each text's range of words.
 
+    ``word_bytes`` gives the kind of each byte: 0 parts words, as does a change of kind.
+
     Attributes: ``data`` (bytes, A-Z lower-cased), ``starts`` and ``ends`` (byte span of each
     word), ``codes`` and ``bounds`` (the words of text ``i`` are ``bounds[i]:bounds[i + 1]``).
     """
@@ -91,16 +97,17 @@ class Words:
     def __init__(self, column: pa.Array, word_bytes: np.ndarray = NOT_WHITE, lower: bool = True):
         data, offsets = utf8(column)
         self.data = _LOWER[data] if lower else data
-        inside = word_bytes[self.data]
+        kind = word_bytes[self.data]
         filled = offsets[:-1] < offsets[1:]
-        before = np.zeros_like(inside)
-        before[1:] = inside[:-1]
-        before[offsets[:-1][filled]] = False
-        after = np.zeros_like(inside)
-        after[:-1] = inside[1:]
-        after[offsets[1:][filled] - 1] = False
-        self.starts = np.flatnonzero(inside & ~before)
-        self.ends = np.flatnonzero(inside & ~after) + 1
+        before = np.zeros_like(kind)
+        before[1:] = kind[:-1]
+        before[offsets[:-1][filled]] = 0
+        after = np.zeros_like(kind)
+        after[:-1] = kind[1:]
+        after[offsets[1:][filled] - 1] = 0
+        inside = kind != 0
+        self.starts = np.flatnonzero(inside & (kind != before))
+        self.ends = np.flatnonzero(inside & (kind != after)) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
         self.codes = _codes(self.data[inside], self.ends - self.starts)
 
