@@ -1,7 +1,7 @@
 """N-gram Jaccard join with a token-group matrix: all links between near-equal texts, exactly.
 
 A text is the set of its word shingles. Equal sets form one class, and only classes are
-compared. Classes are partitioned into groups of similar texts (those whose three lowest
+compared. Classes are partitioned into groups of similar texts (those whose two lowest
 shingle codes agree), and each group stores the union of its members' shingles. A text's
 overlap with any member is at most its overlap with that union, so a group is opened, and its
 members compared, only if the union holds enough of the text.
@@ -9,8 +9,9 @@ members compared, only if the union holds enough of the text.
 Finding those groups without comparing each text with each group uses an index of the matrix.
 If two sets are similar enough, they share ``SHARED`` of their first shingles in any order
 that all texts agree on. The order puts shingles that many texts hold last, so common
-passages are rarely looked up. Groups and texts that meet in enough of these shingles are
-brought together; large groups are split into chunks, and very common shingles into parts.
+passages are rarely looked up. A task sends each group's first shingles once, however many
+copies it holds. Where two groups meet in enough shingles, the texts of the smaller one are
+taken to the larger; large groups are split into chunks.
 
 Shingles are 64-bit codes. Texts are read three times but never shuffled; sets travel only
 for texts that have a candidate.
@@ -31,11 +32,10 @@ from revmine.session import checkpoint_base, ship_library
 
 SHINGLE = 4
 PERCENT = 85
-#: First shingles that a text must share with a group; more make a longer, sharper index.
+#: First shingles that groups must share; more make a longer, sharper index.
 SHARED = 4
-# Members of a group compared in one task, and texts with one shingle looked up in one task.
+# Members of a group that are compared in one task.
 GROUP_CHUNK = 4000
-TOKEN_CHUNK = 100_000
 # Common shingles that are put last: at most this many are sent to the tasks.
 COMMON = 1 << 20
 _FLUSH = 1 << 22
@@ -70,7 +70,7 @@ def _identity(shingles: np.ndarray) -> int:
 
 
 def _group(shingles: np.ndarray) -> int:
-    return int(mix(shingles[:3].sum(keepdims=True)).view(np.int64)[0])
+    return int(mix(shingles[:2].sum(keepdims=True)).view(np.int64)[0])
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -87,7 +87,7 @@ def _profile(width: int):
     """A row for each text, and rows of shingles that several sets of the task hold."""
     def common(held: list[np.ndarray]) -> pa.RecordBatch:
         token, count = np.unique(np.concatenate(held), return_counts=True)
-        often = count > 2
+        often = count > 1
         return pa.RecordBatch.from_pydict({"token": pa.array(token[often].view(np.int64)), "held": pa.array(count[often])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,61 +138,53 @@ def _common_shingles(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index(common, width: int, percent: int):
-    """Each set's first shingles, those that many texts hold coming last."""
+    """The first shingles of each group's sets, those that many texts hold coming last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, held = common.value
-        sent, rows, size = set(), [], 0
-        for own, shingles in _new_sets(batches, width, SHARED):
+        rows, size = [], 0
+        for _, shingles in _new_sets(batches, width, SHARED):
             often = np.zeros(len(shingles), np.int64)
             if len(tokens):
                 at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
                 often = np.where(tokens[at] == shingles, held[at], 0)
             first = np.lexsort((shingles, often))[:len(shingles) - needed(len(shingles), percent) + SHARED]
-            token, parts, group = shingles[first], often[first] // TOKEN_CHUNK + 1, _group(shingles)
-            # A very common shingle is looked up in parts: the text in one, its group in all.
-            part = np.uint64(own & 0xFFFFFFFF) % parts.astype(np.uint64)
-            rows.append((mix(token + part), np.full(len(token), own), np.full(len(token), group)))
-            for i in np.flatnonzero(parts > 1).tolist():
-                others = [p for p in range(parts[i]) if p != part[i] and (int(token[i]), p, group) not in sent]
-                sent.update((int(token[i]), p, group) for p in others)
-                rows.append((mix(token[i] + np.array(others, np.uint64)), np.zeros(len(others), np.int64), np.full(len(others), group)))
-            size += len(token)
-            if size > 500_000:
-                yield _columns(rows)
+            rows.append((shingles[first].view(np.int64), np.full(len(first), _group(shingles))))
+            size += len(first)
+            if size > _FLUSH // 4:
+                yield _distinct(rows)
                 rows, size = [], 0
         if rows:
-            yield _columns(rows)
+            yield _distinct(rows)
     return run
 
 
-def _columns(rows: list[tuple]) -> pa.RecordBatch:
-    token, own, group = (np.concatenate(x) for x in zip(*rows))
-    return pa.RecordBatch.from_pydict({"token": pa.array(token.view(np.int64)), "own": pa.array(own), "grp": pa.array(group)})
+def _distinct(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Distinct rows of token and group, sorted."""
+    token, group = (np.concatenate(x) for x in zip(*rows))
+    order = np.lexsort((group, token))
+    token, group = token[order], group[order]
+    new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))
+    return pa.RecordBatch.from_pydict({"token": pa.array(token[new]), "grp": pa.array(group[new])})
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts and the groups, lower than their own, that hold the same shingle; counted."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
+    """Pairs of groups that hold the same shingles, and how many of this task's."""
+    rows = [(b.column("token").to_numpy(), b.column("grp").to_numpy()) for b in batches if b.num_rows]
+    if not rows:
         return
-    token, own, group = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "own", "grp"))
-    order = np.lexsort((group, token))
-    token, own, group = token[order], own[order], group[order]
-    new_token = np.append(True, token[1:] != token[:-1])
-    new_group = new_token | np.append(True, group[1:] != group[:-1])
-    groups = group[new_group]
-    at = np.cumsum(new_group) - 1
-    start = np.repeat(at[new_token], np.diff(np.append(np.flatnonzero(new_token), len(token))))
-    lower = np.where(own != 0, at - start, 0)
+    token, group = (c.to_numpy() for c in _distinct(rows).columns)
+    start = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+    start = np.repeat(start, np.diff(np.append(start, len(token))))
+    lower = np.arange(len(token)) - start
     block = np.cumsum(lower) // _FLUSH
     for b in np.unique(block[lower > 0]).tolist():
-        rows = np.flatnonzero((block == b) & (lower > 0))
-        text, other = np.repeat(rows, lower[rows]), groups[ranges(start[rows], lower[rows])]
-        order = np.lexsort((other, own[text]))
-        text, other = text[order], other[order]
-        first = np.flatnonzero(np.append(True, (own[text][1:] != own[text][:-1]) | (other[1:] != other[:-1])))
-        yield pa.RecordBatch.from_pydict({"own": pa.array(own[text[first]]), "grp": pa.array(other[first]),
-                                          "shared": pa.array(np.diff(np.append(first, len(text))))})
+        own = np.flatnonzero((block == b) & (lower > 0))
+        one, other = np.repeat(group[own], lower[own]), group[ranges(start[own], lower[own])]
+        order = np.lexsort((other, one))
+        one, other = one[order], other[order]
+        first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (other[1:] != other[:-1])))
+        yield pa.RecordBatch.from_pydict({"one": pa.array(one[first]), "other": pa.array(other[first]),
+                                          "shared": pa.array(np.diff(np.append(first, len(one))))})
 
 
 def _sets(wanted, width: int):
@@ -272,15 +264,20 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     classes = (rows.where("n > 0").groupBy("own").agg(F.min("doc_id").alias("first"), F.min("grp").alias("grp"), F.min("n").alias("n"))
                .checkpoint())
 
-    # Which groups may hold a match for which text.
-    met = (texts.mapInArrow(_index(common, width, percent), "token long, own long, grp long").repartition("token")
-           .mapInArrow(_meet, "own long, grp long, shared long")
-           .groupBy("own", "grp").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED).select("own", "grp").checkpoint())
+    # Which groups may hold matches for each other.
+    met = (texts.mapInArrow(_index(common, width, percent), "token long, grp long").repartition("token")
+           .mapInArrow(_meet, "one long, other long, shared long")
+           .groupBy("one", "other").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED))
     members = classes.where(F.col("n") >= SHARED).select("own", "grp")
-    sizes = members.groupBy("grp").agg((F.floor((F.count("*") - 1) / GROUP_CHUNK) + 1).alias("chunks"), (F.count("*") > 1).alias("several"))
-    sizes = sizes.join(met.select("grp", F.lit(True).alias("asked")).distinct(), "grp", "left").where("several or asked")
-    inside = members.join(sizes.select("grp", "chunks"), "grp").withColumn("at", F.pmod("own", "chunks"))
-    asked = met.join(sizes.select("grp", "chunks"), "grp")
+    sizes = members.groupBy("grp").agg(F.count("*").alias("size")).checkpoint()
+    pairs = (met.join(sizes.select(F.col("grp").alias("one"), F.col("size").alias("a")), "one")
+             .join(sizes.select(F.col("grp").alias("other"), F.col("size").alias("b")), "other")
+             .select(F.when(F.expr("a < b"), F.col("one")).otherwise(F.col("other")).alias("small"),
+                     F.when(F.expr("a < b"), F.col("other")).otherwise(F.col("one")).alias("grp")).checkpoint())
+    opened = (pairs.select("grp").union(sizes.where("size > 1").select("grp")).distinct().join(sizes, "grp")
+              .select("grp", F.ceil(F.col("size") / GROUP_CHUNK).alias("chunks")))
+    inside = members.join(opened, "grp").withColumn("at", F.pmod("own", "chunks"))
+    asked = pairs.join(opened, "grp").join(members.withColumnRenamed("grp", "small"), "small")
     work = (inside.select("own", "grp", F.col("at").alias("chunk"), F.lit(True).alias("member"))
             .unionByName(inside.where("at > 0").select("own", "grp", F.explode(F.sequence(F.lit(0), F.col("at") - 1)).alias("chunk"), F.lit(False).alias("member")))
             .unionByName(asked.select("own", "grp", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.lit(False).alias("member")))

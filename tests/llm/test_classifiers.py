@@ -23,7 +23,7 @@ def test_held_out_accuracy(spark, sf001, job, label, right):
 
 def made_up_texts(n, rng):
     """Texts made up for the test: running words, half of them with one invented insult."""
-    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    word = lambda: "".join(rng.choice(["ba", "de", "fi", "go", "hu", "ja", "ke", "li", "mo", "nu"]) for _ in range(3))
     texts, toxic = [], []
     for i in range(n):
         words = [word() for _ in range(rng.randrange(20, 120))]

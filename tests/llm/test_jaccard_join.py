@@ -59,28 +59,6 @@ def test_families_equal_brute_force(spark, monkeypatch, chunk, percent):
     assert sorted(map(tuple, jaccard_join.near_duplicates(frame, percent=percent).collect())) == want
 
 
-def test_common_shingles_looked_up_in_parts():
-    """A shingle that many texts hold sends each text to one part, and its group to all."""
-    import numpy as np
-    import pyarrow as pa
-
-    texts = pa.record_batch({"text": pa.array([f"a b c d e f g h i j {x} y z u v" for x in ("k", "l", "m", "n")])})
-    common = np.unique(np.concatenate(jaccard_join.shingle_sets(texts.column("text"))))
-
-    class Sent:
-        value = common, np.full(len(common), 3 * jaccard_join.TOKEN_CHUNK)
-
-    rows = pa.Table.from_batches(jaccard_join._index(Sent, 4, 85)(iter([texts]))).to_pandas()
-    met = pa.Table.from_batches(jaccard_join._meet(iter(pa.Table.from_pandas(rows).to_batches()))).to_pandas()
-
-    class Whole:
-        value = common, np.full(len(common), 1)
-
-    whole = pa.Table.from_batches(jaccard_join._meet(jaccard_join._index(Whole, 4, 85)(iter([texts])))).to_pandas()
-    key = lambda f: sorted(f.groupby(["own", "grp"]).shared.sum().items())
-    assert len(met) and key(met) == key(whole)
-
-
 def test_empty_table_and_job(spark, odd):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_duplicates(frame).count() == 0
