@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmine.llm.text import Words, mix, ranges, slices
+from revmine.llm.text import Words, mix, most_common, ranges, slices
 from revmine.operators.graph import connected_components
 from revmine.session import checkpoint_base, ship_library
 
@@ -123,18 +123,8 @@ def _padded(rows: pa.RecordBatch, kind: pa.DataType) -> pa.RecordBatch:
 
 def _common_shingles(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles, ``COMMON`` at most, and how many sets are known to hold each."""
-    held = profile.where("token is not null").groupBy("token").agg(F.sum("held").alias("held"))
-    levels = sorted(held.groupBy(F.floor(F.log2("held")).alias("level")).count().collect(), reverse=True)
-    least, total = 64, 0
-    for level, count in levels:
-        total += count
-        if total > COMMON:
-            break
-        least = level
-    rows = held.where(F.col("held") >= F.lit(2.0) ** least).toArrow()
-    token = rows.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(token)
-    return token[order], rows.column("held").to_numpy()[order]
+    held = profile.where("token is not null").groupBy(F.col("token").alias("code")).agg(F.sum("held").alias("count"))
+    return most_common(held, COMMON)
 
 
 def _index(common, width: int, percent: int):

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import decontamination, jaccard_join, language_id, packing, quality, token_counts, toxicity, url_filter, vector_search
+from revmine.llm import (decontamination, jaccard_join, language_id, language_model, packing, quality, token_counts, toxicity,
+                         url_filter, vector_search)
 from revmine.llm.samples import labelled_texts
 from revmine.llm.text import fold
 
@@ -55,6 +56,12 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.filter_urls(_table(spark, data_dir, "pages"))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the text of every document is, learned from those outside fold 1 of 5."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
+    return language_model.score_texts(docs, language_model.learn(docs.where(~F.col("held_out"))))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents outside fold 1 of 3."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text is handled in slices of about this many bytes, which bounds a task's arrays.
@@ -137,3 +137,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``starts[0], starts[0] + 1, ...`` of all ranges, one after another."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def most_common(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of highest count in a table of ``code, count``, and their counts, by code.
+
+    Codes of nearly equal counts are taken or left together, so that ``most`` is never passed.
+    """
+    level = F.floor(4 * F.log2("count"))
+    levels = sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True)
+    least, total = 256, 0
+    for at, n in levels:
+        total += n
+        if total > most:
+            break
+        least = at
+    rows = counted.where(level >= least).select("code", "count").toArrow()
+    codes = rows.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], rows.column("count").to_numpy()[order]

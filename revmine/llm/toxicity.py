@@ -31,6 +31,7 @@ GRAMS = (3, 4, 5, 6)
 _ROUNDS = 12
 _STEPS = 50
 _BATCH = 1024
+_WORDS = 5000
 _EDGE = 1
 
 
@@ -74,6 +75,15 @@ def _means(values: np.ndarray, starts: np.ndarray, stop: int) -> np.ndarray:
     return np.add.reduceat(values, starts, axis=0) / (sizes[:, None] if values.ndim > 1 else sizes)
 
 
+def _word_scores(grams: np.ndarray, words: Words, which: np.ndarray) -> np.ndarray:
+    """Each word's mean over its n-grams; some thousand words at a time, which bounds memory."""
+    out = np.empty(len(which))
+    for a in range(0, len(which), _WORDS):
+        bucket, starts = subwords(words, which[a:a + _WORDS])
+        out[a:a + _WORDS] = _means(grams[bucket], starts, len(bucket))
+    return out
+
+
 @dataclass
 class Model:
     """Log-odds of each n-gram bucket and of a passage, and the document's logistic curve."""
@@ -89,8 +99,7 @@ class Model:
         if not len(words.codes):
             return out
         _, which, back = np.unique(words.codes, return_index=True, return_inverse=True)
-        bucket, starts = subwords(words, which)
-        score = _means(self.grams[bucket], starts, len(bucket))[back]
+        score = _word_scores(self.grams, words, which)[back]
         first, bounds = passages(words)
         filled = np.flatnonzero(np.diff(bounds))
         # A passage ends where the next begins, in the next text too.
@@ -159,11 +168,7 @@ def _chosen(model: Model, words: Words, first: np.ndarray, text: np.ndarray, tox
             rng: np.random.Generator) -> np.ndarray:
     """The worst passage of each text, often, and for clean texts also some others."""
     _, which, back = np.unique(words.codes, return_index=True, return_inverse=True)
-    score = np.empty(len(which))
-    for a in range(0, len(which), 50_000):
-        bucket, starts = subwords(words, which[a:a + 50_000])
-        score[a:a + 50_000] = _means(model.grams[bucket], starts, len(bucket))
-    passage = _means(score[back], first, len(back))
+    passage = _means(_word_scores(model.grams, words, which)[back], first, len(back))
     order = np.lexsort((-passage, text))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order)) - np.searchsorted(text[order], text[order])
