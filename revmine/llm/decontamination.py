@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revmine.llm.text import ALPHANUMERIC, Words, mix, ranges, slices
 from revmine.session import ship_library
@@ -136,13 +137,13 @@ def _blocks_of(benchmark: DataFrame, id_column: str, text: str, block_words: int
 
 def find_test_items(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
-                    block_words: int = BLOCK_WORDS) -> DataFrame:
+                    block_words: int = BLOCK_WORDS, keep_text: bool = False) -> DataFrame:
     """Which document words lie in a passage shared with a test item, and whose.
 
     Words are runs of ASCII letters (A-Z lower-cased), digits and non-ASCII characters. A
     passage is ``window`` consecutive item words; an item of fewer words is one passage.
     Returns ``doc_id, n_words, n_hit, items`` per document row, ``items`` being the sorted
-    ids of the items found. Null and empty texts have no words; items without words match
+    ids of the items found, and with ``keep_text`` also ``text``. The id may be of any type. Null and empty texts have no words; items without words match
     nothing; hits of an item without an id count in ``n_hit`` alone. Repeated document rows
     are answered one by one; other columns are not read.
     """
@@ -150,11 +151,11 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, doc_id: str = "d
     ship_library(spark)
     out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast("binary").alias("marks"),
                            F.lit(None).cast("array<long>").alias("items"))
-    id_type = out.schema["doc_id"].dataType.simpleString()
+    found = T.StructType([out.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("items", T.ArrayType(T.LongType()))
     blocks = [spark.sparkContext.broadcast(([item for item, _ in rows], index(rows, window)))
               for rows in _blocks_of(benchmark, item_id, item_text, block_words)]
     for i, block in enumerate(blocks):
-        more = i < len(blocks) - 1
-        schema = f"doc_id {id_type}, n_words long, n_hit long, items array<long>" + ", text string, marks binary" * more
-        out = out.mapInArrow(_search(block, more), schema)
-    return out
+        more = keep_text or i < len(blocks) - 1
+        schema = T.StructType(list(found))
+        out = out.mapInArrow(_search(block, more), schema.add("text", "string").add("marks", "binary") if more else schema)
+    return out.drop("marks")

@@ -20,7 +20,8 @@ from revmine.llm.text import fold
 TOKENIZER = "word_bpe_49k.json"
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, with the columns it has."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -41,37 +42,37 @@ def quality_network(documents: DataFrame, labels: DataFrame, corpus: DataFrame)
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from the documents outside fold 1 of 3."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text")
-    return toxicity.score_toxicity(docs, toxicity_model(docs.where(~F.col("held_out")), _table(spark, data_dir, "labels")))
+    docs = table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text")
+    return toxicity.score_toxicity(docs, toxicity_model(docs.where(~F.col("held_out")), table(spark, data_dir, "labels")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good every document is, learned from the documents outside fold 2 of 4."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "text")
-    return quality.score_quality(docs, quality_network(docs.where(~F.col("held_out")), _table(spark, data_dir, "labels"), docs))
+    docs = table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "text")
+    return quality.score_quality(docs, quality_network(docs.where(~F.col("held_out")), table(spark, data_dir, "labels"), docs))
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page of the crawl may be kept, going by its URL."""
-    return url_filter.filter_urls(_table(spark, data_dir, "pages"))
+    return url_filter.filter_urls(table(spark, data_dir, "pages"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely the text of every document is, learned from those outside fold 1 of 5."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
+    docs = table(spark, data_dir, "documents").select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
     return language_model.score_texts(docs, language_model.learn(docs.where(~F.col("held_out"))))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents outside fold 1 of 3."""
-    docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
+    docs = table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
     model = language_id.learn(docs.where(~F.col("held_out")).select("text", "lang"))
     return language_id.identify(docs, model)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of the benchmark, and of which items."""
-    found = decontamination.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    found = decontamination.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
@@ -80,21 +81,21 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces laid into training sequences."""
-    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file())
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file())
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     pieces = token_counts.read_pieces(tokenizer_file())
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), pieces, pieces)
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), pieces, pieces)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all vectors."""
-    vectors = _table(spark, data_dir, "embeddings")
+    vectors = table(spark, data_dir, "embeddings")
     return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
-    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+    return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))

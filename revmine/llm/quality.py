@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmine.llm.samples import sigmoid
+from revmine.llm.samples import sigmoid, with_scores
 from revmine.llm.text import WORDS_AND_SIGNS, Words, mix, slices
 from revmine.session import ship_library
 
@@ -162,21 +162,14 @@ def train(texts: pa.Array, good: np.ndarray, share: float, vectors: np.ndarray,
     return net
 
 
-def _score(network, threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            score = network.value.scores(batch.column("text"))
-            yield batch.drop_columns("text").append_column("score", pa.array(score, pa.float64())).append_column(
-                "predicted", pa.array((score >= threshold).astype(np.int32)))
-    return run
+def _score(network):
+    return lambda column: network.value.scores(column)
 
 
-def score_quality(documents: DataFrame, network: Network, threshold: float = 0.7) -> DataFrame:
+def score_quality(documents: DataFrame, network: Network, threshold: float = 0.7, keep_text: bool = False) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to rows with a ``text``.
 
-    The text itself isn't returned. A text that is null or has no visible character scores 0.
+    The text itself is returned only with ``keep_text``; columns called like the new ones are
+    replaced. A text that is null or has no visible character scores 0.
     """
-    spark = documents.sparkSession
-    ship_library(spark)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
-    return documents.mapInArrow(_score(spark.sparkContext.broadcast(network), threshold), f"{kept}, score double, predicted int")
+    return with_scores(documents, _score(documents.sparkSession.sparkContext.broadcast(network)), threshold, keep_text)

@@ -1,11 +1,17 @@
-"""Bounded samples of labelled texts for classifiers that are trained in memory."""
+"""What the text classifiers share: bounded samples of labelled texts, and scoring."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from revmine.llm.text import slices
+from revmine.session import ship_library
 
 # Labelled documents taken of each class at most.
 PER_CLASS = 3000
@@ -53,3 +59,20 @@ def fit_scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 100
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * np.asarray(x, np.float64)))
+
+
+def with_scores(documents: DataFrame, scores: Callable[[pa.Array], np.ndarray], threshold: float, keep_text: bool) -> DataFrame:
+    """Rows with the ``score`` that a function gives to their ``text``, and ``predicted``."""
+    ship_library(documents.sparkSession)
+    docs = documents.drop("score", "predicted")
+    kept = [f for f in docs.schema if keep_text or f.name != "text"]
+    names = [f.name for f in kept] + ["score", "predicted"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            score = scores(batch.column("text"))
+            new = pa.array(score, pa.float64()), pa.array((score >= threshold).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[:-2]), *new], names)
+
+    schema = T.StructType([*kept, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
+    return docs.mapInArrow(run, schema)

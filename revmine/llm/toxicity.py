@@ -13,16 +13,14 @@ average, a passage's score is then the mean of its words' scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from revmine.llm.samples import fit_scale, sigmoid
-from revmine.llm.text import ALPHANUMERIC, Words, mix, ranges, slices
-from revmine.session import ship_library
+from revmine.llm.samples import fit_scale, sigmoid, with_scores
+from revmine.llm.text import ALPHANUMERIC, Words, mix, ranges
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -177,21 +175,14 @@ def _chosen(model: Model, words: Words, first: np.ndarray, text: np.ndarray, tox
     return np.concatenate([np.flatnonzero(clean & use[text]), np.repeat(worst, 4)])
 
 
-def _score(model, threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            score = model.value.scores(Words(batch.column("text"), ALPHANUMERIC))
-            yield batch.drop_columns("text").append_column("score", pa.array(score)).append_column(
-                "predicted", pa.array((score >= threshold).astype(np.int32)))
-    return run
+def _score(model):
+    return lambda column: model.value.scores(Words(column, ALPHANUMERIC))
 
 
-def score_toxicity(documents: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: Model, threshold: float = 0.7, keep_text: bool = False) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to rows with a ``text``.
 
-    The text itself isn't returned. A text that is null or has no word scores 0.
+    The text itself is returned only with ``keep_text``; columns called like the new ones are
+    replaced. A text that is null or has no word scores 0.
     """
-    spark = documents.sparkSession
-    ship_library(spark)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
-    return documents.mapInArrow(_score(spark.sparkContext.broadcast(model), threshold), f"{kept}, score double, predicted int")
+    return with_scores(documents, _score(documents.sparkSession.sparkContext.broadcast(model)), threshold, keep_text)
