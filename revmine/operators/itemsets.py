@@ -27,21 +27,6 @@ from pyspark.sql import functions as F
 from revmine.operators.ranking import global_rank
 from revmine.session import checkpoint_base
 
-# Itemset occurrences one level may produce per core of the cluster before mining stops
-# (20 million on 8 cores); the session setting OCCURRENCE_LIMIT_CONF overrides the total.
-OCCURRENCES_PER_CORE = 2_500_000
-MAX_OCCURRENCES = 8 * OCCURRENCES_PER_CORE
-OCCURRENCE_LIMIT_CONF = "spark.revmine.itemsets.maxOccurrences"
-
-
-class ItemsetExplosionError(ValueError):
-    """The complete answer is too large to produce: the threshold admits too many itemsets.
-
-    Mining never returns a partial result. A basket set where many baskets share many
-    items admits exponentially many frequent itemsets (every subset of a shared set);
-    raise the support threshold for such data.
-    """
-
 
 def distinct_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct ``(basket, item)`` pairs, null keys dropped."""
@@ -61,10 +46,10 @@ def keep_large_baskets(long: DataFrame, size_gt: int) -> DataFrame:
     return long.join(sizes.select("basket"), "basket", "left_semi")
 
 
-def support_threshold(kept: DataFrame, fraction: float = 0.01) -> tuple[int, int]:
-    """``(number of kept baskets, ceil(fraction * that number))``."""
+def support_threshold(kept: DataFrame, fraction: float = 0.01, least: int = 0) -> tuple[int, int]:
+    """``(number of kept baskets, ceil(fraction * that number))``, the latter ``least`` at least."""
     n = kept.select("basket").distinct().count()
-    return n, int(math.ceil(n * fraction - 1e-9))
+    return n, max(least, int(math.ceil(n * fraction - 1e-9)))
 
 
 def assign_chunks(long: DataFrame, chunks: int) -> DataFrame:
@@ -76,67 +61,6 @@ def assign_chunks(long: DataFrame, chunks: int) -> DataFrame:
     return long.join(ids.select("basket", chunk), "basket")
 
 
-def occurrence_limit(spark) -> int:
-    """Occurrences one level may hold: the session setting, else a share per core.
-
-    The intermediate table of a level is spread over the cluster, so what it can hold
-    grows with the number of cores; a fixed number would refuse complete answers that a
-    large cluster computes easily.
-    """
-    configured = spark.conf.get(OCCURRENCE_LIMIT_CONF, None)
-    if configured:
-        return int(configured)
-    return OCCURRENCES_PER_CORE * max(1, spark.sparkContext.defaultParallelism)
-
-
-def shared_set_floor(threshold: int, max_occurrences: int = MAX_OCCURRENCES) -> int:
-    """Smallest K such that ``threshold`` baskets sharing K items overflow one level.
-
-    Every subset of a set shared by ``threshold`` baskets is frequent, so the middle level
-    alone holds ``C(K, K // 2)`` itemsets with at least ``threshold`` occurrences each.
-    """
-    k = 1
-    while max(threshold, 1) * math.comb(k, k // 2) <= max_occurrences:
-        k += 1
-    return k
-
-
-def check_shared_sets(long: DataFrame, keys: list[str], threshold: int,
-                      max_occurrences: int | None = None) -> None:
-    """Raise ``ItemsetExplosionError`` early when a cheap exact bound proves the answer too large.
-
-    ``long`` has ``keys + [basket, item]``; ``threshold`` is the count an itemset needs
-    within one group of ``keys``. With a threshold of 1, a basket of K items makes all of
-    its subsets frequent; with 2, two baskets of the same group sharing K items do. The
-    first needs the largest basket size, the second an overlap join with prefix filtering
-    that only keys on each basket's rarest items. Both find a witness only if the
-    level-wise guard would stop later anyway, so the outcome is the same, minutes sooner.
-    For larger thresholds the level-wise guard alone applies.
-    """
-    if threshold > 2:
-        return
-    if max_occurrences is None:
-        max_occurrences = occurrence_limit(long.sparkSession)
-    floor = shared_set_floor(threshold, max_occurrences)
-    if threshold <= 1:
-        largest = long.groupBy(*keys, "basket").agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-        if largest is not None and largest >= floor:
-            raise ItemsetExplosionError(
-                f"a basket holds {largest} items and every subset of it is frequent at a count of 1 "
-                f"(over {max_occurrences:,} itemset occurrences at its middle level)")
-        return
-    from revmine.operators.graph import cooccurrence_graph
-    # Items tagged with their group, so that only baskets of the same group pair up.
-    tag = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys], F.col("item")) if keys else F.col("item")
-    tagged = long.select("basket", tag.alias("item"))
-    witness = cooccurrence_graph(tagged, "basket", "item", floor).limit(1).collect()
-    if witness:
-        raise ItemsetExplosionError(
-            f"baskets {witness[0]['src']!r} and {witness[0]['dst']!r} share {witness[0]['n_common']} items; "
-            f"every subset of them is frequent at a count of 2 "
-            f"(over {max_occurrences:,} itemset occurrences at its middle level)")
-
-
 def _itemset(prefix: str = "prefix", last: str = "last"):
     return F.concat(F.col(prefix), F.array(F.col(last)))
 
@@ -164,20 +88,13 @@ def apriori_extend(frequent: DataFrame, keys: list[str]) -> DataFrame:
     return (full.join(ok, [*keys, "_items"], "left_semi").drop("_items"))
 
 
-def _levels(long: DataFrame, keep, keys: list[str], max_size: int | None = None,
-            max_occurrences: int | None = None):
+def _levels(long: DataFrame, keep, keys: list[str], max_size: int | None = None):
     """Yield ``(k, itemsets)`` level by level; ``keep(counts, k)`` filters counted itemsets.
 
     ``long`` has ``keys + [basket, item]``; itemsets carry ``keys, prefix, last, count``.
-    Before a level is joined, the number of occurrence rows it would create is computed
-    from the group sizes (sum of g*(g-1)/2); above ``max_occurrences`` (by default
-    ``occurrence_limit`` of the session) mining stops with
-    ``ItemsetExplosionError`` instead of running out of memory or returning a partial set.
     """
     spark = long.sparkSession
     checkpoint_base(spark)
-    if max_occurrences is None:
-        max_occurrences = occurrence_limit(spark)
     occ = long.select(*keys, "basket", F.array().cast("array<string>").alias("prefix"), F.col("item").alias("last"))
     k = 1
     while True:
@@ -189,12 +106,6 @@ def _levels(long: DataFrame, keep, keys: list[str], max_size: int | None = None,
         if max_size is not None and k >= max_size:
             return
         occ = occ.join(frequent.select(*keys, "prefix", "last"), [*keys, "prefix", "last"], "left_semi")
-        groups = occ.groupBy(*keys, "basket", "prefix").agg(F.count("*").alias("g"))
-        pending = groups.agg(F.sum(F.col("g") * (F.col("g") - 1) / 2)).first()[0] or 0
-        if pending > max_occurrences:
-            raise ItemsetExplosionError(
-                f"level {k + 1} would hold {int(pending):,} itemset occurrences "
-                f"(limit {max_occurrences:,}); the support threshold admits too many itemsets")
         candidates = apriori_extend(frequent.select(*keys, "prefix", "last"), keys)
         a = occ.select(*keys, "basket", "prefix", F.col("last").alias("a"))
         b = occ.select(*keys, "basket", "prefix", F.col("last").alias("b"))
@@ -225,7 +136,6 @@ def son_candidates(long: DataFrame, support: int, chunks: int = 2) -> DataFrame:
     def keep(counts, k):
         return counts.where(F.col("count") * chunks >= support)
 
-    check_shared_sets(long, ["chunk"], -(-support // chunks))
     out = _as_output(_levels(long, keep, ["chunk"]), ["chunk"])
     if out is None:
         return _empty(long.sparkSession, False)
@@ -257,7 +167,6 @@ def frequent_itemsets(long: DataFrame, support: int) -> DataFrame:
     def keep(counts, k):
         return counts.where(F.col("count") >= support)
 
-    check_shared_sets(long.select("basket", "item"), [], support)
     out = _as_output(_levels(long.select("basket", "item"), keep, []), [])
     if out is None:
         return _empty(long.sparkSession, True)

@@ -5,8 +5,9 @@ Weights are computed only for the entity pairs that some requested prediction ne
 never for all pairs. The co-rated values of a pair are found by expanding the side with
 fewer ratings and probing the other side with an equi-join on ``(entity, co-key)``, so
 the work per pair is the smaller of the two rating counts. Pearson is computed from
-count, sums, sums of squares and sum of products (one aggregate, map-side combined);
-with whole-star ratings those sums are exact, so a zero variance is recognised exactly.
+count, sums, sums of squares and sum of products (one aggregate, map-side combined). A
+side without variance is recognised by its smallest and largest rating being equal, which
+holds exactly for fractional ratings too.
 """
 
 from __future__ import annotations
@@ -50,14 +51,15 @@ def pearson(train: DataFrame, needed: DataFrame, entity: str, co_key: str,
     y = F.when(F.col("_lp"), F.col("_ro")).otherwise(F.col("_rp"))
     sums = co.groupBy(left, right).agg(
         F.count("*").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"))
     out = needed.select(left, right).join(sums, [left, right], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     n = F.col("n").cast("double")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    weight = F.when((F.col("n") > 0) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).otherwise(F.lit(0.0))
+    weight = F.when(F.col("varied") & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).otherwise(F.lit(0.0))
     return out.select(left, right, "n",
                       F.when(F.col("n") > 0, F.col("sx") / n).alias("mean_1"),
                       F.when(F.col("n") > 0, F.col("sy") / n).alias("mean_2"),

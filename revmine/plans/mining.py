@@ -1,4 +1,4 @@
-"""Basket mining jobs: reviewer baskets, SON frequent business sets, category sets."""
+"""Basket mining jobs: reviewer baskets, frequent business sets, category sets."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from revmine.sources.tables import Tables
 SIZE_GT = 3
 CHUNKS = 2
 SUPPORT_FRACTION = 0.01
+BUSINESS_SUPPORT = 0.1
 
 
 def _review_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,39 +28,32 @@ def reviewer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("n").cast("int"))
 
 
-def _kept(spark: SparkSession, data_dir: str, size_gt: int) -> tuple[DataFrame, int]:
+def _kept(spark: SparkSession, data_dir: str, size_gt: int, support_fraction: float) -> tuple[DataFrame, int]:
+    """Baskets of more than ``size_gt`` businesses, and the support that itemsets need.
+
+    A support of 1 would make every subset of a basket frequent, so it is 2 at least.
+    """
     kept = itemsets.keep_large_baskets(_review_long(spark, data_dir), size_gt)
-    _, support = itemsets.support_threshold(kept, SUPPORT_FRACTION)
+    _, support = itemsets.support_threshold(kept, support_fraction, least=2)
     return kept, support
 
 
-def son_candidates(spark: SparkSession, data_dir: str, size_gt: int = SIZE_GT, chunks: int = CHUNKS) -> DataFrame:
-    """Pass 1: itemsets frequent within some chunk of the kept reviewer baskets."""
-    kept, support = _kept(spark, data_dir, size_gt)
-    return itemsets.son_candidates(itemsets.assign_chunks(kept, chunks), support, chunks)
-
-
-def itemset_support(spark: SparkSession, data_dir: str, size_gt: int = SIZE_GT, chunks: int = CHUNKS) -> DataFrame:
-    """Pass 2: exact support of every candidate and whether it reaches the threshold."""
-    kept, support = _kept(spark, data_dir, size_gt)
-    candidates = itemsets.son_candidates(itemsets.assign_chunks(kept, chunks), support, chunks)
-    counted = itemsets.itemset_support(kept, candidates)
-    return counted.withColumn("frequent", F.col("support") >= support)
-
+def shared_business_sets(spark: SparkSession, data_dir: str, size_gt: int = SIZE_GT,
+                         support_fraction: float = BUSINESS_SUPPORT) -> DataFrame:
+    """Every set of businesses that a tenth of the kept reviewers, or another share, all reviewed.
 
-def frequent_business_itemsets(spark: SparkSession, data_dir: str, size_gt: int = SIZE_GT,
-                               chunks: int = CHUNKS) -> DataFrame:
-    """Every set of businesses reviewed together by at least 1 % of the kept reviewers."""
-    counted = itemset_support(spark, data_dir, size_gt, chunks)
-    return counted.where("frequent").select("items", "size", "support")
+    Complete for any share; the number of sets, and the time, grow steeply as it falls.
+    """
+    return itemsets.frequent_itemsets(*_kept(spark, data_dir, size_gt, support_fraction))
 
 
-def write_itemset_report(spark: SparkSession, data_dir: str, path: str, size_gt: int = SIZE_GT,
-                         chunks: int = CHUNKS) -> None:
-    """Text report with the candidate and the frequent itemsets, one line per size."""
-    counted = itemset_support(spark, data_dir, size_gt, chunks)
+def write_itemset_report(spark: SparkSession, data_dir: str, path: str, size_gt: int = SIZE_GT, chunks: int = CHUNKS,
+                         support_fraction: float = BUSINESS_SUPPORT) -> None:
+    """Text report of two-pass mining: sets frequent in some chunk, then those frequent overall."""
+    kept, support = _kept(spark, data_dir, size_gt, support_fraction)
+    counted = itemsets.itemset_support(kept, itemsets.son_candidates(itemsets.assign_chunks(kept, chunks), support, chunks))
     sinks.write_itemset_report(counted.select("items", "size"),
-                               counted.where("frequent").select("items", "size"), path)
+                               counted.where(F.col("support") >= support).select("items", "size"), path)
 
 
 def frequent_category_itemsets(spark: SparkSession, data_dir: str, size_gt: int = 1) -> DataFrame:

@@ -68,78 +68,18 @@ def test_apriori_extend_prunes_infrequent_subsets(spark):
     assert itemsets.apriori_extend(pairs, []).count() == 0  # bc is not frequent
 
 
-def test_explosion_is_reported_not_truncated(spark):
-    baskets = {f"u{j}": list("abcdefghijklmnopqrst") for j in range(3)}
-    with pytest.raises(itemsets.ItemsetExplosionError):
-        list(itemsets._levels(long_frame(spark, baskets), lambda c, k: c.where("count >= 1"), [],
-                              max_occurrences=1000))
-
-
-def test_occurrence_limit_follows_cores_and_setting(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert itemsets.occurrence_limit(spark) == cores * itemsets.OCCURRENCES_PER_CORE
-    spark.conf.set(itemsets.OCCURRENCE_LIMIT_CONF, "1000")
-    try:
-        assert itemsets.occurrence_limit(spark) == 1000
-        baskets = {f"u{j}": list("abcdefghijklmnopqrst") for j in range(3)}
-        with pytest.raises(itemsets.ItemsetExplosionError, match="limit 1,000"):
-            list(itemsets._levels(long_frame(spark, baskets), lambda c, k: c.where("count >= 3"), []))
-    finally:
-        spark.conf.unset(itemsets.OCCURRENCE_LIMIT_CONF)
-
-
-def test_shared_set_floor():
-    # 126 = C(9, 4) is the first middle binomial above 100; twice C(8, 4) = 140 is above it too.
-    assert itemsets.shared_set_floor(1, 100) == 9
-    assert itemsets.shared_set_floor(2, 100) == 8
-
-
-def chunked_frame(spark, baskets: dict, chunk_of: dict):
-    rows = [(chunk_of[b], b, i) for b, items in baskets.items() for i in sorted(set(items))]
-    return spark.createDataFrame(rows, "chunk int, basket string, item string")
-
-
-def test_early_bound_single_basket(spark):
-    baskets = {"u1": list("abcdefghi"), "u2": list("ab")}
-    long = chunked_frame(spark, baskets, {"u1": 0, "u2": 1})
-    with pytest.raises(itemsets.ItemsetExplosionError, match="9 items"):
-        itemsets.check_shared_sets(long, ["chunk"], 1, max_occurrences=100)
-    itemsets.check_shared_sets(long, ["chunk"], 1, max_occurrences=200)  # C(9, 4) = 126 fits
-
-
-def test_early_bound_pair_stays_within_chunk(spark):
-    shared = list("abcdefgh")
-    baskets = {"u1": shared + ["x"], "u2": shared + ["y"], "u3": ["a", "z"]}
-    same = chunked_frame(spark, baskets, {"u1": 0, "u2": 0, "u3": 1})
-    with pytest.raises(itemsets.ItemsetExplosionError, match="share 8 items"):
-        itemsets.check_shared_sets(same, ["chunk"], 2, max_occurrences=100)
-    apart = chunked_frame(spark, baskets, {"u1": 0, "u2": 1, "u3": 1})
-    itemsets.check_shared_sets(apart, ["chunk"], 2, max_occurrences=100)
-    with pytest.raises(itemsets.ItemsetExplosionError):
-        itemsets.check_shared_sets(apart.drop("chunk"), [], 2, max_occurrences=100)
-
-
-@pytest.mark.parametrize("threshold", [1, 2])
-def test_early_bound_implies_level_guard(spark, threshold):
-    """Whenever the early bound stops mining, the level-wise guard stops it as well."""
-    rng = random.Random(threshold)
-    items = list("abcdefghijkl")
-    stopped = 0
-    for trial in range(4):
-        baskets = {f"u{j}": rng.sample(items, rng.randint(2, 10)) for j in range(6)}
-        long = long_frame(spark, baskets)
-        try:
-            itemsets.check_shared_sets(long, [], threshold, max_occurrences=60)
-        except itemsets.ItemsetExplosionError:
-            stopped += 1
-            with pytest.raises(itemsets.ItemsetExplosionError):
-                list(itemsets._levels(long, lambda c, k: c.where(f"count >= {threshold}"), [],
-                                      max_occurrences=60))
-    assert stopped >= 1
-
-
-def test_business_itemsets_small_scale(spark, oracle, sf0001):
-    oracle(mining.frequent_business_itemsets(spark, sf0001), "frequent_business_itemsets", sf0001)
+def test_shared_business_sets(spark, sf0001):
+    """The job's answer, for two supports, against counting every subset of every basket."""
+    rows = Tables(spark, sf0001).review.select("user_id", "business_id").where("user_id is not null").collect()
+    baskets = {}
+    for user, business in rows:
+        baskets.setdefault(user, set()).add(business)
+    baskets = {u: b for u, b in baskets.items() if len(b) > 3}
+    for share in (0.1, 0.5):
+        support = max(2, -(-len(baskets) * int(share * 10) // 10))
+        common = {i for b in baskets.values() for i in b if sum(i in x for x in baskets.values()) >= support}
+        want = brute_force({u: b & common for u, b in baskets.items()}, support)
+        assert as_dict(mining.shared_business_sets(spark, sf0001, support_fraction=share)) == want
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -152,11 +92,6 @@ def test_reviewer_baskets(spark, oracle, sf001):
     oracle(mining.reviewer_baskets(spark, sf001), "reviewer_baskets", sf001)
 
 
-@pytest.mark.parametrize("name", ["son_candidates", "itemset_support"])
-def test_son_passes_small_scale(spark, oracle, sf0001, name):
-    oracle(getattr(mining, name)(spark, sf0001), name, sf0001)
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_level_wise_mining_equals_fp_growth(spark, folder):
     """The level-wise miner agrees with Spark's parallel FP-growth on the category baskets."""

@@ -70,3 +70,17 @@ def test_hand_worked_errors(worked):
         assert row["method"] == method and row["n"] == 4 and row["rmse"] == pytest.approx(want, abs=1e-6)
         buckets = {r["bucket"]: r["n"] for r in recommend.error_buckets(pred, valid, method).collect()}
         assert buckets == {0: 2, 1: 1, 2: 1, 3: 0, 4: 0}
+
+
+def test_constant_fractional_ratings_have_no_correlation(spark):
+    """Sums of 4.7 and 3.3 round, but ratings that never vary must still weigh 0."""
+    users = [(u, f"b{i}", r) for u, r in (("u", 4.7), ("v", 3.3)) for i in range(6)] + [("v", "x", 1.0)]
+    pairs = spark.createDataFrame([("u", "x")], "user_id string, business_id string")
+    train = spark.createDataFrame(users, "user_id string, business_id string, rating double")
+    assert [r.weight for r in recommend.user_pearson(train, pairs).collect()] == [0.0]
+    row = recommend.user_cf_predictions(train, pairs).first()
+    assert row.branch == "user_mean" and round(row.prediction, 9) == 4.7
+    items = spark.createDataFrame([(b, u, r) for u, b, r in users], "user_id string, business_id string, rating double")
+    swapped = spark.createDataFrame([("x", "u")], "user_id string, business_id string")
+    assert [r.weight for r in recommend.item_pearson(items, swapped).collect()] == [0.0]
+    assert recommend.item_cf_predictions(items, swapped).first().prediction is not None
