@@ -1,205 +1,87 @@
-"""Girvan-Newman communities: cut the highest-betweenness edge until no edge is left and
-keep the partition of best modularity (Newman and Girvan 2004).
+"""Communities of high modularity, found by moving vertices and merging groups.
 
-The loop is sequential, but shortest paths never cross components, so:
-
-1. Components of the uncut graph are independent *units*. The global loop restricted to
-   one unit is exactly that unit's own loop, so every unit logs its own cut sequence:
-   ``(step, edge, betweenness, change of modularity numerator, change of component count)``.
-2. Units up to ``max_local_vertices`` vertices and ``max_local_edges`` edges run in
-   parallel, one unit per task, through ``applyInPandas``; a unit's betweenness is a few
-   dense matrix products per BFS level, and after a cut only the component that held the
-   cut edge is scored again (the others keep their scores). Larger units advance with the distributed
-   DataFrame operators, one cut per round. Both paths give the same log.
-3. The global order always cuts the best head among the unit logs. Giving each log row
-   the worst key seen so far in its log and sorting by that key, then by step, gives
-   exactly that order (the key is betweenness descending, then ``src``, then ``dst``).
-4. Modularity after each global step is the running sum of the integer numerator
-   changes; the earliest step with the highest value gives the cut prefix, and the
-   communities are the components left after removing it.
-
-Modularity here is the residual form: ordered pairs i != j, A and k from the remaining
-graph, m the original edge count. Per component c with degree sum D and squared-degree
-sum K (all its edges are internal), the numerator is 2m D - D^2 + K over 4m^2.
+Every vertex starts alone. In each round about half of the vertices, chosen by a hash, move to
+the neighbouring group that raises modularity most. When no move helps, each group becomes one
+vertex, links between groups are summed, and the rounds start again on the smaller graph
+(Blondel et al., 2008). Each round is a few joins and aggregates over links, at any size.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from revmine.operators import graph
-from revmine.operators.ranking import global_rank
-from revmine.session import ship_library
-
-MAX_LOCAL_VERTICES = graph.MAX_LOCAL_VERTICES
-MAX_LOCAL_EDGES = graph.MAX_LOCAL_EDGES
-SCORE_DIGITS = graph.SCORE_DIGITS
-
-LOG_SCHEMA = ("unit string, kind string, step long, src string, dst string, betweenness double, "
-              "d_num long, d_comp long, key_b double, key_src string, key_dst string")
-
-
-def _contribution(adj: np.ndarray, reach: np.ndarray, m: int) -> tuple[int, int]:
-    """Residual modularity numerator and component count of the current graph."""
-    label = np.argmax(reach, axis=0)  # each vertex's smallest reachable index names its component
-    deg = adj.sum(axis=1).astype(np.int64)
-    dsum = np.zeros(len(deg), dtype=np.int64)
-    ksum = np.zeros(len(deg), dtype=np.int64)
-    np.add.at(dsum, label, deg)
-    np.add.at(ksum, label, deg * deg)
-    present = np.unique(label)
-    d, k = dsum[present], ksum[present]
-    return int((2 * m * d - d * d + k).sum()), len(present)
-
-
-def local_unit_log(unit: str, vertices: list[str], edges: list[tuple[str, str]], m: int) -> list[tuple]:
-    """The cut log of one unit, computed in memory (vertices sorted by id)."""
-    index = {v: i for i, v in enumerate(vertices)}
-    n = len(vertices)
-    adj = np.zeros((n, n), dtype=bool)
-    for s, d in edges:
-        adj[index[s], index[d]] = adj[index[d], index[s]] = True
-    rows = []
-    bt, reach = graph.dense_betweenness(adj, "equal")
-    num, comps = _contribution(adj, reach, m)
-    rows.append((unit, "base", 0, None, None, None, num, comps, None, None, None))
-    worst = None
-    for step in range(1, len(edges) + 1):
-        iu, ju = np.nonzero(np.triu(adj, 1))
-        scores = np.round(bt[iu, ju], SCORE_DIGITS)
-        pick = np.lexsort((ju, iu, -scores))[0]
-        i, j = int(iu[pick]), int(ju[pick])
-        value = float(bt[i, j])
-        key = (-float(scores[pick]), vertices[i], vertices[j])
-        worst = key if worst is None or key > worst else worst
-        adj[i, j] = adj[j, i] = False
-        # Only the component that held the cut edge changes; the others keep their scores.
-        comp = np.nonzero(reach[i])[0]
-        block = np.ix_(comp, comp)
-        bt[block], reach[block] = graph.dense_betweenness(adj[block], "equal")
-        new_num, new_comps = _contribution(adj, reach, m)
-        rows.append((unit, "cut", step, vertices[i], vertices[j], value, new_num - num, new_comps - comps,
-                     -worst[0], worst[1], worst[2]))
-        num, comps = new_num, new_comps
-    return rows
+from itertools import count
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _local_logs(unit_edges: DataFrame, m: int) -> DataFrame:
-    """Run every small unit in its own task."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        unit = str(pdf["unit"].iloc[0])
-        vertices = sorted(set(pdf["src"]).union(pdf["dst"]))
-        edges = list(zip(pdf["src"], pdf["dst"]))
-        cols = ["unit", "kind", "step", "src", "dst", "betweenness", "d_num", "d_comp", "key_b", "key_src", "key_dst"]
-        return pd.DataFrame(local_unit_log(unit, vertices, edges, m), columns=cols)
-    ship_library(unit_edges.sparkSession)
-    return unit_edges.groupBy("unit").applyInPandas(run, schema=LOG_SCHEMA)
-
-
-def _component_numerator(edges: DataFrame, vertices: DataFrame, m: int) -> tuple[int, int]:
-    comps = graph.connected_components(edges, vertices)
-    deg = graph.vertex_degrees(edges)
-    per = comps.join(deg, "vertex", "left").select("community", F.coalesce("degree", F.lit(0)).alias("k"))
-    agg = per.groupBy("community").agg(F.sum("k").alias("d"), F.sum(F.col("k") * F.col("k")).alias("k2"))
-    row = agg.agg(F.sum(F.lit(2 * m) * F.col("d") - F.col("d") * F.col("d") + F.col("k2")).alias("num"),
-                  F.count("*").alias("c")).first()
-    return int(row["num"] or 0), int(row["c"])
-
+from revmine.operators.graph import connected_components, modularity, numbered
 
-def distributed_unit_log(unit: str, edges: DataFrame, m: int) -> list[tuple]:
-    """The cut log of one large unit, one distributed betweenness round per cut."""
-    spark = edges.sparkSession
-    vertices = graph.vertices_of(edges).checkpoint(eager=True)
-    current = edges.select("src", "dst").checkpoint(eager=True)
-    num, comps = _component_numerator(current, vertices, m)
-    rows = [(unit, "base", 0, None, None, None, num, comps, None, None, None)]
-    worst, step = None, 0
-    while not current.isEmpty():
-        step += 1
-        top = graph.edge_betweenness(current).where(F.col("rank") == 1).first()
-        key = (-round(top["betweenness"], SCORE_DIGITS), top["src"], top["dst"])
-        worst = key if worst is None or key > worst else worst
-        cut = spark.createDataFrame([(top["src"], top["dst"])], "src string, dst string")
-        current = current.join(cut, ["src", "dst"], "left_anti").checkpoint(eager=True)
-        new_num, new_comps = _component_numerator(current, vertices, m)
-        rows.append((unit, "cut", step, top["src"], top["dst"], float(top["betweenness"]), new_num - num,
-                     new_comps - comps, -worst[0], worst[1], worst[2]))
-        num, comps = new_num, new_comps
-    return rows
+# A level ends after so many rounds that raise modularity by less than _STEP.
+_PATIENCE = 2
+_EPSILON = 1e-9
+_STEP = 3e-3
 
 
-def running_sums(df: DataFrame, order_col: str, cols: list[str], block: int = 100_000) -> DataFrame:
-    """Running sums of ``cols`` along the dense 1..n integer ``order_col``.
+def _moved(links: DataFrame, total: float) -> tuple[DataFrame, bool]:
+    """Groups ``v, c`` of a weighted graph's vertices after local moves, and whether any merged.
 
-    Rows are cut into blocks of ``block`` consecutive positions; block totals (one row per
-    block) give the offsets, and each block is summed in its own window partition, so no
-    task holds more than one block.
+    ``links`` has both directions of every link; a vertex's own inner links are a row of
+    their doubled weight from it to itself. ``total`` is the sum of all weights.
     """
-    blk = F.floor((F.col(order_col) - 1) / block).cast("long")
-    with_blk = df.withColumn("_blk", blk)
-    totals = with_blk.groupBy("_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    prior = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}")
-                                      for c in cols])
-    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = with_blk.join(offsets, "_blk")
-    for c in cols:
-        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
-    return out.drop("_blk", *[f"_o_{c}" for c in cols])
-
-
-class GirvanNewman:
-    """The full cut trace of a graph and its best partition."""
-
-    def __init__(self, edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES,
-                 max_local_edges: int = MAX_LOCAL_EDGES):
-        self.edges = edges.select("src", "dst")
-        self.spark = edges.sparkSession
-        self.m = self.edges.count()
-        self.vertices = graph.vertices_of(self.edges)
-        units = graph.connected_components(self.edges).withColumnRenamed("community", "unit")
-        sizes = (units.groupBy("unit").agg(F.count("*").alias("nv"))
-                 .join(self.edges.join(units.withColumnRenamed("vertex", "src"), "src")
-                       .groupBy("unit").agg(F.count("*").alias("ne")), "unit", "left"))
-        local = sizes.where((F.col("nv") <= max_local_vertices) & (F.coalesce("ne", F.lit(0)) <= max_local_edges))
-        unit_edges = self.edges.join(units.withColumnRenamed("vertex", "src"), "src")
-        logs = _local_logs(unit_edges.join(local.select("unit"), "unit", "left_semi"), self.m)
-        large = [r["unit"] for r in sizes.join(local.select("unit"), "unit", "left_anti").select("unit").collect()]
-        for unit in large:
-            part = distributed_unit_log(unit, unit_edges.where(F.col("unit") == unit), self.m)
-            logs = logs.unionByName(self.spark.createDataFrame(part, LOG_SCHEMA))
-        self.logs = logs.checkpoint(eager=True)
-
-    def trace(self) -> DataFrame:
-        """``step, src, dst, betweenness, n_communities, q`` from step 0 (uncut) to the end."""
-        base = self.logs.where(F.col("kind") == "base").agg(
-            F.sum("d_num").alias("num0"), F.sum("d_comp").alias("comp0")).first()
-        num0, comp0 = int(base["num0"] or 0), int(base["comp0"] or 0)
-        cuts = self.logs.where(F.col("kind") == "cut")
-        order = [F.col("key_b").desc(), F.col("key_src").asc(), F.col("key_dst").asc(),
-                 F.col("unit").asc(), F.col("step").asc()]
-        ranked = global_rank(cuts, order, name="gstep")
-        summed = running_sums(ranked.select("gstep", "src", "dst", "betweenness", "d_num", "d_comp"),
-                              "gstep", ["d_num", "d_comp"])
-        scale = float(4 * self.m * self.m) if self.m else 1.0
-        steps = summed.select(
-            F.col("gstep").alias("step"), "src", "dst", "betweenness",
-            (F.lit(comp0) + F.col("cum_d_comp")).cast("long").alias("n_communities"),
-            (F.lit(num0) + F.col("cum_d_num")).alias("q_num"))
-        first = self.spark.createDataFrame([(0, None, None, None, comp0, num0)],
-                                           "step long, src string, dst string, betweenness double, "
-                                           "n_communities long, q_num long")
-        out = first.unionByName(steps)
-        return out.withColumn("q", F.col("q_num") / F.lit(scale) if self.m else F.lit(0.0))
-
-    def communities(self, trace: DataFrame | None = None) -> DataFrame:
-        """``vertex, community, q`` for the earliest partition with the highest modularity."""
-        trace = (trace if trace is not None else self.trace()).checkpoint(eager=True)
-        best = trace.orderBy(F.col("q_num").desc(), F.col("step").asc()).limit(1).first()
-        removed = trace.where((F.col("step") > 0) & (F.col("step") <= best["step"])).select("src", "dst")
-        remaining = self.edges.join(removed, ["src", "dst"], "left_anti")
-        comps = graph.connected_components(remaining, self.vertices)
-        return comps.select("vertex", "community", F.lit(float(best["q"])).alias("q"))
+    vertices = links.groupBy("v").agg(F.sum("weight").alias("k"), F.sum(F.when(F.expr("v = w"), F.col("weight")).otherwise(0.0)).alias("inner"))
+    labels = vertices.select("v", F.col("v").alias("c"), "k", "inner").checkpoint()
+    outer = links.where("v != w")
+    best, best_q, since = labels, None, 0
+    for turn in count():
+        size = labels.groupBy("c").agg(F.sum("k").alias("size"))
+        near = outer.join(labels.select(F.col("v").alias("w"), "c"), "w").groupBy("v", "c").agg(F.sum("weight").alias("to"))
+        own = labels.select("v", F.col("c").alias("own"), "k", "inner")
+        options = near.unionByName(labels.select("v", "c", F.lit(0.0).alias("to"))).groupBy("v", "c").agg(F.sum("to").alias("to"))
+        options = options.join(own, "v").join(size, "c")
+        rest = F.col("size") - F.when(F.expr("c = own"), F.col("k")).otherwise(0.0)
+        options = options.withColumn("gain", F.round(F.col("to") - F.col("k") * rest / total, 9))
+        chosen = options.groupBy("v").agg(
+            F.max(F.struct("gain", (-F.col("c")).alias("c"))).alias("top"), F.first("own").alias("own"), F.first("k").alias("k"),
+            F.first("inner").alias("inner"), F.max(F.when(F.expr("c = own"), F.col("gain"))).alias("stay"),
+            F.max(F.when(F.expr("c = own"), F.col("to"))).alias("kept"))
+        goes = (F.col("top.gain") > F.col("stay") + _EPSILON) & (F.pmod(F.xxhash64("v", F.lit(turn)), F.lit(2)) == 0)
+        step = chosen.select("v", F.when(goes, -F.col("top.c")).otherwise(F.col("own")).alias("c"), "k", "inner", "own", "kept",
+                             (F.col("top.gain") > F.col("stay") + _EPSILON).alias("wants")).checkpoint()
+        # Modularity of the labels before this step.
+        inside, wants = step.agg(F.sum(F.col("kept") + F.col("inner")), F.max("wants")).first()
+        spread = step.groupBy("own").agg(F.sum("k").alias("size")).agg(F.sum((F.col("size") / total) ** 2)).first()[0]
+        q = inside / total - spread
+        since = 0 if best_q is None or q > best_q + _STEP else since + 1
+        if best_q is None or q > best_q:
+            best, best_q = labels, q
+        if not wants or since >= _PATIENCE:
+            break
+        labels = step.select("v", "c", "k", "inner")
+    groups, before = best.agg(F.count_distinct("c"), F.count("*")).first()
+    return best.select("v", "c"), groups < before
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
+    """``vertex, community, q`` for edges ``src < dst``, every link counting once.
+
+    Each community is connected and named by its smallest member; ``q`` is the modularity of
+    the whole split. Without edges there are no rows.
+    """
+    edges = edges.select("src", "dst")
+    names, links = numbered(edges)
+    total = float(links.count())
+    if not total:
+        return edges.select(F.col("src").alias("vertex"), F.col("dst").alias("community"), F.lit(0.0).alias("q"))
+    member = names.select("vertex", F.col("v").alias("c"))
+    links = links.withColumn("weight", F.lit(1.0))
+    while True:
+        groups, merged = _moved(links, total)
+        if not merged:
+            break
+        member = member.join(groups.select(F.col("v").alias("c"), F.col("c").alias("_c")), "c").select("vertex", F.col("_c").alias("c")).checkpoint()
+        links = (links.join(groups.select("v", F.col("c").alias("a")), "v").join(groups.select(F.col("v").alias("w"), F.col("c").alias("b")), "w")
+                 .groupBy(F.col("a").alias("v"), F.col("b").alias("w")).agg(F.sum("weight").alias("weight")).checkpoint())
+    # A group that lost its connecting member falls into its parts, which raises modularity.
+    inner = (edges.join(member.select(F.col("vertex").alias("src"), F.col("c").alias("a")), "src")
+             .join(member.select(F.col("vertex").alias("dst"), F.col("c").alias("b")), "dst").where("a = b").select("src", "dst").checkpoint())
+    split = connected_components(inner, names.select("vertex"))
+    return split.withColumn("q", F.lit(float(modularity(edges, split, int(total) // 2).first()["q_standard"])))

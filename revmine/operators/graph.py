@@ -11,11 +11,11 @@
   undirected graph a neighbour of level d lies in level d-1, d or d+1). Each level is
   checkpointed. ``root_batches`` processes roots in hash batches to bound the
   ``(root, vertex)`` table.
-* Edge betweenness walks the levels back from the deepest: a vertex's credit (1 plus
-  what its children passed) is split among its parents, equally (``split='equal'``) or in
-  proportion to shortest-path counts (``split='paths'``, Brandes 2001). Components under
-  a size cap are scored in memory, one component per task, with the same recurrences
-  written as dense matrix products; larger components use the distributed traversal.
+* Edge betweenness keeps, for each root and vertex, only the distance, the number of paths
+  and the number of parents, with vertices as whole numbers. It walks the levels back from
+  the deepest: a vertex's credit (1 plus what its children passed) is split among its
+  parents, equally (``split='equal'``) or in proportion to shortest-path counts
+  (``split='paths'``, Brandes 2001). One pass per level sums the shares by edge and by parent.
 * Connected components by min-label propagation with pointer jumping, checkpointed per
   round, until no label changes; each component is labelled by its smallest vertex.
 * Modularity in closed form per community from internal edges and degree sums, with an
@@ -24,20 +24,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmine.operators.ranking import global_rank
-from revmine.session import checkpoint_base, ship_library
+from revmine.session import checkpoint_base
 
 # Betweenness values are compared after rounding so that ties are decided by edge id.
 SCORE_DIGITS = 9
-# Components up to this size are scored in one task with dense matrices (at most a few
-# hundred megabytes); larger ones use the distributed traversal.
-MAX_LOCAL_VERTICES = 2000
-MAX_LOCAL_EDGES = 500_000
 
 
 def canonical_edges(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -117,32 +111,45 @@ def shortest_path_dag(edges: DataFrame, roots: DataFrame | None = None) -> DataF
     return out.select("root", "vertex", F.col("dist").cast("int"), "parents")
 
 
-def _edge_credit(levels: list[DataFrame], split: str) -> DataFrame | None:
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(names, links)``: whole numbers for the vertices, and both directions of every edge."""
+    names = global_rank(vertices_of(edges), [F.col("vertex").asc()], name="v").select("vertex", "v").checkpoint()
+    coded = (edges.join(names.select(F.col("vertex").alias("src"), F.col("v").alias("a")), "src")
+             .join(names.select(F.col("vertex").alias("dst"), F.col("v").alias("b")), "dst").select("a", "b"))
+    return names, coded.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
+        coded.select(F.col("b").alias("v"), F.col("a").alias("w"))).checkpoint()
+
+
+def _path_counts(links: DataFrame, roots: DataFrame) -> list[DataFrame]:
+    """Per distance from the roots: ``root, v``, the shortest paths to v and its parents."""
+    level = roots.select("root", F.col("root").alias("v"), F.lit(1.0).alias("paths"), F.lit(0).cast("long").alias("parents")).checkpoint()
+    levels, seen = [level], level.select("root", "v")
+    while True:
+        # Summing first leaves one row for each vertex reached, known or new.
+        reached = (level.select("root", "v", "paths").join(links, "v").groupBy("root", F.col("w").alias("v"))
+                   .agg(F.sum("paths").alias("paths"), F.count("*").alias("parents")))
+        level, above = reached.join(seen, ["root", "v"], "left_anti").checkpoint(), level
+        if level.isEmpty():
+            return levels
+        levels.append(level)
+        seen = level.select("root", "v").unionByName(above.select("root", "v"))
+
+
+def _edge_credit(links: DataFrame, levels: list[DataFrame], split: str) -> DataFrame:
     """Credit per edge summed over the roots of ``levels`` (not yet halved)."""
-    if split not in ("equal", "paths"):
-        raise ValueError("split must be 'equal' or 'paths'")
-    totals = None
-    incoming = None  # (root, vertex, received) for the level being processed
-    for d in range(len(levels) - 1, 0, -1):
-        lv = levels[d]
-        if incoming is not None:
-            lv = lv.join(incoming, ["root", "vertex"], "left")
-            credit = F.lit(1.0) + F.coalesce(F.col("received"), F.lit(0.0))
-        else:
-            credit = F.lit(1.0)
-        lv = lv.select("root", "vertex", "sigma", credit.alias("credit"), F.size("parents").alias("_np"),
-                       F.explode("parents").alias("parent"))
-        if split == "equal":
-            shares = lv.withColumn("share", F.col("credit") / F.col("_np"))
-        else:
-            parent_sigma = levels[d - 1].select("root", F.col("vertex").alias("parent"), F.col("sigma").alias("_ps"))
-            shares = lv.join(parent_sigma, ["root", "parent"]).withColumn(
-                "share", F.col("credit") * F.col("_ps") / F.col("sigma"))
-        shares = shares.select("root", "vertex", "parent", "share").checkpoint(eager=True)
-        per_edge = shares.groupBy(F.least("vertex", "parent").alias("src"),
-                                  F.greatest("vertex", "parent").alias("dst")).agg(F.sum("share").alias("b"))
-        totals = per_edge if totals is None else totals.unionByName(per_edge)
-        incoming = shares.groupBy("root", F.col("parent").alias("vertex")).agg(F.sum("share").alias("received"))
+    passed, totals = None, None
+    for below, above in zip(levels[:0:-1], levels[-2::-1]):
+        if passed is not None:
+            below = below.join(passed, ["root", "v"], "left")
+        credit = 1 + (F.coalesce("received", F.lit(0.0)) if passed is not None else F.lit(0.0))
+        part = credit / F.col("parents" if split == "equal" else "paths")
+        shares = (below.select("root", "v", part.alias("part")).join(links, "v")
+                  .join(above.select("root", F.col("v").alias("w"), "paths"), ["root", "w"])
+                  .select("root", "v", "w", (F.col("part") * (F.lit(1.0) if split == "equal" else F.col("paths"))).alias("share")))
+        sums = (shares.groupingSets([("v", "w"), ("root", "w")], "root", "v", "w").agg(F.sum("share").alias("share")).checkpoint())
+        edge = sums.where("root is null").select("v", "w", "share")
+        totals = edge if totals is None else totals.unionByName(edge)
+        passed = sums.where("v is null").select("root", F.col("w").alias("v"), F.col("share").alias("received"))
     return totals
 
 
@@ -152,114 +159,34 @@ def rank_edges(scores: DataFrame) -> DataFrame:
     return global_rank(scores, order)
 
 
-def dense_betweenness(adj: np.ndarray, split: str = "equal") -> tuple[np.ndarray, np.ndarray]:
-    """Edge betweenness of a dense 0/1 adjacency matrix, all roots at once.
+def edge_betweenness(edges: DataFrame, split: str = "equal", root_batches: int = 1) -> DataFrame:
+    """``src, dst, betweenness, rank`` for every edge; credits summed over roots and halved.
 
-    Returns ``(B, reach)``: ``B[u, v]`` the betweenness of edge {u, v} (credits summed over
-    roots and halved) and ``reach[r, v]`` whether v is reachable from r. Each BFS level is
-    one matrix product; the way back is three per level.
+    ``root_batches`` parts the roots into batches that run one after another, which bounds the
+    table of roots and vertices.
     """
     if split not in ("equal", "paths"):
         raise ValueError("split must be 'equal' or 'paths'")
-    n = adj.shape[0]
-    a = adj.astype(np.float64)
-    reached = np.eye(n, dtype=bool)
-    levels = [reached.copy()]
-    sigma = np.eye(n)
-    frontier = np.eye(n)
-    while True:
-        paths = frontier @ a
-        new = (paths > 0) & ~reached
-        if not new.any():
-            break
-        reached |= new
-        levels.append(new)
-        frontier = np.where(new, paths, 0.0)
-        sigma += frontier
-    credit = np.ones((n, n))
-    b = np.zeros((n, n))
-    for d in range(len(levels) - 1, 0, -1):
-        here = levels[d].astype(np.float64)
-        above = levels[d - 1].astype(np.float64)
-        if split == "equal":
-            n_parents = (above @ a) * here
-            share = np.divide(credit * here, n_parents, out=np.zeros((n, n)), where=n_parents > 0)
-            credit = credit + (share @ a) * above
-            b += (above.T @ share) * a
-        else:
-            coef = np.divide(credit * here, sigma, out=np.zeros((n, n)), where=here > 0)
-            weighted = above * sigma
-            credit = credit + (coef @ a) * weighted
-            b += (weighted.T @ coef) * a
-    return (b + b.T) / 2.0, reached
-
-
-def _dense_scores(unit_edges: DataFrame, split: str) -> DataFrame:
-    """Betweenness of every edge of small components, one component per task."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        vertices = sorted(set(pdf["src"]).union(pdf["dst"]))
-        index = {v: i for i, v in enumerate(vertices)}
-        i = pdf["src"].map(index).to_numpy()
-        j = pdf["dst"].map(index).to_numpy()
-        adj = np.zeros((len(vertices), len(vertices)), dtype=bool)
-        adj[i, j] = adj[j, i] = True
-        b, _ = dense_betweenness(adj, split)
-        return pd.DataFrame({"src": pdf["src"], "dst": pdf["dst"], "betweenness": b[i, j]})
-    ship_library(unit_edges.sparkSession)
-    return unit_edges.groupBy("unit").applyInPandas(run, schema="src string, dst string, betweenness double")
-
-
-def component_sizes(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """``unit, nv, ne``: vertices and edges per component (``labels``: vertex, community)."""
-    units = labels.select("vertex", F.col("community").alias("unit"))
-    nv = units.groupBy("unit").agg(F.count("*").alias("nv"))
-    ne = (edges.join(units.withColumnRenamed("vertex", "src"), "src")
-          .groupBy("unit").agg(F.count("*").alias("ne")))
-    return nv.join(ne, "unit", "left").select("unit", "nv", F.coalesce("ne", F.lit(0)).alias("ne"))
-
-
-def _distributed_scores(edges: DataFrame, split: str, root_batches: int) -> DataFrame | None:
-    parts = []
-    roots = vertices_of(edges).withColumnRenamed("vertex", "root")
-    for batch in range(root_batches):
-        rb = roots if root_batches == 1 else roots.where(F.pmod(F.xxhash64("root"), F.lit(root_batches)) == batch)
-        credit = _edge_credit(bfs_levels(edges, rb), split)
-        if credit is not None:
-            parts.append(credit)
-    if not parts:
-        return None
-    total = parts[0]
-    for p in parts[1:]:
-        total = total.unionByName(p)
-    return total.groupBy("src", "dst").agg((F.sum("b") / 2).alias("betweenness"))
-
-
-def edge_betweenness(edges: DataFrame, split: str = "equal", root_batches: int = 1,
-                     max_local_vertices: int = MAX_LOCAL_VERTICES, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """``src, dst, betweenness, rank`` for every edge; credits summed over roots and halved.
-
-    Shortest paths stay inside a component, so components are scored independently.
-    Components within the size caps are scored in memory, one per task; larger ones by
-    the distributed level-by-level traversal (``root_batches`` bounds its state).
-    """
+    checkpoint_base(edges.sparkSession)
     edges = edges.select("src", "dst")
-    labels = connected_components(edges)
-    sizes = component_sizes(edges, labels).checkpoint(eager=True)
-    small = sizes.where((F.col("nv") <= max_local_vertices) & (F.col("ne") <= max_local_edges)).select("unit")
-    unit_edges = edges.join(labels.select(F.col("vertex").alias("src"), F.col("community").alias("unit")), "src")
-    scored = _dense_scores(unit_edges.join(small, "unit", "left_semi"), split)
-    large_edges = unit_edges.join(small, "unit", "left_anti").select("src", "dst").checkpoint(eager=True)
-    if not large_edges.isEmpty():
-        far = _distributed_scores(large_edges, split, root_batches)
-        if far is not None:
-            scored = scored.unionByName(far)
-    out = edges.join(scored, ["src", "dst"], "left").select(
-        "src", "dst", F.coalesce("betweenness", F.lit(0.0)).alias("betweenness"))
+    names, links = numbered(edges)
+    scored = None
+    for batch in range(root_batches):
+        roots = names.where(F.pmod("v", F.lit(root_batches)) == batch).select(F.col("v").alias("root"))
+        levels = _path_counts(links, roots)
+        if len(levels) > 1:
+            part = _edge_credit(links, levels, split)
+            scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return edges.select("src", "dst", F.lit(0.0).alias("betweenness"), F.lit(0).cast("long").alias("rank"))
+    # Numbers follow the vertices' order, so the smaller number is the edge's source.
+    scored = scored.groupBy(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b")).agg((F.sum("share") / 2).alias("betweenness"))
+    out = (scored.join(names.select(F.col("v").alias("a"), F.col("vertex").alias("src")), "a")
+           .join(names.select(F.col("v").alias("b"), F.col("vertex").alias("dst")), "b").select("src", "dst", "betweenness"))
     return rank_edges(out).select("src", "dst", "betweenness", "rank")
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``vertex, community``: the smallest vertex id reachable from each vertex.
 
     ``vertices`` (column ``vertex``) adds vertices without edges, which stay alone.
@@ -273,7 +200,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     labels = (verts.join(adj.groupBy(F.col("v").alias("vertex")).agg(F.min("w").alias("_m")), "vertex", "left")
               .select("vertex", F.least(F.col("vertex"), F.coalesce("_m", F.col("vertex"))).alias("label"))
               .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         via = (adj.join(labels.select(F.col("vertex").alias("w"), F.col("label").alias("_l")), "w")
                .groupBy(F.col("v").alias("vertex")).agg(F.min("_l").alias("_nl")))
         stepped = labels.join(via, "vertex", "left").select(
@@ -286,7 +213,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         labels = new
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("community"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def modularity_terms(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -316,8 +242,11 @@ def modularity(edges: DataFrame, membership: DataFrame, m: int | None = None) ->
         m = edges.count()
     if m == 0:
         return edges.sparkSession.createDataFrame([(0.0, 0.0)], "q_residual double, q_standard double")
-    agg = terms.agg(F.sum("e").alias("_e"), F.sum(F.col("d") * F.col("d")).alias("_dd"), F.sum("k2").alias("_k2"))
+    # 38 digits hold these products for any number of edges below 10^18.
+    whole = lambda column: F.col(column).cast("decimal(19,0)")
+    agg = terms.agg(F.sum("e").alias("_e"), F.sum(whole("d") * whole("d")).cast("decimal(38,0)").alias("_dd"), F.sum("k2").alias("_k2"))
     four_m2 = float(4 * m * m)
-    std = (F.lit(4 * m) * F.col("_e") - F.col("_dd")) / F.lit(four_m2)
-    res = (F.lit(4 * m) * F.col("_e") - F.col("_dd") + F.col("_k2")) / F.lit(four_m2)
+    numerator = (F.lit(4 * m).cast("decimal(19,0)") * whole("_e")).cast("decimal(38,0)") - F.col("_dd")
+    std = numerator.cast("double") / F.lit(four_m2)
+    res = (numerator + whole("_k2")).cast("double") / F.lit(four_m2)
     return agg.select(res.alias("q_residual"), std.alias("q_standard"))

@@ -58,31 +58,10 @@ def components(edges, vertices=()):
     return label
 
 
-def girvan_newman(edges):
-    """Trace rows (step, src, dst, betweenness, n_communities, q) by direct recomputation."""
-    verts = sorted(adjacency(edges))
-    m = len(edges)
-    remaining = [tuple(sorted(e)) for e in edges]
-
-    def q_of(rem):
-        adj = adjacency(rem)
-        lab = components(rem, verts)
-        k = {v: len(adj[v]) for v in verts}
-        tot = 0.0
-        for i in verts:
-            for j in verts:
-                if i != j and lab[i] == lab[j]:
-                    tot += (1.0 if j in adj[i] else 0.0) - k[i] * k[j] / (2 * m)
-        return tot / (2 * m), len(set(lab.values()))
-
-    q, n = q_of(remaining)
-    rows = [(0, None, None, None, n, q)]
-    step = 0
-    while remaining:
-        b = betweenness(remaining)
-        best = sorted(b.items(), key=lambda kv: (-round(kv[1], 9), kv[0][0], kv[0][1]))[0]
-        remaining.remove(best[0])
-        step += 1
-        q, n = q_of(remaining)
-        rows.append((step, best[0][0], best[0][1], best[1], n, q))
-    return rows
+def modularity(edges, label):
+    """Share of links inside communities, less the share expected from degrees."""
+    degree = defaultdict(int)
+    for e in edges:
+        for v in e:
+            degree[label[v]] += 1
+    return sum(label[a] == label[b] for a, b in edges) / len(edges) - sum((d / 2 / len(edges)) ** 2 for d in degree.values())

@@ -1,9 +1,10 @@
 """Graph operators: hand-worked graphs, brute-force betweenness, SQL for the rest."""
 
 import pytest
-from graph_bruteforce import betweenness, components, girvan_newman
+from graph_bruteforce import betweenness, components, modularity
 
-from revmine.operators import communities, graph
+from revmine.operators import graph
+from revmine.operators.communities import find_communities
 from revmine.plans import graphs
 
 TRIANGLES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("d", "f"), ("e", "f")]
@@ -24,11 +25,12 @@ def test_two_triangles_betweenness(spark):
 
 
 @pytest.mark.parametrize("split", ["equal", "paths"])
-def test_distributed_and_in_memory_scores_agree(spark, split):
-    edges = edge_frame(spark, GRID + [("g", "h"), ("g", "i"), ("h", "i"), ("x", "y")])
-    local = scores(graph.edge_betweenness(edges, split))
-    far = scores(graph.edge_betweenness(edges, split, max_local_vertices=0))
-    assert local == far and len(local) == 11
+def test_several_components_and_root_batches(spark, split):
+    edges = GRID + [("g", "h"), ("g", "i"), ("h", "i"), ("x", "y")]
+    want = {e: round(v, 6) for e, v in betweenness(edges, split).items()}
+    for batches in (1, 3):
+        assert scores(graph.edge_betweenness(edge_frame(spark, edges), split, batches)) == want
+    assert graph.edge_betweenness(edge_frame(spark, edges).where("false"), split).count() == 0
 
 
 @pytest.mark.parametrize("split,be,ad", [("equal", 3.5, 2.75), ("paths", round(11 / 3, 6), round(8 / 3, 6))])
@@ -58,25 +60,39 @@ def test_long_path_components(spark):
     assert got == {"v000"}
 
 
-def trace_rows(df):
-    return [(r["step"], r["src"], r["dst"], None if r["betweenness"] is None else round(r["betweenness"], 6),
-             r["n_communities"], round(r["q"], 9)) for r in df.orderBy("step").collect()]
+def split_of(df):
+    rows = df.collect()
+    assert len({r["q"] for r in rows}) <= 1
+    return {r["vertex"]: r["community"] for r in rows}, rows[0]["q"] if rows else None
+
+
+def test_two_triangles_are_two_communities(spark):
+    got, q = split_of(find_communities(edge_frame(spark, TRIANGLES)))
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"} and round(q, 9) == round(5 / 14, 9)
+    assert find_communities(edge_frame(spark, TRIANGLES).where("false")).count() == 0
 
 
-def test_girvan_newman_matches_brute_force(spark):
-    edges = TRIANGLES + [("g", "h"), ("h", "i"), ("g", "i"), ("i", "j")]
-    want = [(s, a, b, None if x is None else round(x, 6), n, round(q, 9)) for s, a, b, x, n, q in girvan_newman(edges)]
-    gn = communities.GirvanNewman(edge_frame(spark, edges))
-    assert trace_rows(gn.trace()) == want
-    best = {r["vertex"]: r["community"] for r in gn.communities().collect()}
-    assert best["a"] == best["b"] == best["c"] and best["d"] == best["e"] == best["f"] and best["a"] != best["d"]
+def test_communities_are_near_the_best_split(spark):
+    """Against the best of all splits of a small graph."""
+    edges = GRID + [("a", "c"), ("f", "g"), ("g", "h"), ("f", "h")]
+    got, q = split_of(find_communities(edge_frame(spark, edges)))
+    assert round(modularity(edges, got), 9) == round(q, 9)
 
+    def splits(vertices):
+        if not vertices:
+            yield {}
+            return
+        for rest in splits(vertices[1:]):
+            for label in {*rest.values(), vertices[0]}:
+                yield {vertices[0]: label, **rest}
+    assert q > max(modularity(edges, s) for s in splits(sorted(got))) - 0.02
 
-def test_girvan_newman_distributed_path_agrees(spark):
-    edges = TRIANGLES + [("g", "h"), ("h", "i")]
-    local = communities.GirvanNewman(edge_frame(spark, edges))
-    forced = communities.GirvanNewman(edge_frame(spark, edges), max_local_vertices=3)
-    assert trace_rows(local.trace()) == trace_rows(forced.trace())
+
+def test_data_graph_communities(spark, sf001):
+    edges = [(r["src"], r["dst"]) for r in graphs.cooccurrence_graph(spark, sf001).collect()]
+    got, q = split_of(graphs.reviewer_communities(spark, sf001))
+    assert q > 0 and round(modularity(edges, got), 9) == round(q, 9)
+    assert components([e for e in edges if got[e[0]] == got[e[1]]], got) == got
 
 
 @pytest.mark.parametrize("name", ["cooccurrence_graph", "vertex_degrees", "connected_components", "modularity",
