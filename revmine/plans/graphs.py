@@ -1,5 +1,5 @@
 """Graph jobs: the reviewer co-occurrence graph, its traversal, betweenness, components,
-modularity and communities, and the declared friendship network."""
+modularity, and the declared friendship network."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.operators import graph
-from revmine.operators.communities import find_communities
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -57,17 +56,6 @@ def modularity(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON)
     return graph.modularity(edges, graph.connected_components(edges))
 
 
-def reviewer_communities(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
-    """Communities of high modularity in the co-occurrence graph."""
-    return find_communities(_edges(spark, data_dir, min_common).checkpoint(eager=True))
-
-
-def write_community_reports(spark: SparkSession, data_dir: str, out_dir: str, min_common: int = MIN_COMMON) -> None:
-    """The betweenness report of the uncut graph and the community report."""
-    write_betweenness_report(spark, data_dir, f"{out_dir}/betweenness", min_common)
-    sinks.write_community_report(reviewer_communities(spark, data_dir, min_common), f"{out_dir}/communities")
-
-
 def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of reviewers in the friendship lists, with group sizes."""
     reviewers = Tables(spark, data_dir).reviewer

@@ -56,12 +56,3 @@ def components(edges, vertices=()):
         for x in seen:
             label[x] = min(seen)
     return label
-
-
-def modularity(edges, label):
-    """Share of links inside communities, less the share expected from degrees."""
-    degree = defaultdict(int)
-    for e in edges:
-        for v in e:
-            degree[label[v]] += 1
-    return sum(label[a] == label[b] for a, b in edges) / len(edges) - sum((d / 2 / len(edges)) ** 2 for d in degree.values())

@@ -1,10 +1,9 @@
 """Graph operators: hand-worked graphs, brute-force betweenness, SQL for the rest."""
 
 import pytest
-from graph_bruteforce import betweenness, components, modularity
+from graph_bruteforce import betweenness, components
 
 from revmine.operators import graph
-from revmine.operators.communities import find_communities
 from revmine.plans import graphs
 
 TRIANGLES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("d", "f"), ("e", "f")]
@@ -60,41 +59,6 @@ def test_long_path_components(spark):
     assert got == {"v000"}
 
 
-def split_of(df):
-    rows = df.collect()
-    assert len({r["q"] for r in rows}) <= 1
-    return {r["vertex"]: r["community"] for r in rows}, rows[0]["q"] if rows else None
-
-
-def test_two_triangles_are_two_communities(spark):
-    got, q = split_of(find_communities(edge_frame(spark, TRIANGLES)))
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"} and round(q, 9) == round(5 / 14, 9)
-    assert find_communities(edge_frame(spark, TRIANGLES).where("false")).count() == 0
-
-
-def test_communities_are_near_the_best_split(spark):
-    """Against the best of all splits of a small graph."""
-    edges = GRID + [("a", "c"), ("f", "g"), ("g", "h"), ("f", "h")]
-    got, q = split_of(find_communities(edge_frame(spark, edges)))
-    assert round(modularity(edges, got), 9) == round(q, 9)
-
-    def splits(vertices):
-        if not vertices:
-            yield {}
-            return
-        for rest in splits(vertices[1:]):
-            for label in {*rest.values(), vertices[0]}:
-                yield {vertices[0]: label, **rest}
-    assert q > max(modularity(edges, s) for s in splits(sorted(got))) - 0.02
-
-
-def test_data_graph_communities(spark, sf001):
-    edges = [(r["src"], r["dst"]) for r in graphs.cooccurrence_graph(spark, sf001).collect()]
-    got, q = split_of(graphs.reviewer_communities(spark, sf001))
-    assert q > 0 and round(modularity(edges, got), 9) == round(q, 9)
-    assert components([e for e in edges if got[e[0]] == got[e[1]]], got) == got
-
-
 @pytest.mark.parametrize("name", ["cooccurrence_graph", "vertex_degrees", "connected_components", "modularity",
                                   "shortest_path_dag"])
 def test_job_matches_statement(spark, oracle, sf001, name):
