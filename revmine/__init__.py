@@ -5,7 +5,7 @@ Subpackages:
 * ``sources``: declared schemas, table readers, writers and stored snapshot tables.
 * ``functions``: shared column expressions.
 * ``operators``: the distributed algorithms (aggregates, itemsets, similarity joins,
-  recommenders, graph traversal and communities, sketches).
+  recommenders, graph traversal, sketches).
 * ``plans``: end-to-end jobs over a folder of raw tables.
 * ``streaming``: Structured Streaming versions of the ingest and profile jobs.
 """
