@@ -28,8 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmine.operators.ranking import global_rank
+from revmine.operators.skew import lookup
 from revmine.session import checkpoint_base
 
+# Influence passes on this share of itself over links.
+DAMPING = 0.85
+# Steps between checkpoints, and the relative change in them at which influences count as settled.
+_STEPS, _SETTLED = 5, 1e-4
 # Betweenness values are compared after rounding so that ties are decided by edge id.
 SCORE_DIGITS = 9
 
@@ -205,7 +210,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
                .groupBy(F.col("v").alias("vertex")).agg(F.min("_l").alias("_nl")))
         stepped = labels.join(via, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("_nl", F.col("label"))).alias("_m"))
-        jumped = (stepped.join(labels.select(F.col("vertex").alias("_m"), F.col("label").alias("_jl")), "_m", "left")
+        # Labels in use that have got a smaller one themselves; a giant component's is on most vertices.
+        better = (labels.where("label < vertex").select(F.col("vertex").alias("_m"), F.col("label").alias("_jl"))
+                  .join(stepped.select("_m").distinct(), "_m", "left_semi"))
+        jumped = (lookup(stepped, better, "_m", "vertex", "left")
                   .select("vertex", F.least("_m", F.coalesce("_jl", F.col("_m"))).alias("label")))
         new = jumped.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
@@ -215,6 +223,34 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
             return labels.select("vertex", F.col("label").alias("community"))
 
 
+def influence(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``vertex, named_by, influence`` (PageRank) for directed links ``src, dst``; influences sum to 1.
+
+    Vertices without outgoing links pass theirs on to all vertices alike. That only scales the
+    solution, so it is left out of the steps and made up for by dividing by the sum.
+    Stops once no influence changes by more than a ten-thousandth of itself in five steps.
+    """
+    checkpoint_base(links.sparkSession)
+    vertices = vertices.select("vertex").checkpoint()
+    out = links.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
+    links = links.join(out, "src").checkpoint()
+    base = vertices.select("vertex", F.lit(1.0).alias("value"))
+    now = base
+    while True:
+        before = now
+        for _ in range(_STEPS):
+            passed = now.join(links, now["vertex"] == links["src"]).select(F.col("dst").alias("vertex"), (F.col("value") * F.col("share")).alias("value"))
+            now = base.unionByName(passed).groupBy("vertex").agg(F.sum("value").alias("value"))
+        now = now.checkpoint()
+        change = now.join(before.withColumnRenamed("value", "old"), "vertex").agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]
+        if change is None or change < _SETTLED:
+            break
+    total = now.agg(F.sum("value")).first()[0]
+    named = links.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("named_by"))
+    return now.join(named, "vertex", "left").select("vertex", F.coalesce("named_by", F.lit(0)).alias("named_by"),
+                                                    (F.col("value") / F.lit(total)).alias("influence"))
+
+
 def modularity_terms(edges: DataFrame, membership: DataFrame) -> DataFrame:
     """Per community: internal edges ``e``, degree sum ``d`` and sum of squared degrees ``k2``."""
     deg = vertex_degrees(edges)

@@ -25,17 +25,17 @@ def rank_bounded(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*_as_orders(order))))
 
 
-def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Ordinal rank 1..n (no ties) of every row under ``order``, for results of any size.
 
     ``order`` must be a total order (ties fully broken), so that the ranks do not depend on
     the arrival order of tied rows. The numbered rows are checkpointed to the shared
-    checkpoint folder so that both passes see the same partitions.
+    checkpoint folder so that both passes see the same partitions. No partition count is
+    given, so that adaptive execution sizes the partitions by the data.
     """
     orders = _as_orders(order)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    numbered = (df.repartitionByRange(*orders).sortWithinPartitions(*orders)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     from revmine.session import checkpoint_base
     checkpoint_base(spark)
