@@ -8,7 +8,7 @@ the default rating and ``scored = false``.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmine.operators.ranking import global_rank
@@ -16,6 +16,8 @@ from revmine.operators.ratings import PAIR
 
 RANK, ITERATIONS, REG, SEED = 10, 10, 0.1, 200000
 DEFAULT_RATING = 3.0
+# Ratings in one block of users or businesses; a block is trained by one task.
+BLOCK_RATINGS = 1_000_000
 
 
 def _codes(train: DataFrame, column: str) -> DataFrame:
@@ -29,8 +31,9 @@ def fit_als(train: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, re
     users, items = _codes(train, "user_id"), _codes(train, "business_id")
     coded = (train.join(users.withColumnRenamed("id", "user_id").withColumnRenamed("idx", "u"), "user_id")
              .join(items.withColumnRenamed("id", "business_id").withColumnRenamed("idx", "i"), "business_id"))
+    blocks = max(10, -(-train.count() // BLOCK_RATINGS))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="rating", coldStartStrategy="nan", nonnegative=False, implicitPrefs=False)
+              ratingCol="rating", numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="nan", nonnegative=False, implicitPrefs=False)
     return als.fit(coded.select("u", "i", "rating")), users, items
 
 
@@ -65,3 +68,27 @@ def factor_table(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFra
     i = model.itemFactors.join(items, model.itemFactors["id"] == items["idx"]).select(
         F.lit("business").alias("kind"), items["id"], "features")
     return u.unionByName(i)
+
+
+def recommend(model: ALSModel, users: DataFrame, items: DataFrame, train: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, business_id, score``: each user's ``k`` highest-scored businesses without a rating of theirs.
+
+    A user with ``n`` ratings finds them among the ``k + n`` best of all. Users are taken in
+    classes of similar ``n``, so that one heavy rater doesn't lengthen everyone's list.
+    """
+    rated = (train.join(users.select(F.col("id").alias("user_id"), F.col("idx").alias("u")), "user_id")
+             .join(items.select(F.col("id").alias("business_id"), F.col("idx").alias("i")), "business_id").select("u", "i").checkpoint())
+    size = F.ceil(F.log2(F.count("*")) / 2).cast("int")
+    counts = rated.groupBy("u").agg(size.alias("size")).checkpoint()
+    found = None
+    for row in counts.select("size").distinct().orderBy("size").collect():
+        best = model.recommendForUserSubset(counts.where(F.col("size") == row["size"]).select("u"), k + 4 ** row["size"])
+        best = best.select("u", F.inline("recommendations")).select("u", "i", F.col("rating").cast("double").alias("score"))
+        found = best if found is None else found.unionByName(best)
+    if found is None:
+        return train.sparkSession.createDataFrame([], "user_id string, rank int, business_id string, score double")
+    named = (found.join(rated, ["u", "i"], "left_anti").join(items.select(F.col("id").alias("business_id"), F.col("idx").alias("i")), "i")
+             .join(users.select(F.col("id").alias("user_id"), F.col("idx").alias("u")), "u"))
+    best_first = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "business_id")
+    return (named.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "business_id", "score"))

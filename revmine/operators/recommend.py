@@ -119,7 +119,8 @@ def _choose(base: DataFrame, cf_value: str) -> DataFrame:
 
 def user_cf_predictions(train: DataFrame, pairs: DataFrame, default: float = DEFAULT_RATING) -> DataFrame:
     """mean(u) + sum w * (r(v,i) - m_v) / sum |w| over the other raters v of i."""
-    weights = user_pearson(train, pairs)
+    # Raters of weight 0 add nothing; most of them share fewer than two businesses with the user.
+    weights = user_pearson(train, pairs).where(F.col("weight") != 0)
     known = both_known(pairs, train)
     raters = train.select("business_id", F.col("user_id").alias("user_2"), F.col("rating").alias("r"))
     terms = (known.join(raters, "business_id").where(F.col("user_id") != F.col("user_2"))
