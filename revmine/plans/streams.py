@@ -24,18 +24,20 @@ def _feed(data_dir: str) -> str:
 
 
 def loaded_at_batches(reviews: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Split the feed into ``n_batches`` consecutive ``loaded_at`` ranges (approximate quantiles)."""
-    secs = F.unix_micros("loaded_at")
+    """Split the feed into ``n_batches`` consecutive ``loaded_at`` ranges (approximate quantiles).
+
+    The ranges compare the column itself, so that a batch reads only the files' parts it needs.
+    """
     probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = reviews.select(secs.alias("t")).approxQuantile("t", probs, 0.001) if probs else []
+    cuts = reviews.select(F.unix_micros("loaded_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
     bounds = [None, *sorted(set(int(c) for c in cuts)), None]
     out = []
     for lo, hi in zip(bounds, bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (secs >= lo)
+            cond = cond & (F.col("loaded_at") >= F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (secs < hi)
+            cond = cond & (F.col("loaded_at") < F.timestamp_micros(F.lit(hi)))
         out.append(reviews.where(cond))
     return out
 
@@ -61,7 +63,7 @@ def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct row version of the feed, appended once."""
     root = work_path(spark, "review-ingest")
     feeds.ingest_distinct_versions(spark, _feed(data_dir), f"{root}/table", f"{root}/progress")
-    return spark.read.parquet(f"{root}/table")
+    return feeds.ingested_versions(spark, f"{root}/table")
 
 
 def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the review feed.
 
-* ``ingest_distinct_versions``: a stateful ``dropDuplicates`` on ``(review_id, loaded_at)``
-  into a Parquet file sink. The sink's own commit log plus the query checkpoint make
-  the output exactly-once across restarts.
+* ``ingest_distinct_versions`` appends row versions to a table stored by load month. A batch is
+  compared with the stored months that it touches, which drops repeats across batches, and
+  also the rows that a stopped attempt at the same batch has left. No keys are kept in memory.
 * ``CurrentReviews``, ``ProfileState`` and ``StateAverageState`` run in ``foreachBatch``
   against a ``SnapshotStore``. Each batch computes what it changes in the current-review
   table (rows retracted, rows added, latest ``loaded_at`` wins whatever the arrival
@@ -19,11 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from revmine.functions.columns import valid_stars
 from revmine.operators import aggregates
 from revmine.operators.merge import merge_sums, upsert_latest, version_changes
 from revmine.operators.ranking import rank_bounded
+from revmine.operators.versions import distinct_versions
 from revmine.sources.schemas import REVIEW
 from revmine.sources.snapshots import SnapshotStore
 
@@ -53,12 +56,34 @@ def run_available(stream_writer) -> None:
     query.awaitTermination()
 
 
+def _stored_versions(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(T.StructType([*REVIEW, T.StructField("load_month", T.IntegerType())])).parquet(out)
+    except AnalysisException:
+        return None
+
+
+def ingested_versions(spark: SparkSession, out: str) -> DataFrame:
+    """The row versions that ``ingest_distinct_versions`` has stored in ``out``."""
+    stored = _stored_versions(spark, out)
+    return (spark.createDataFrame([], REVIEW) if stored is None else stored).select(*REVIEW.fieldNames())
+
+
 def ingest_distinct_versions(spark: SparkSession, source: str, out: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> None:
     """Append each distinct ``(review_id, loaded_at)`` row version once to ``out``."""
-    stream = review_stream(spark, source, max_files_per_trigger).dropDuplicates([KEY, ORDER])
-    run_available(stream.writeStream.format("parquet").option("path", out)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("load_month", F.year(ORDER) * 100 + F.month(ORDER))
+        first, last = rows.agg(F.min("load_month"), F.max("load_month")).first()
+        if first is None:
+            return
+        new, stored = distinct_versions(rows), _stored_versions(batch.sparkSession, out)
+        if stored is not None:
+            new = new.join(stored.where(F.col("load_month").between(first, last)).select(KEY, ORDER), [KEY, ORDER], "left_anti")
+        new.hint("rebalance", "load_month").write.mode("append").partitionBy("load_month").parquet(out)
+
+    stream = review_stream(spark, source, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 class _StoreJob:

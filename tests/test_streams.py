@@ -86,3 +86,41 @@ def test_profile_handler_replay_is_idempotent(spark, sf0001, scratch):
     job(batch, 0)
     assert job.result().collect() == first
     assert first == reviews.review_profile(spark, sf0001).collect()
+
+
+def test_ingest_drops_repeats_across_batches_and_restarts(spark, sf0001, scratch):
+    feed, out, progress = (os.path.join(scratch, x) for x in ("feed", "table", "progress"))
+    os.makedirs(feed)
+    parts = split_feed(spark, sf0001, os.path.join(scratch, "parts"), 2, seed=3)
+    publish(spark, parts, feed, 1)
+    feeds.ingest_distinct_versions(spark, feed, out, progress)
+    # The rest of the feed arrives together with the first part again, as new files.
+    publish(spark, [*parts, parts[0]], feed, 3)
+    feeds.ingest_distinct_versions(spark, feed, out, progress, max_files_per_trigger=1)
+    want = Tables(spark, sf0001).review.distinct()
+    got = feeds.ingested_versions(spark, out)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    # A batch replayed without the progress of its first run adds nothing.
+    feeds.ingest_distinct_versions(spark, feed, out, os.path.join(scratch, "lost-progress"))
+    assert feeds.ingested_versions(spark, out).count() == want.count()
+
+
+def test_batches_filter_the_scan(spark, sf0001, capsys):
+    reviews_df = Tables(spark, sf0001).review
+    streams.loaded_at_batches(reviews_df, 2)[1].explain("formatted")
+    assert "GreaterThanOrEqual(loaded_at" in capsys.readouterr().out
+
+
+def test_superseded_versions_are_removed(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    for version in (1, 2, 3):
+        store.write("numbers", spark.range(version), version)
+        store.commit(version)
+    assert store.read("numbers").count() == 3 and store.read("numbers", 2).count() == 2
+    assert len(os.listdir(os.path.join(scratch, "numbers"))) == 2
+    # Another object leaves alone what it didn't write.
+    other = SnapshotStore(spark, scratch)
+    for version in (4, 5):
+        other.write("numbers", spark.range(version), version)
+        other.commit(version)
+    assert len(os.listdir(os.path.join(scratch, "numbers"))) == 4
