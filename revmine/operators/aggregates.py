@@ -153,3 +153,16 @@ def top_rated_businesses(valid_reviews: DataFrame, business: DataFrame, min_revi
     top = scored.orderBy(*order).limit(k)
     ranked = rank_bounded(top, order).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "business_id", "name", "state", "n", "mean_stars")
+
+
+def monthly_star_trend(reviews: DataFrame) -> DataFrame:
+    """Per business and month: reviews and mean stars, in the month and up to its end.
+
+    The running sums are over months, of which a business has few, not over its reviews.
+    """
+    months = (reviews.groupBy("business_id", F.trunc("date", "month").alias("month"))
+              .agg(F.count("*").alias("n"), F.sum("stars").alias("_s")))
+    to_date = Window.partitionBy("business_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_to_date = F.sum("n").over(to_date)
+    return months.select("business_id", "month", "n", (F.col("_s") / F.col("n")).alias("mean_stars"),
+                         n_to_date.alias("n_to_date"), (F.sum("_s").over(to_date) / n_to_date).alias("mean_to_date"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.operators import graph
+from revmine.operators.skew import lookup
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -31,9 +32,10 @@ def shortest_path_dag(spark: SparkSession, data_dir: str, min_common: int = MIN_
     return graph.shortest_path_dag(_edges(spark, data_dir, min_common).checkpoint(eager=True))
 
 
-def edge_betweenness(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
-    """Edge betweenness with equal credit split among shortest-path parents, ranked."""
-    return graph.edge_betweenness(_edges(spark, data_dir, min_common).checkpoint(eager=True), "equal")
+def edge_betweenness(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON, out_dir: str | None = None) -> DataFrame:
+    """Edge betweenness with equal credit split among shortest-path parents, ranked; also as text, a line per edge."""
+    scores = graph.edge_betweenness(_edges(spark, data_dir, min_common).checkpoint(eager=True), "equal")
+    return sinks.save_with_report(scores, "edge-betweenness", sinks.write_betweenness_report, out_dir)
 
 
 def edge_betweenness_brandes(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
@@ -41,10 +43,6 @@ def edge_betweenness_brandes(spark: SparkSession, data_dir: str, min_common: int
     return graph.edge_betweenness(_edges(spark, data_dir, min_common).checkpoint(eager=True), "paths")
 
 
-def write_betweenness_report(spark: SparkSession, data_dir: str, path: str, min_common: int = MIN_COMMON) -> None:
-    sinks.write_betweenness_report(edge_betweenness(spark, data_dir, min_common), path)
-
-
 def connected_components(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Each vertex with the smallest vertex of its component."""
     return graph.connected_components(_edges(spark, data_dir, min_common).checkpoint(eager=True))
@@ -65,4 +63,13 @@ def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = graph.canonical_edges(known, "a", "b").checkpoint(eager=True)
     comps = graph.connected_components(edges, ids)
     sizes = comps.groupBy("community").agg(F.count("*").alias("size"))
-    return comps.join(sizes, "community").select(F.col("vertex").alias("user_id"), "community", "size")
+    return lookup(comps, sizes, "community", spread_by="vertex").select(F.col("vertex").alias("user_id"), "community", "size")
+
+
+def influential_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How influential every reviewer is among those who name friends, and by how many they are named."""
+    reviewers = Tables(spark, data_dir).reviewer
+    ids = reviewers.select(F.col("user_id").alias("vertex")).distinct()
+    named = reviewers.select(F.col("user_id").alias("src"), F.explode("friends").alias("dst")).where("src != dst").distinct()
+    links = named.join(ids.select(F.col("vertex").alias("dst")), "dst", "left_semi").select("src", "dst")
+    return graph.influence(links, ids).withColumnsRenamed({"vertex": "user_id"})

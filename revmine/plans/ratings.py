@@ -22,16 +22,12 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.clean_ratings(Tables(spark, data_dir).rating_valid)
 
 
-def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings of both exports, one per pair and split."""
+def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed ratings of both exports, one per pair and split; stored with a folder per split."""
     t = Tables(spark, data_dir)
-    return (ratings.clean_ratings(t.rating_train, "train")
+    both = (ratings.clean_ratings(t.rating_train, "train")
             .unionByName(ratings.clean_ratings(t.rating_valid, "valid")))
-
-
-def write_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Store the typed rating tables, one folder per split."""
-    load_ratings(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    return sinks.save_table(both, "ratings", out_dir, partition_by="split")
 
 
 def rating_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +78,22 @@ def select_neighbours(spark: SparkSession, data_dir: str, n: int = 1) -> DataFra
     return recommend.select_neighbours(_train(spark, data_dir), _valid(spark, data_dir), n=n)
 
 
-def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.user_cf_predictions(_train(spark, data_dir), _valid(spark, data_dir))
+def _predictions_report(predictions: DataFrame, path: str) -> None:
+    """CSV ``user_id, business_id, prediction`` ordered by ids."""
+    sinks.write_csv(predictions.select("user_id", "business_id", "prediction"), path,
+                    order_by=["user_id", "business_id"])
+
+
+def user_cf_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions from similar users, with means where there are none; also as ordered CSV."""
+    predictions = recommend.user_cf_predictions(_train(spark, data_dir), _valid(spark, data_dir))
+    return sinks.save_with_report(predictions, "user-cf-predictions", _predictions_report, out_dir)
 
 
-def item_cf_predictions(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    return recommend.item_cf_predictions(_train(spark, data_dir), _valid(spark, data_dir), n=n)
+def item_cf_predictions(spark: SparkSession, data_dir: str, n: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Predictions from the user's ratings of similar businesses; also as ordered CSV."""
+    predictions = recommend.item_cf_predictions(_train(spark, data_dir), _valid(spark, data_dir), n=n)
+    return sinks.save_with_report(predictions, "item-cf-predictions", _predictions_report, out_dir)
 
 
 def _deterministic(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
@@ -117,28 +123,32 @@ def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factor-model predictions for every requested pair; unscored pairs get 3.0."""
+def _als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.als_predictions(_train(spark, data_dir), _valid(spark, data_dir))
 
 
+def als_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Factor-model predictions for every requested pair, unscored pairs getting 3.0; also as ordered CSV."""
+    return sinks.save_with_report(_als_predictions(spark, data_dir), "als-predictions", _predictions_report, out_dir)
+
+
 def als_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the factor model's predictions (fallbacks included) on the held-out ratings."""
-    return recommend.rmse(als_predictions(spark, data_dir), _valid(spark, data_dir), "als")
-
+    return recommend.rmse(_als_predictions(spark, data_dir), _valid(spark, data_dir), "als")
 
-def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned user and business factor vectors, keyed by the original ids."""
-    model, users, items = factors.fit_als(_train(spark, data_dir))
-    return factors.factor_table(model, users, items)
 
+def als_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learned user and business factor vectors, keyed by the original ids and stored for later scoring."""
+    table = factors.factor_table(*factors.fit_als(_train(spark, data_dir)))
+    return sinks.save_table(table, "als-factors", out_dir, partition_by="kind")
 
-def write_als_factors(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store the factor vectors for later scoring."""
-    als_factors(spark, data_dir).write.mode("overwrite").partitionBy("kind").parquet(path)
 
+def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 10, factors_dir: str | None = None) -> DataFrame:
+    """For every reviewer the ``k`` businesses that the factor model scores highest and they haven't rated.
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """CSV ``user_id, business_id, prediction`` ordered by ids."""
-    sinks.write_csv(predictions.select("user_id", "business_id", "prediction"), path,
-                    order_by=["user_id", "business_id"])
+    The factors behind the scores are stored in ``factors_dir``, or in a fresh work folder.
+    """
+    train = _train(spark, data_dir)
+    fitted = factors.fit_als(train)
+    sinks.save_table(factors.factor_table(*fitted), "recommendation-factors", factors_dir, partition_by="kind")
+    return factors.recommend(*fitted, train, k)

@@ -1,7 +1,8 @@
 """Review-table jobs: loading and validation, profiles and ranked star averages.
 
-Every function takes a session and the folder holding the raw tables and returns a lazy
-DataFrame; the ``write_*`` jobs also store their results.
+Every function takes a session and the folder holding the raw tables and returns a DataFrame.
+Jobs with an ``out_dir`` also store their result there, or in a fresh folder of the shared work
+folder, and return the stored table.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from revmine.functions.columns import category_list
 from revmine.operators import aggregates, sketches
-from revmine.operators.versions import (classify_reviews, current_versions, distinct_versions,
-                                        valid_current_reviews)
+from revmine.operators.versions import (classify_reviews, current_versions, distinct_versions, unknown_businesses,
+                                        valid_current_reviews, version_spans)
+from revmine.session import work_path
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -28,67 +30,70 @@ def classified_reviews(spark: SparkSession, data_dir: str, columns: list[str] |
     versions (all of them by default).
     """
     t = Tables(spark, data_dir)
-    return classify_reviews(current_versions(t.review, columns=columns), t.business)
+    return classify_reviews(current_versions(t.review, columns=columns), unknown_businesses(t.review, t.business))
 
 
-def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean review table: current versions that pass every validation rule."""
-    return classified_reviews(spark, data_dir).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+def _rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    carried = [c for c in REJECT_COLUMNS if c != "reason"]
+    return classified_reviews(spark, data_dir, carried).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: current versions that fail a rule, with the first failed rule."""
-    carried = [c for c in REJECT_COLUMNS if c != "reason"]
-    return (classified_reviews(spark, data_dir, carried).where(F.col("reason").isNotNull())
-            .select(*REJECT_COLUMNS))
+def valid_reviews(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Current versions that pass every validation rule."""
+    needed = sorted({*columns, "user_id", "business_id", "stars"})
+    return classified_reviews(spark, data_dir, needed).where(F.col("reason").isNull()).select(*columns)
 
 
-def write_review_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Validate once and store both tables from a single pass over the feed.
+def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean review table: current versions that pass every validation rule.
 
-    The classified current versions are written once, partitioned by ``status``; the
-    clean table and the quarantine are its two partitions, read back with partition
-    pruning.
+    Stores it under ``clean`` and the quarantine of the others under ``rejected``. The
+    quarantine is picked on its own, from the few columns that it has, so that review text
+    is shuffled and written once.
     """
-    classified = classified_reviews(spark, data_dir).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")))
-    path = f"{out_dir.rstrip('/')}/reviews"
-    classified.write.mode("overwrite").partitionBy("status").parquet(path)
-    return {"clean": f"{path}/status=clean", "rejected": f"{path}/status=rejected"}
+    out_dir = (out_dir or work_path(spark, "reviews")).rstrip("/")
+    sinks.save_table(_rejected(spark, data_dir), "rejected", f"{out_dir}/rejected")
+    return sinks.save_table(valid_reviews(spark, data_dir, CLEAN_COLUMNS), "clean", f"{out_dir}/clean")
+
+
+def review_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine: current versions that fail a rule, with the first failed rule."""
+    return sinks.save_table(_rejected(spark, data_dir), "review-rejects", out_dir)
 
 
-def load_business(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each review with the time span in which it was the current one."""
+    return sinks.save_table(version_spans(Tables(spark, data_dir).review), "review-history", out_dir)
+
+
+def load_business(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The business directory as read, with its categories split into a list."""
     b = Tables(spark, data_dir).business
-    return b.select("business_id", "name", "city", "state", "stars", "review_count", "is_open",
-                    category_list("categories").alias("categories_list"))
+    return sinks.save_table(b.select("business_id", "name", "city", "state", "stars", "review_count", "is_open",
+                                     category_list("categories").alias("categories_list")), "business", out_dir)
 
 
-def load_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reviewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reviewer directory with the number of distinct friends and elite years."""
     r = Tables(spark, data_dir).reviewer
     friends = F.array_distinct(F.filter("friends", lambda x: x.isNotNull()))
-    return r.select("user_id", "name", "member_since", "review_count", "average_stars",
-                    F.size(friends).cast("long").alias("n_friends"),
-                    F.size("elite").cast("int").alias("n_elite_years"))
+    return sinks.save_table(r.select("user_id", "name", "member_since", "review_count", "average_stars",
+                                     F.size(friends).cast("long").alias("n_friends"),
+                                     F.size("elite").cast("int").alias("n_elite_years")), "reviewers", out_dir)
 
 
 def _valid(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     return valid_current_reviews(Tables(spark, data_dir).review, columns)
 
 
-def review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, longest text and the twenty most active users and businesses."""
+def review_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts, longest text and the twenty most active users and businesses; also as one JSON object."""
     r = Tables(spark, data_dir).review
     # Text lengths are taken before the current versions are picked: only numbers are shuffled.
     lengths = r.select("review_id", "loaded_at", "user_id", "business_id", "stars", "useful",
                        F.length("text").alias("text_len"))
-    return aggregates.review_profile(current_versions(lengths))
-
-
-def write_review_profile(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store the profile as one JSON object."""
-    sinks.write_json_report(review_profile(spark, data_dir), path)
+    return sinks.save_with_report(aggregates.review_profile(current_versions(lengths)), "review-profile",
+                                  sinks.write_json_report, out_dir)
 
 
 def approx_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,21 +117,26 @@ def review_load_delay(spark: SparkSession, data_dir: str, late_after_days: int =
     return aggregates.load_delay_by_month(versions, late_after_days)
 
 
-def state_star_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean review stars per state, ranked from best."""
+def _ranked_states(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return aggregates.state_star_average(_valid(spark, data_dir, ["business_id", "stars"]), t.business)
 
 
-def write_state_star_average(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store the ranked state averages as CSV ``state,stars`` with a header."""
-    ranked = state_star_average(spark, data_dir)
-    sinks.write_csv(ranked.select("state", "stars", "rank"), path, order_by=["rank"], drop=["rank"])
+def state_star_average(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean review stars per state, ranked from best; also as CSV ``state,stars`` with a header."""
+    def report(ranked: DataFrame, path: str) -> None:
+        sinks.write_csv(ranked.select("state", "stars", "rank"), path, order_by=["rank"], drop=["rank"])
+    return sinks.save_with_report(_ranked_states(spark, data_dir), "state-star-average", report, out_dir)
 
 
 def top5_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best states by mean review stars."""
-    return state_star_average(spark, data_dir).where(F.col("rank") <= 5).select("state", "stars", "rank")
+    return _ranked_states(spark, data_dir).where(F.col("rank") <= 5).select("state", "stars", "rank")
+
+
+def business_star_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean stars of each business by month, and over all months so far."""
+    return aggregates.monthly_star_trend(valid_reviews(spark, data_dir, ["business_id", "stars", "date"]))
 
 
 def business_star_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,21 @@ def _named(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("id_1").alias("business_id_1"), F.col("id_2").alias("business_id_2"), "similarity")
 
 
-def similar_businesses_exact(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """All business pairs with rater-set Jaccard >= ``threshold``."""
-    return _named(similarity.similar_pairs_exact(_raters(spark, data_dir), "business_id", "user_id", threshold))
+def _pairs_report(pairs: DataFrame, path: str) -> None:
+    """CSV ordered by ``business_id_1, business_id_2``."""
+    sinks.write_csv(pairs, path, order_by=["business_id_1", "business_id_2"])
+
+
+def similar_businesses_exact(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """All business pairs with rater-set Jaccard >= ``threshold``; also as ordered CSV."""
+    pairs = similarity.similar_pairs_exact(_raters(spark, data_dir), "business_id", "user_id", threshold)
+    return sinks.save_with_report(_named(pairs), "similar-businesses-exact", _pairs_report, out_dir)
 
 
-def similar_businesses_lsh(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Business pairs with Jaccard >= ``threshold`` found by MinHash banding (165 hashes, bands of 3)."""
-    return _named(similarity.similar_pairs_lsh(_raters(spark, data_dir), "business_id", "user_id", threshold))
+def similar_businesses_lsh(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """Business pairs with Jaccard >= ``threshold`` found by MinHash banding (165 hashes, bands of 3); also as ordered CSV."""
+    pairs = similarity.similar_pairs_lsh(_raters(spark, data_dir), "business_id", "user_id", threshold)
+    return sinks.save_with_report(_named(pairs), "similar-businesses-lsh", _pairs_report, out_dir)
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +55,3 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business pairs agreeing on all three rows of at least one of the 55 bands."""
     cands = similarity.lsh_candidates(minhash_signatures(spark, data_dir), "business_id")
     return cands.select(F.col("id_1").alias("business_id_1"), F.col("id_2").alias("business_id_2"))
-
-
-def write_similar_pairs(pairs: DataFrame, path: str) -> None:
-    """CSV ordered by ``business_id_1, business_id_2``."""
-    sinks.write_csv(pairs, path, order_by=["business_id_1", "business_id_2"])
