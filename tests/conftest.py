@@ -9,6 +9,7 @@ import tempfile
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from revmine.plans import sql as job_sql
@@ -50,7 +51,7 @@ def scratch():
 
 def norm(v):
     """Comparable form of a cell: floats to 6 places, nested values to tuples."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float | np.floating):
         if math.isnan(v):
@@ -67,11 +68,10 @@ def norm(v):
         return tuple(norm(x) for x in v.asDict().values())
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(norm(x) for x in v)
-    if isinstance(v, dt.datetime | np.datetime64):
+    if isinstance(v, dt.date | np.datetime64):
         return str(np.datetime64(v, "us"))
     try:
-        import pandas as pd
-        if v is pd.NaT or (not isinstance(v, str) and pd.isna(v)):
+        if not isinstance(v, str) and pd.isna(v):
             return None
         if isinstance(v, pd.Timestamp):
             return str(np.datetime64(v.to_datetime64(), "us"))
@@ -94,7 +94,6 @@ def duck(data_dir: str):
 
 def spark_rows(df):
     """Collect through Python rows (no Arrow), keeping nested values as Rows and lists."""
-    import pandas as pd
     return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
 
 
