@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from revmine.llm import decontamination, jaccard_join, jobs, packing, quality, toxicity
 from revmine.session import work_path
 
+# Documents are copies if they share this percentage of their passages of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def _rows(docs: DataFrame) -> DataFrame:
     """``row`` (all columns but the text, whatever they are called) and ``text``."""
@@ -41,7 +45,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-equal documents the one with the smallest id; rows without an id go."""
-    groups = jaccard_join.near_duplicates(docs)
+    groups = jaccard_join.near_duplicates(docs, width=COPY_WORDS, percent=COPY_PERCENT)
     first = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 

@@ -40,3 +40,13 @@ def test_odd_rows_and_clashing_columns(spark, sf0001, empty):
     kept = sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, sf0001).collect())
     assert kept == ([] if empty else [1, 2, 3])
     assert corpus_pipeline.pack(spark, docs, sf0001).count() == (0 if empty else 5)
+
+
+def test_copies_with_two_changed_words_go(spark, sf0001):
+    # Invented texts: 100 words, of which the copy changes two that are far apart. They share
+    # 86 of 106 passages of five words (81 %), and 89 of 105 of four words (under 85 %).
+    words = [f"word{i}" for i in range(100)]
+    copy = [f"other{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(copy)), (3, " ".join(f"more{i}" for i in range(100)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, sf0001).collect()) == [1, 3]
