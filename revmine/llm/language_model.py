@@ -1,10 +1,12 @@
 """Language-model scoring: a gated recurrent network over words, for complete documents.
 
-The network knows the most frequent words; all others are one word to it, "rare", and share
-its probability in proportion to their counts in the learning texts. Its output is factored:
-first a class of words, then a word of the class, two small softmaxes instead of a large one.
-It is trained by backpropagation through windows of ``WINDOW`` words on a bounded sample of
-texts. Counts cover all learning texts and grow with them.
+The network knows the most frequent words; the others are one
+word to it, "rare", and share its probability in proportion to their counts in the learning
+texts. Its output is factored: first a class of words, then a word of the class. Words are
+classed by frequency, so that the cost of a word grows with the square root of the vocabulary.
+
+The network learns from all texts, by backpropagation through windows of ``WINDOW`` words. In
+each round every task trains a copy of it on its own texts, and Spark averages the copies.
 
 For scoring, a task lays its documents one after another into lanes that step together. A
 document's state is carried from window to window until its end, so nothing is cut off.
@@ -14,6 +16,7 @@ a join.
 
 from __future__ import annotations
 
+import copy
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,13 +34,14 @@ CLASSES = 32
 CLASS_WORDS = 32
 HIDDEN = 32
 WINDOW = 16
-# Texts that the network is trained on, and words whose counts are sent to every task.
-SAMPLE_TEXTS = 2000
+# Words whose counts are sent to every task.
 WORDS_SENT = 1 << 20
 _EPOCHS = 3
 _LANES = 128
 _SCORING_LANES = 512
 _FLUSH = 1 << 21
+# Weights that travel in one row.
+_BLOCK = 1 << 16
 _END = np.uint64(0xE0D)
 _LOG10 = np.log(10)
 
@@ -77,15 +81,19 @@ class Network:
     """Gated recurrent units between a word's gate inputs and the factored softmax."""
 
     def __init__(self, counts: np.ndarray, seed: int = 0):
-        """``counts`` of all ``CLASSES * CLASS_WORDS`` words: the network starts from them."""
+        """``counts`` of all words, the most frequent first: the network starts from them."""
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        share = (counts + 0.5).reshape(CLASSES, CLASS_WORDS)
-        self.inputs = draw(CLASSES * CLASS_WORDS, 3 * HIDDEN)
+        share = counts + 0.5
+        # Frequent words are in small classes: this makes the mean size equal the number of classes.
+        level = np.cumsum(np.sqrt(share / share.sum())).astype(np.int64)
+        first = np.flatnonzero(np.append(True, level[1:] != level[:-1]))
+        self.cuts = np.append(first, len(share))
+        self.group = np.repeat(np.arange(len(first), dtype=np.uint16), np.diff(self.cuts))
+        self.inputs = draw(len(share), 3 * HIDDEN)
         self.state = draw(HIDDEN, 3 * HIDDEN)
-        self.to_class, self.class_bias = draw(HIDDEN, CLASSES), np.log(share.sum(axis=1)).astype(np.float32)
-        self.to_word = draw(CLASSES, HIDDEN, CLASS_WORDS)
-        self.word_bias = np.log(share).astype(np.float32)
+        self.to_class, self.class_bias = draw(HIDDEN, len(first)), np.log(np.add.reduceat(share, first)).astype(np.float32)
+        self.to_word, self.word_bias = draw(len(share), HIDDEN), np.log(share).astype(np.float32)
 
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.state, self.to_class, self.class_bias, self.to_word, self.word_bias]
@@ -100,7 +108,7 @@ class Network:
 
     def output(self, h: np.ndarray, word: np.ndarray, gradient: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probabilities of words in the given states; adds their gradient, if asked."""
-        group, place = word // CLASS_WORDS, word % CLASS_WORDS
+        group = self.group[word]
         logit = h @ self.to_class + self.class_bias
         logit -= logit.max(axis=1, keepdims=True)
         p = np.exp(logit)
@@ -114,27 +122,28 @@ class Network:
             gradient[2] += h.T @ p
             gradient[3] += p.sum(axis=0)
             back = p @ self.to_class.T
-        order = np.argsort(group.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(self.cuts)))
         for c in np.flatnonzero(np.diff(cuts)).tolist():
-            own = order[cuts[c]:cuts[c + 1]]
-            logit = h[own] @ self.to_word[c] + self.word_bias[c]
+            own, a, b = order[cuts[c]:cuts[c + 1]], self.cuts[c], self.cuts[c + 1]
+            logit = h[own] @ self.to_word[a:b].T + self.word_bias[a:b]
             logit -= logit.max(axis=1, keepdims=True)
-            p = np.exp(logit)
+            rows, place = np.arange(len(own)), word[own] - a
+            out[own] += logit[rows, place]
+            p = np.exp(logit, out=logit)
             total = p.sum(axis=1)
-            rows = np.arange(len(own))
-            out[own] += logit[rows, place[own]] - np.log(total)
+            out[own] -= np.log(total)
             if gradient is not None:
                 p /= total[:, None]
-                p[rows, place[own]] -= 1
-                gradient[4][c] += h[own].T @ p
-                gradient[5][c] += p.sum(axis=0)
-                back[own] += p @ self.to_word[c].T
+                p[rows, place] -= 1
+                gradient[4][a:b] += p.T @ h[own]
+                gradient[5][a:b] += p.sum(axis=0)
+                back[own] += p @ self.to_word[a:b]
         return out, back
 
     def gradient(self, before: np.ndarray, words: np.ndarray, use: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[list, np.ndarray, float]:
         """Gradient of one window's loss; arrays are steps by lanes. Also the last state and the loss."""
-        slopes = [np.zeros_like(p) for p in self.parameters()]
+        slopes = [np.zeros(p.shape, p.dtype) for p in self.parameters()]
         states, kept = [], []
         for t in range(len(words)):
             h = np.where(fresh[t][:, None], 0, h)
@@ -146,35 +155,55 @@ class Network:
         back = np.zeros((use.size, HIDDEN), np.float32)
         loss, back[flat] = self.output(np.concatenate(states)[flat], words.reshape(-1)[flat], slopes)
         back = back.reshape(*use.shape, HIDDEN)
-        carried = np.zeros_like(h)
+        carried, into = np.zeros_like(h), []
         for t in range(len(words) - 1, -1, -1):
             old, keep, reset, new, u = kept[t]
             d = carried + back[t]
             d_new = d * (1 - keep) * (1 - new ** 2)
             d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_new * u * reset * (1 - reset), d_new], axis=1)
-            np.add.at(slopes[0], before[t], d_gates)
+            into.append(d_gates.copy())
             d_gates[:, 2 * HIDDEN:] *= reset
             slopes[1] += old.T @ d_gates
             carried = np.where(fresh[t][:, None], 0, d * keep + d_gates @ self.state.T)
+        order = np.argsort(before[::-1].reshape(-1), kind="stable")
+        word, first = np.unique(before[::-1].reshape(-1)[order], return_index=True)
+        slopes[0][word] = np.add.reduceat(np.concatenate(into)[order], first)
         return slopes, h, float(loss.sum())
 
-    def train(self, words: np.ndarray, bounds: np.ndarray, epochs: int = _EPOCHS, seed: int = 0) -> None:
-        """Truncated backpropagation over texts laid into lanes, in a new order each epoch."""
-        rng = np.random.default_rng(seed)
-        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parameters()]
-        step = 0
-        for epoch in range(epochs):
-            grid = Lanes(bounds, min(_LANES, len(bounds) - 1), rng.permutation(len(bounds) - 1))
-            h = np.zeros((grid.lanes, HIDDEN), np.float32)
-            for before, now, use, fresh, _ in grid.windows(words, WINDOW):
-                slopes, h, _ = self.gradient(before, now, use, fresh, h)
-                step += 1
-                rate = 0.01 * (1 - epoch / epochs)
-                for value, slope, (m, v) in zip(self.parameters(), slopes, moments):
-                    slope /= max(1, use.sum())
-                    m += 0.1 * (slope - m)
-                    v += 0.01 * (slope ** 2 - v)
-                    value -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+    def train(self, words: np.ndarray, bounds: np.ndarray, rate: float, rng: np.random.Generator, moments: list) -> None:
+        """Truncated backpropagation over texts laid into lanes in a new order.
+
+        ``moments`` is empty at first and carries the optimiser's state to the next texts.
+        """
+        if not moments:
+            moments += [0, *((np.zeros(p.shape, p.dtype), np.zeros(p.shape, p.dtype)) for p in self.parameters())]
+        # More text is laid into more lanes, which share the cost of a step.
+        grid = Lanes(bounds, min(max(_LANES, len(words) >> 12), len(bounds) - 1), rng.permutation(len(bounds) - 1))
+        h = np.zeros((grid.lanes, HIDDEN), np.float32)
+        for before, now, use, fresh, _ in grid.windows(words, WINDOW):
+            # Lanes that have ended stay so.
+            live = np.flatnonzero(use.any(axis=0))
+            before = before[:, live]
+            slopes, h[live], _ = self.gradient(before, now[:, live], use[:, live], fresh[:, live], h[live])
+            moments[0] += 1
+            first, second = 1 - 0.9 ** moments[0], 1 - 0.99 ** moments[0]
+            met = np.unique(before)
+            for k, (value, slope, (m, v)) in enumerate(zip(self.parameters(), slopes, moments[1:])):
+                # Of the words' inputs, only those in this window have a gradient.
+                mean, square, slope = (x[met] if k == 0 else x for x in (m, v, slope))
+                slope *= 1 / max(1, use.sum())
+                mean += 0.1 * (slope - mean)
+                slope *= slope
+                square += 0.01 * (slope - square)
+                change = np.sqrt(square * (1 / second))
+                change += 1e-6
+                np.divide(mean, change, out=change)
+                change *= rate / first
+                if k == 0:
+                    m[met], v[met] = mean, square
+                    value[met] -= change
+                else:
+                    value -= change
 
     def score(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each complete text."""
@@ -224,7 +253,7 @@ class Lanes:
 
 @dataclass
 class Model:
-    """Counts of the learning texts and the network over their most frequent words."""
+    """Counts of the learning texts and the network over their frequent words."""
 
     counts: DataFrame
     total: int
@@ -241,8 +270,66 @@ def _ids(codes: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return np.where(known[0][at] == codes, known[1][at], 1)
 
 
-def learn(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS, epochs: int = _EPOCHS) -> Model:
-    """Count all tokens of ``doc_id, text`` and train the network on a sample of the texts."""
+def _train(model, rate: float, epoch: int):
+    """Train a copy of the network on a task's texts; rows are blocks of its weights."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, network = model.value
+        network, moments, seen = copy.deepcopy(network), [], 0
+        rng = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+        held, size = [], 0
+
+        def study() -> None:
+            bounds = np.cumsum(np.concatenate([[0], *(np.diff(b) for _, b in held)]))
+            network.train(np.concatenate([w for w, _ in held]), bounds, rate, rng, moments)
+
+        for batch in slices(batches, "text"):
+            token, bounds = tokens(batch.column("text"))
+            held.append((_ids(token, known), bounds))
+            size += len(token)
+            seen += len(token)
+            if size > 2 * _FLUSH:
+                study()
+                held, size = [], 0
+        if held:
+            study()
+        if seen:
+            weights = np.concatenate([p.reshape(-1) for p in network.parameters()])
+            for block, a in enumerate(range(0, len(weights), _BLOCK)):
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "seen": pa.array([seen]),
+                                                  "weights": pa.array([weights[a:a + _BLOCK].tobytes()], pa.binary())})
+    return run
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each block's copies, by the number of words that they have seen."""
+    sums: dict[int, list] = {}
+    for batch in batches:
+        for block, seen, weights in zip(*(batch.column(c) for c in ("block", "seen", "weights"))):
+            total = sums.setdefault(block.as_py(), [0, 0.0])
+            total[0] += seen.as_py()
+            total[1] = total[1] + seen.as_py() * np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
+    for block, (seen, total) in sums.items():
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "weights": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
+
+
+def _round(texts: DataFrame, known: tuple[np.ndarray, np.ndarray], network: Network, rate: float, epoch: int) -> None:
+    """One pass over all texts, after which the network is the mean of the tasks' copies."""
+    context = texts.sparkSession.sparkContext
+    model = context.broadcast((known, network))
+    # A copy for each core, not for each small partition.
+    rows = (texts.select("text").coalesce(context.defaultParallelism)
+            .mapInArrow(_train(model, rate, epoch), "block long, seen long, weights binary").repartition("block")
+            .mapInArrow(_average, "block long, weights binary").toArrow().sort_by("block"))
+    model.unpersist()
+    if len(rows):
+        weights, at = np.frombuffer(b"".join(rows.column("weights").to_pylist()), np.float32), 0
+        for value in network.parameters():
+            value[...] = weights[at:at + value.size].reshape(value.shape)
+            at += value.size
+
+
+def learn(texts: DataFrame, epochs: int = _EPOCHS) -> Model:
+    """Count all tokens of ``text`` and train the network on all rows, ``epochs`` times."""
     spark = texts.sparkSession
     ship_library(spark)
     path = work_path(spark, "word-counts")
@@ -252,19 +339,17 @@ def learn(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS, epochs: int = _EPO
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     codes, n = sent = most_common(counts, WORDS_SENT)
     words = codes != _END
-    top = np.lexsort((codes[words], -n[words]))[:CLASSES * CLASS_WORDS - 2]
+    size = CLASSES * CLASS_WORDS
+    top = np.lexsort((codes[words], -n[words]))[:size - 2]
     ends = int(n[~words].sum())
-    frequent = np.zeros(CLASSES * CLASS_WORDS, np.int64)
+    frequent = np.zeros(size, np.int64)
     frequent[0], frequent[2:2 + len(top)] = ends, n[words][top]
     frequent[1] = total - frequent.sum()
     order = np.argsort(own := np.append(codes[words][top], _END))
     known = own[order], np.append(np.arange(2, 2 + len(top)), 0)[order]
     network = Network(frequent)
-    picked = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).distinct()
-    rows = texts.select("doc_id", "text").join(F.broadcast(picked), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    if len(rows):
-        sample, bounds = tokens(rows.column("text").combine_chunks())
-        network.train(_ids(sample, known), bounds, epochs)
+    for epoch in range(epochs):
+        _round(texts, known, network, 0.01 * (1 - epoch / epochs), epoch)
     rare_total = float(frequent[1]) + 0.5 * max(0, distinct - len(known[0])) + 0.5
     return Model(counts, total, distinct, sent, known, network, rare_total)
 

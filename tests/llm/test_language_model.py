@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revmine.llm import jobs, language_model
 from revmine.llm.language_model import CLASS_WORDS, CLASSES, HIDDEN, Network, learn, score_texts
@@ -80,3 +81,12 @@ def test_odd_rows(spark, monkeypatch):
         total, want = expected(train, texts)
         assert got == sorted((n, known, total, round(base, 3)) for n, known, base in want)
     assert score_texts(docs.where("false"), model).count() == 0
+
+
+def test_network_learns_from_every_text(spark):
+    # Invented texts: 2,000 of one word, and 600 in which "down" always follows "up".
+    ids = spark.range(2600).orderBy(F.xxhash64("id"), "id").toArrow().column("id").to_pylist()
+    texts = ["red"] * 2000 + ["up down " * 150] * 600
+    docs = spark.createDataFrame([(i, False, t) for i, t in zip(ids, texts)], "doc_id long, held_out boolean, text string")
+    row = score_texts(docs.where(f"doc_id = {ids[-1]}"), learn(docs)).first()
+    assert row.score > row.base_score + 40
