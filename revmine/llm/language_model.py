@@ -1,6 +1,6 @@
 """Language-model scoring: a gated recurrent network over words, for complete documents.
 
-The network knows the most frequent words; the others are one
+The network knows all words that occur often enough to learn their weights; the others are one
 word to it, "rare", and share its probability in proportion to their counts in the learning
 texts. Its output is factored: first a class of words, then a word of the class. Words are
 classed by frequency, so that the cost of a word grows with the square root of the vocabulary.
@@ -30,10 +30,13 @@ from pyspark.sql import functions as F
 from revmine.llm.text import Words, most_common, ranges, slices
 from revmine.session import ship_library, work_path
 
+# Classes, and words in each, of the smallest network; both grow with the vocabulary.
 CLASSES = 32
 CLASS_WORDS = 32
 HIDDEN = 32
 WINDOW = 16
+# A word has some 130 weights of its own, which fewer occurrences can't teach.
+LEAST_COUNT = 100
 # Words whose counts are sent to every task.
 WORDS_SENT = 1 << 20
 _EPOCHS = 3
@@ -339,7 +342,7 @@ def learn(texts: DataFrame, epochs: int = _EPOCHS) -> Model:
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     codes, n = sent = most_common(counts, WORDS_SENT)
     words = codes != _END
-    size = CLASSES * CLASS_WORDS
+    size = max(CLASSES * CLASS_WORDS, 2 + int((n[words] >= LEAST_COUNT).sum()))
     top = np.lexsort((codes[words], -n[words]))[:size - 2]
     ends = int(n[~words].sum())
     frequent = np.zeros(size, np.int64)

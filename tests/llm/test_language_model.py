@@ -90,3 +90,10 @@ def test_network_learns_from_every_text(spark):
     docs = spark.createDataFrame([(i, False, t) for i, t in zip(ids, texts)], "doc_id long, held_out boolean, text string")
     row = score_texts(docs.where(f"doc_id = {ids[-1]}"), learn(docs)).first()
     assert row.score > row.base_score + 40
+
+
+def test_vocabulary_grows_with_the_texts(spark):
+    often = " ".join(f"word{i}" for i in range(3000))
+    docs = spark.createDataFrame([(i, often if i else often + " once") for i in range(100)], "doc_id long, text string")
+    model = learn(docs, epochs=1)
+    assert len(model.known[0]) == 3001 and len(model.network.cuts) > CLASSES + 1
