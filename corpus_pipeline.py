@@ -44,10 +44,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-equal documents the one with the smallest id; rows without an id go."""
-    groups = jaccard_join.near_duplicates(docs, width=COPY_WORDS, percent=COPY_PERCENT)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Of each group of near-equal documents the one with the smallest id; missing ids come last.
+
+    Rows are told apart by id and text, as ids may be missing or repeated. Equal rows count once.
+    """
+    code = lambda c: F.coalesce(F.md5(F.col(c).cast("string").cast("binary")), F.lit("-"))
+    key = F.concat(code("doc_id"), code("text"))
+    groups = jaccard_join.near_duplicates(docs.select(key.alias("key"), "text"), "key", width=COPY_WORDS, percent=COPY_PERCENT)
+    rows = docs.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(rows, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select("first.key"))
+    kept = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return kept.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*(F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

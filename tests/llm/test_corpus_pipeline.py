@@ -50,3 +50,12 @@ def test_copies_with_two_changed_words_go(spark, sf0001):
     rows = [(1, " ".join(words)), (2, " ".join(copy)), (3, " ".join(f"more{i}" for i in range(100)))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, sf0001).collect()) == [1, 3]
+
+
+def test_copies_among_missing_and_repeated_ids(spark, sf0001):
+    # Invented texts: two without an id, and an id with two texts, one of which is a copy.
+    text = lambda word: " ".join(f"{word}{i}" for i in range(20))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (2, text("c")), (2, text("d")), (None, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r.doc_id, r.text[0]) for r in corpus_pipeline.drop_copies(spark, docs, sf0001).collect()}
+    assert kept == {(None, "a"), (None, "b"), (1, "c"), (2, "d")}
