@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm import decontamination, jaccard_join, jobs, packing, quality, toxicity
+from revmine.llm.samples import labelled_texts
 from revmine.session import work_path
 
 # Documents are copies if they share this percentage of their passages of so many words.
@@ -38,8 +39,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    network = jobs.quality_network(docs, jobs.table(spark, data_dir, "labels"), docs)
+    """Documents that the quality classifier accepts; all, if no label tells good from poor."""
+    texts, good, share = labelled_texts(docs, jobs.table(spark, data_dir, "labels"), "quality")
+    if not len(good):
+        return docs
+    network = quality.train(texts, good, share, quality.word_vectors(docs))
     return _documents(quality.score_quality(_rows(docs), network, keep_text=True).where("predicted = 1"), docs)
 
 

@@ -59,3 +59,9 @@ def test_copies_among_missing_and_repeated_ids(spark, sf0001):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {(r.doc_id, r.text[0]) for r in corpus_pipeline.drop_copies(spark, docs, sf0001).collect()}
     assert kept == {(None, "a"), (None, "b"), (1, "c"), (2, "d")}
+
+
+def test_without_labels_no_document_is_poor(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_poor(spark, docs, scratch).count() == 2
