@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import (decontamination, jaccard_join, language_id, language_model, packing, quality, token_counts, toxicity,
+from revmine.llm import (chunked_encoding, decontamination, jaccard_join, language_id, language_model, packing, quality, token_counts, toxicity,
                          url_filter, vector_search)
 from revmine.llm.samples import labelled_texts
 from revmine.llm.text import fold
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
     return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    return chunked_encoding.encode_texts(table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), with_ids=False)
