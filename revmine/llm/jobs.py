@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import (chunked_encoding, decontamination, jaccard_join, language_id, language_model, packing, quality, token_counts, toxicity,
-                         url_filter, vector_search)
+from revmine.llm import (alignment, chunked_encoding, decontamination, jaccard_join, language_id, language_model, packing, quality,
+                         token_counts, toxicity, url_filter, vector_search)
 from revmine.llm.samples import labelled_texts
 from revmine.llm.text import fold
 
@@ -106,3 +106,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     return chunked_encoding.encode_texts(table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), with_ids=False)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of a byte-level and of a piece vocabulary match in every document."""
+    return alignment.align_documents(table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))

@@ -109,14 +109,14 @@ class Words:
         self.starts = np.flatnonzero(inside & (kind != before))
         self.ends = np.flatnonzero(inside & (kind != after)) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.codes = _codes(self.data[inside], self.ends - self.starts)
+        self.codes = span_codes(self.data[inside], self.ends - self.starts)
 
     def text(self, i: int) -> str:
         """Word ``i`` as text."""
         return self.data[self.starts[i]:self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def _codes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def span_codes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Codes of consecutive words, given their joined bytes; about a megabyte at a time."""
     out = np.empty(len(lengths), np.uint64)
     ends = np.cumsum(lengths)
