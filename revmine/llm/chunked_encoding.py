@@ -26,7 +26,7 @@ from revmine.llm.byte_bpe import ByteBpe, byte_bpe, certain_splits
 from revmine.llm.text import mix, slices, utf8
 from revmine.session import ship_library
 
-# Bytes that the rolling hash covers, and least and mean length of chunks.
+# Bytes that the rolling hash covers, least length of chunks, and bits of the hash that are 0 at a cut.
 REACH = 16
 LEAST = 128
 _RARITY_BITS = 9
@@ -59,7 +59,7 @@ class ChunkEncoder:
     def __init__(self, vocabulary: ByteBpe, kept_bytes: int = KEPT_BYTES):
         self.vocabulary, self.kept_bytes = vocabulary, kept_bytes
         self.sizes = np.array([len(p) for p in vocabulary.pieces])
-        self.known: dict[bytes, tuple[np.ndarray, int, int]] = {}
+        self.known: dict[bytes, np.ndarray] = {}
         self.size = 0
 
     def _ids(self, text: bytes) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Language-model scoring: a gated recurrent network over words, for complete documents.
 
-The network knows all words that occur often enough to learn their weights; the others are one
-word to it, "rare", and share its probability in proportion to their counts in the learning
-texts. Its output is factored: first a class of words, then a word of the class. Words are
-classed by frequency, so that the cost of a word grows with the square root of the vocabulary.
+The network knows all words that occur often enough to learn their weights. Rarer ones are
+grouped by their last letters: the network predicts the group, whose words share its
+probability in proportion to their counts in the learning texts. Its output is factored: first
+a class of words, then a word of the class. Words are classed by frequency, so that the cost of
+a word grows with the square root of the vocabulary.
 
-The network learns from all texts, by backpropagation through windows of ``WINDOW`` words. In
-each round every task trains a copy of it on its own texts, and Spark averages the copies.
+The network learns from all texts once, by backpropagation through windows of ``WINDOW`` words.
+Texts are dealt into ``ROUNDS`` parts; in each round every task trains a copy of the network on
+its texts of one part, and Spark averages the copies.
 
 For scoring, a task lays its documents one after another into lanes that step together. A
 document's state is carried from window to window until its end, so nothing is cut off.
@@ -27,20 +29,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmine.llm.text import Words, most_common, ranges, slices
+from revmine.llm.text import Words, mix, most_common, ranges, slices
 from revmine.session import ship_library, work_path
 
-# Classes, and words in each, of the smallest network; both grow with the vocabulary.
-CLASSES = 32
-CLASS_WORDS = 32
 HIDDEN = 32
 WINDOW = 16
 # A word has some 130 weights of its own, which fewer occurrences can't teach.
 LEAST_COUNT = 100
+# Words that the network knows at most, which bounds its weights to some 70 MB, and groups of others.
+MOST_KNOWN = 1 << 17
+GROUPS = 256
 # Words whose counts are sent to every task.
 WORDS_SENT = 1 << 20
-_EPOCHS = 3
-_LANES = 128
+ROUNDS = 3
+# Lanes of training: as many as give so many updates, between the least and the most.
+_LANES = 32
+_MOST_LANES = 512
+_UPDATES = 400
 _SCORING_LANES = 512
 _FLUSH = 1 << 21
 # Weights that travel in one row.
@@ -50,8 +55,14 @@ _LOG10 = np.log(10)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of each text's words and its end, and where each text begins."""
+    """Codes of each text's words and its end, and where each text begins.
+
+    The last bits of a code are the word's group, made from its last two bytes.
+    """
     words = Words(column)
+    last = words.data[words.ends - 1].astype(np.uint64)
+    before = np.where(words.ends - words.starts > 1, words.data[words.ends - 2], 0)
+    words.codes ^= (words.codes ^ mix(last * np.uint64(256) + before)) & np.uint64(GROUPS - 1)
     texts = len(column)
     bounds = words.bounds + np.arange(texts + 1)
     out = np.full(len(words.codes) + texts, _END)
@@ -80,6 +91,46 @@ def _tanh_gate(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, gradient: tuple | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probabilities of each row's chosen output; adds the gradients of weights and bias, if asked.
+
+    Exponentials are not divided by their sums: the much smaller states are.
+    """
+    rows, p = np.arange(len(h)), h @ weights.T
+    p += bias
+    logit = p[rows, chosen]
+    np.exp(p, out=p)
+    total = p.sum(axis=1)
+    if not np.isfinite(total).all():
+        # Float overflow: logits over 80 count as 80.
+        p = np.exp(np.minimum(h @ weights.T + bias, 80))
+        logit, total = np.minimum(logit, 80), p.sum(axis=1)
+    out = logit - np.log(total)
+    if gradient is None:
+        return out, None
+    p[rows, chosen] -= total
+    share = 1 / total
+    gradient[0][...] += p.T @ (h * share[:, None])
+    gradient[1][...] += share @ p
+    return out, (p @ weights) * share[:, None]
+
+
+def _update(value: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, share: float, rate: float, second: float) -> None:
+    """One step of the optimiser (Adam), in place; ``slope`` is used up."""
+    slope *= share
+    mean += 0.1 * (slope - mean)
+    np.square(slope, out=slope)
+    slope -= square
+    slope *= 0.01
+    square += slope
+    np.multiply(square, second, out=slope)
+    np.sqrt(slope, out=slope)
+    slope += 1e-6
+    np.divide(mean, slope, out=slope)
+    slope *= rate
+    value -= slope
+
+
 class Network:
     """Gated recurrent units between a word's gate inputs and the factored softmax."""
 
@@ -95,7 +146,7 @@ class Network:
         self.group = np.repeat(np.arange(len(first), dtype=np.uint16), np.diff(self.cuts))
         self.inputs = draw(len(share), 3 * HIDDEN)
         self.state = draw(HIDDEN, 3 * HIDDEN)
-        self.to_class, self.class_bias = draw(HIDDEN, len(first)), np.log(np.add.reduceat(share, first)).astype(np.float32)
+        self.to_class, self.class_bias = draw(len(first), HIDDEN), np.log(np.add.reduceat(share, first)).astype(np.float32)
         self.to_word, self.word_bias = draw(len(share), HIDDEN), np.log(share).astype(np.float32)
 
     def parameters(self) -> list[np.ndarray]:
@@ -112,36 +163,16 @@ class Network:
     def output(self, h: np.ndarray, word: np.ndarray, gradient: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probabilities of words in the given states; adds their gradient, if asked."""
         group = self.group[word]
-        logit = h @ self.to_class + self.class_bias
-        logit -= logit.max(axis=1, keepdims=True)
-        p = np.exp(logit)
-        total = p.sum(axis=1)
-        rows = np.arange(len(h))
-        out = logit[rows, group] - np.log(total)
-        back = None
-        if gradient is not None:
-            p /= total[:, None]
-            p[rows, group] -= 1
-            gradient[2] += h.T @ p
-            gradient[3] += p.sum(axis=0)
-            back = p @ self.to_class.T
+        out, back = _softmax(h, self.to_class, self.class_bias, group, gradient and gradient[2:4])
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(len(self.cuts)))
         for c in np.flatnonzero(np.diff(cuts)).tolist():
-            own, a, b = order[cuts[c]:cuts[c + 1]], self.cuts[c], self.cuts[c + 1]
-            logit = h[own] @ self.to_word[a:b].T + self.word_bias[a:b]
-            logit -= logit.max(axis=1, keepdims=True)
-            rows, place = np.arange(len(own)), word[own] - a
-            out[own] += logit[rows, place]
-            p = np.exp(logit, out=logit)
-            total = p.sum(axis=1)
-            out[own] -= np.log(total)
-            if gradient is not None:
-                p /= total[:, None]
-                p[rows, place] -= 1
-                gradient[4][a:b] += p.T @ h[own]
-                gradient[5][a:b] += p.sum(axis=0)
-                back[own] += p @ self.to_word[a:b]
+            own, part = order[cuts[c]:cuts[c + 1]], slice(self.cuts[c], self.cuts[c + 1])
+            more, back_too = _softmax(h[own], self.to_word[part], self.word_bias[part], word[own] - self.cuts[c],
+                                      gradient and (gradient[4][part], gradient[5][part]))
+            out[own] += more
+            if gradient:
+                back[own] += back_too
         return out, back
 
     def gradient(self, before: np.ndarray, words: np.ndarray, use: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[list, np.ndarray, float]:
@@ -174,46 +205,50 @@ class Network:
         return slopes, h, float(loss.sum())
 
     def train(self, words: np.ndarray, bounds: np.ndarray, rate: float, rng: np.random.Generator, moments: list) -> None:
-        """Truncated backpropagation over texts laid into lanes in a new order.
+        """Truncated backpropagation over texts in a new order, as one stream cut into equal lanes.
 
-        ``moments`` is empty at first and carries the optimiser's state to the next texts.
+        A long text may go on in the next lane, so that all lanes are full to the end and an update
+        always rests on thousands of words. ``moments`` is empty at first and carries the
+        optimiser's state to the next texts.
         """
         if not moments:
             moments += [0, *((np.zeros(p.shape, p.dtype), np.zeros(p.shape, p.dtype)) for p in self.parameters())]
-        # More text is laid into more lanes, which share the cost of a step.
-        grid = Lanes(bounds, min(max(_LANES, len(words) >> 12), len(bounds) - 1), rng.permutation(len(bounds) - 1))
-        h = np.zeros((grid.lanes, HIDDEN), np.float32)
-        for before, now, use, fresh, _ in grid.windows(words, WINDOW):
-            # Lanes that have ended stay so.
-            live = np.flatnonzero(use.any(axis=0))
-            before = before[:, live]
-            slopes, h[live], _ = self.gradient(before, now[:, live], use[:, live], fresh[:, live], h[live])
+        order = rng.permutation(len(bounds) - 1)
+        stream = ranges(bounds[:-1][order], np.diff(bounds)[order])
+        lanes = min(max(_LANES, len(stream) // (WINDOW * _UPDATES)), _MOST_LANES, len(stream))
+        steps = -(-len(stream) // lanes)
+        at = np.full(lanes * steps, -1)
+        at[:len(stream)] = stream
+        at = np.ascontiguousarray(at.reshape(lanes, steps).T)
+        first = np.zeros(len(words) + 1, bool)
+        first[bounds[:-1]] = True
+        h = np.zeros((lanes, HIDDEN), np.float32)
+        for a in range(0, steps, WINDOW):
+            here = at[a:a + WINDOW]
+            use, fresh = here >= 0, first[here]
+            before = np.where(use & ~fresh, words[here - 1], 0)
+            slopes, h, _ = self.gradient(before, np.where(use, words[here], 0), use, fresh, h)
             moments[0] += 1
-            first, second = 1 - 0.9 ** moments[0], 1 - 0.99 ** moments[0]
+            scale = rate / (1 - 0.9 ** moments[0]), 1 / (1 - 0.99 ** moments[0])
+            # Of the words' inputs, only those in this window have a gradient.
             met = np.unique(before)
-            for k, (value, slope, (m, v)) in enumerate(zip(self.parameters(), slopes, moments[1:])):
-                # Of the words' inputs, only those in this window have a gradient.
-                mean, square, slope = (x[met] if k == 0 else x for x in (m, v, slope))
-                slope *= 1 / max(1, use.sum())
-                mean += 0.1 * (slope - mean)
-                slope *= slope
-                square += 0.01 * (slope - square)
-                change = np.sqrt(square * (1 / second))
-                change += 1e-6
-                np.divide(mean, change, out=change)
-                change *= rate / first
-                if k == 0:
-                    m[met], v[met] = mean, square
-                    value[met] -= change
-                else:
-                    value -= change
+            rest = [self.inputs[met], slopes[0][met], *(m[met] for m in moments[1])]
+            _update(*rest, 1 / use.sum(), *scale)
+            self.inputs[met], moments[1][0][met], moments[1][1][met] = rest[0], *rest[2:]
+            for value, slope, (mean, square) in zip(self.parameters()[1:], slopes[1:], moments[2:]):
+                _update(value, slope, mean, square, 1 / use.sum(), *scale)
 
     def score(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each complete text."""
         out = np.zeros(len(words))
         grid = Lanes(bounds, min(_SCORING_LANES, len(bounds) - 1))
         h = np.zeros((grid.lanes, HIDDEN), np.float32)
+        live = np.arange(grid.lanes)
         for before, now, use, fresh, at in grid.windows(words, 2 * WINDOW):
+            # Lanes that have ended stay so.
+            on = use[0, live]
+            live, h = live[on], h[on]
+            before, now, use, fresh, at = (x[:, live] for x in (before, now, use, fresh, at))
             states = np.empty((*use.shape, HIDDEN), np.float32)
             for t in range(len(now)):
                 if fresh[t].any():
@@ -264,21 +299,21 @@ class Model:
     sent: tuple[np.ndarray, np.ndarray]
     known: tuple[np.ndarray, np.ndarray]
     network: Network
-    rare_total: float
+    rare_total: np.ndarray
 
 
 def _ids(codes: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The network's words: 0 for the end, 1 for rare words."""
+    """The network's words: 0 for the end, then the groups of rare words, then known words."""
     at = np.minimum(np.searchsorted(known[0], codes), len(known[0]) - 1)
-    return np.where(known[0][at] == codes, known[1][at], 1)
+    return np.where(known[0][at] == codes, known[1][at], 1 + (codes & np.uint64(GROUPS - 1)).astype(np.int64))
 
 
-def _train(model, rate: float, epoch: int):
+def _train(model, rate: float, part: int):
     """Train a copy of the network on a task's texts; rows are blocks of its weights."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, network = model.value
         network, moments, seen = copy.deepcopy(network), [], 0
-        rng = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+        rng = np.random.default_rng([part, TaskContext.get().partitionId()])
         held, size = [], 0
 
         def study() -> None:
@@ -315,13 +350,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "weights": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
 
 
-def _round(texts: DataFrame, known: tuple[np.ndarray, np.ndarray], network: Network, rate: float, epoch: int) -> None:
-    """One pass over all texts, after which the network is the mean of the tasks' copies."""
+def _round(texts: DataFrame, known: tuple[np.ndarray, np.ndarray], network: Network, rate: float, part: int) -> None:
+    """One pass over the given texts, after which the network is the mean of the tasks' copies."""
     context = texts.sparkSession.sparkContext
     model = context.broadcast((known, network))
     # A copy for each core, not for each small partition.
     rows = (texts.select("text").coalesce(context.defaultParallelism)
-            .mapInArrow(_train(model, rate, epoch), "block long, seen long, weights binary").repartition("block")
+            .mapInArrow(_train(model, rate, part), "block long, seen long, weights binary").repartition("block")
             .mapInArrow(_average, "block long, weights binary").toArrow().sort_by("block"))
     model.unpersist()
     if len(rows):
@@ -331,35 +366,40 @@ def _round(texts: DataFrame, known: tuple[np.ndarray, np.ndarray], network: Netw
             at += value.size
 
 
-def learn(texts: DataFrame, epochs: int = _EPOCHS) -> Model:
-    """Count all tokens of ``text`` and train the network on all rows, ``epochs`` times."""
+def learn(texts: DataFrame, rounds: int = ROUNDS) -> Model:
+    """Count all tokens of ``text`` and train the network on all rows, a part of them in each round."""
     spark = texts.sparkSession
     ship_library(spark)
     path = work_path(spark, "word-counts")
     (texts.select("text").mapInArrow(_count, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
      .write.parquet(path))
     counts = spark.read.parquet(path)
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    group = F.when(F.col("code") == int(_END), -1).otherwise(F.col("code").bitwiseAND(GROUPS - 1)).alias("group")
+    sums = counts.groupBy(group).agg(F.sum("count").alias("total"), F.count("*").alias("distinct")).collect()
+    # Tokens and distinct words of each group; the last place is for the ends.
+    in_group = np.zeros((2, GROUPS + 1), np.int64)
+    for row in sums:
+        in_group[:, row["group"]] = row["total"], row["distinct"]
+    total, distinct = in_group.sum(axis=1).tolist()
     codes, n = sent = most_common(counts, WORDS_SENT)
-    words = codes != _END
-    size = max(CLASSES * CLASS_WORDS, 2 + int((n[words] >= LEAST_COUNT).sum()))
-    top = np.lexsort((codes[words], -n[words]))[:size - 2]
-    ends = int(n[~words].sum())
-    frequent = np.zeros(size, np.int64)
-    frequent[0], frequent[2:2 + len(top)] = ends, n[words][top]
-    frequent[1] = total - frequent.sum()
-    order = np.argsort(own := np.append(codes[words][top], _END))
-    known = own[order], np.append(np.arange(2, 2 + len(top)), 0)[order]
-    network = Network(frequent)
-    for epoch in range(epochs):
-        _round(texts, known, network, 0.01 * (1 - epoch / epochs), epoch)
-    rare_total = float(frequent[1]) + 0.5 * max(0, distinct - len(known[0])) + 0.5
-    return Model(counts, total, distinct, sent, known, network, rare_total)
+    words = (codes != _END) & (n >= LEAST_COUNT)
+    top = np.lexsort((codes[words], -n[words]))[:MOST_KNOWN]
+    own, frequent = codes[words][top], n[words][top]
+    of = (own & np.uint64(GROUPS - 1)).astype(np.int64)
+    rare = in_group[:, :-1] - [np.bincount(of, frequent, GROUPS).astype(np.int64), np.bincount(of, minlength=GROUPS)]
+    order = np.argsort(all_ := np.append(own, _END))
+    known = all_[order], np.append(np.arange(1 + GROUPS, 1 + GROUPS + len(top)), 0)[order]
+    network = Network(np.concatenate([in_group[0, -1:], rare[0], frequent]))
+    part = F.pmod(F.xxhash64("text"), F.lit(rounds))
+    for k in range(rounds):
+        _round(texts.where(part == k), known, network, 0.01 * (1 - k / rounds), k)
+    # Half an occurrence more for each word and for one that the texts don't have.
+    return Model(counts, total, distinct, sent, known, network, np.log10(rare[0] + 0.5 * rare[1] + 0.5))
 
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (codes, counts), known, network = model.value
+        (codes, counts), known, network, rare_total = model.value
         logs, row = np.log10(counts + 0.5), TaskContext.get().partitionId() << 33
         held, size = [], 0
         for batch in slices(batches, "text"):
@@ -369,10 +409,10 @@ def _score(model):
             sent = codes[at] == own if len(codes) else np.zeros(len(own), bool)
             log = np.where(sent, logs[at], 0)[back] if len(codes) else np.zeros(len(token))
             word, open_ = _ids(own, known)[back], ~sent[back]
-            add = lambda x: np.add.reduceat(x, bounds[:-1])
+            add, rare = lambda x: np.add.reduceat(x, bounds[:-1]), (word > 0) & (word <= GROUPS)
             out = {"row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-                   "n_tokens": pa.array(np.diff(bounds)), "n_sent": pa.array(add(~open_ * 1)), "n_rare": pa.array(add((word == 1) * 1)),
-                   "base": pa.array(add(log)), "rare": pa.array(add(np.where(word == 1, log, 0))),
+                   "n_tokens": pa.array(np.diff(bounds)), "n_sent": pa.array(add(~open_ * 1)), "base": pa.array(add(log)),
+                   "rare": pa.array(add(np.where(rare, log - rare_total[np.where(rare, word - 1, 0)], 0))),
                    "open": pa.ListArray.from_arrays(np.append(0, np.cumsum(add(open_ * 1))).astype(np.int32), pa.array(token[open_].view(np.int64)))}
             row += batch.num_rows
             held.append((out, word, bounds))
@@ -408,8 +448,8 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     docs = documents.select("doc_id", "held_out", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     path = work_path(spark, "text-scores")
-    sent = spark.sparkContext.broadcast((model.sent, model.known, model.network))
-    docs.mapInArrow(_score(sent), f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_sent long, n_rare long, base double, "
+    sent = spark.sparkContext.broadcast((model.sent, model.known, model.network, model.rare_total))
+    docs.mapInArrow(_score(sent), f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_sent long, base double, "
                     "rare double, open array<long>, model double").write.parquet(path)
     rows = spark.read.parquet(path)
     found = (rows.select("row", F.explode("open").alias("code")).join(model.counts, "code", "left")
@@ -419,4 +459,4 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
         "doc_id", "held_out", "n_tokens", (F.col("n_sent") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * float(np.log10(model.total + 0.5 * (model.distinct + 1)))).alias("base_score"),
-        (F.col("model") + F.col("rare") + more - F.col("n_rare") * float(np.log10(model.rare_total))).alias("score"))
+        (F.col("model") + F.col("rare") + more).alias("score"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,15 +33,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
     picked = known.where("y = 0").orderBy(*order).limit(per_class).union(known.where("y = 1").orderBy(*order).limit(per_class))
     rows = (documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(picked), "doc_id")).toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("y", "ascending")])
-    # Ids were taken in hash order; neighbours in the sample are not neighbours in the table.
-    order = np.random.default_rng(0).permutation(len(rows))
-    rows = rows.take(pa.array(order)).combine_chunks()
-    texts = rows.column("text").cast(pa.large_string()).combine_chunks()
+    # Only the keys are sorted: texts are copied once. Ids were taken in hash order; neighbours in
+    # the sample are not neighbours in the table.
+    at = pc.sort_indices(rows.select(["doc_id", "y"]), sort_keys=[("doc_id", "ascending"), ("y", "ascending")]).to_numpy()
+    at = at[np.random.default_rng(0).permutation(len(rows))]
+    texts = pa.concat_arrays([pa.array([], pa.large_string()), *rows.column("text").cast(pa.large_string()).take(pa.array(at)).chunks])
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return (texts.chunk(0) if isinstance(texts, pa.ChunkedArray) and texts.num_chunks else
-            pa.array([], pa.large_string()) if isinstance(texts, pa.ChunkedArray) else texts,
-            rows.column("y").to_numpy().astype(np.int64), share)
+    return texts, rows.column("y").to_numpy()[at].astype(np.int64), share
 
 
 def fit_scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 100, penalty: float = 1e-3) -> tuple[float, float]:

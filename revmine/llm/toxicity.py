@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from revmine.llm.samples import fit_scale, sigmoid, with_scores
-from revmine.llm.text import ALPHANUMERIC, Words, mix, ranges
+from revmine.llm.text import ALPHANUMERIC, Words, mix, ranges, slices
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -33,7 +33,7 @@ _WORDS = 5000
 _EDGE = 1
 
 
-def subwords(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def subwords(words: Words | Sample, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the character n-grams of words, and where each word's begin.
 
     Words are led and ended by a mark; the whole word is an n-gram too.
@@ -61,10 +61,37 @@ def subwords(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bucket, np.searchsorted(owner[order], np.arange(len(which)))
 
 
-def passages(words: Words, size: int = PASSAGE) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all passages, and each text's range of passages."""
-    count = -(-np.diff(words.bounds) // size)
-    starts = np.repeat(words.bounds[:-1], count) + size * ranges(np.zeros_like(count), count)
+class Sample:
+    """The words of the learning texts as numbers of distinct words, which are kept once.
+
+    ``word`` has the number of each occurrence, ``bounds`` each text's range of them. Distinct
+    words are ordered by code and have ``data``, ``starts``, ``ends`` and ``codes`` as ``Words`` do.
+    """
+
+    def __init__(self, texts: pa.Array):
+        spelled: dict[int, bytes] = {}
+        codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for part in slices(iter([pa.record_batch({"text": texts})]), "text"):
+            words = Words(part.column("text"), ALPHANUMERIC)
+            own, first = np.unique(words.codes, return_index=True)
+            for code, a, b in zip(own.tolist(), words.starts[first].tolist(), words.ends[first].tolist()):
+                if code not in spelled:
+                    spelled[code] = words.data[a:b].tobytes()
+            codes.append(words.codes)
+            sizes.append(np.diff(words.bounds))
+        self.codes = np.sort(np.fromiter(spelled, np.uint64, len(spelled)))
+        self.word = np.concatenate([np.searchsorted(self.codes, c).astype(np.int32) for c in codes])
+        self.bounds = np.cumsum(np.concatenate(sizes))
+        letters = [spelled[c] for c in self.codes.tolist()]
+        self.data = np.frombuffer(b"".join(letters), np.uint8)
+        self.ends = np.cumsum(np.fromiter(map(len, letters), np.int64, len(letters)))
+        self.starts = np.append(0, self.ends)[:-1]
+
+
+def passages(bounds: np.ndarray, size: int = PASSAGE) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all passages, and each text's range of passages, given its range of words."""
+    count = -(-np.diff(bounds) // size)
+    starts = np.repeat(bounds[:-1], count) + size * ranges(np.zeros_like(count), count)
     return starts, np.concatenate([[0], np.cumsum(count)])
 
 
@@ -73,7 +100,7 @@ def _means(values: np.ndarray, starts: np.ndarray, stop: int) -> np.ndarray:
     return np.add.reduceat(values, starts, axis=0) / (sizes[:, None] if values.ndim > 1 else sizes)
 
 
-def _word_scores(grams: np.ndarray, words: Words, which: np.ndarray) -> np.ndarray:
+def _word_scores(grams: np.ndarray, words: Words | Sample, which: np.ndarray) -> np.ndarray:
     """Each word's mean over its n-grams; some thousand words at a time, which bounds memory."""
     out = np.empty(len(which))
     for a in range(0, len(which), _WORDS):
@@ -93,15 +120,17 @@ class Model:
 
     def logits(self, words: Words) -> np.ndarray:
         """The worst passage's log-odds in each text; minus infinity without words."""
-        out = np.full(len(words.bounds) - 1, -np.inf)
-        if not len(words.codes):
-            return out
         _, which, back = np.unique(words.codes, return_index=True, return_inverse=True)
-        score = _word_scores(self.grams, words, which)[back]
-        first, bounds = passages(words)
-        filled = np.flatnonzero(np.diff(bounds))
-        # A passage ends where the next begins, in the next text too.
-        out[filled] = np.maximum.reduceat(_means(score, first, len(score)), bounds[filled]) + self.offset
+        return self.worst(_word_scores(self.grams, words, which)[back], words.bounds)
+
+    def worst(self, score: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The same, given the score of each word."""
+        out = np.full(len(bounds) - 1, -np.inf)
+        if len(score):
+            first, bounds = passages(bounds)
+            filled = np.flatnonzero(np.diff(bounds))
+            # A passage ends where the next begins, in the next text too.
+            out[filled] = np.maximum.reduceat(_means(score, first, len(score)), bounds[filled]) + self.offset
         return out
 
     def scores(self, words: Words) -> np.ndarray:
@@ -119,10 +148,10 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = _ROUND
     rng = np.random.default_rng(seed)
     if len(np.unique(toxic)) < 2:
         return Model(np.zeros(BUCKETS), 0.0, 0.0, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    words = Words(texts, ALPHANUMERIC)
+    words = Sample(texts)
     held = np.arange(len(toxic)) % 5 == 0
-    first, bounds = passages(words)
-    last = np.append(first[1:], len(words.codes))
+    first, bounds = passages(words.bounds)
+    last = np.append(first[1:], len(words.word))
     text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
@@ -132,8 +161,8 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = _ROUND
         for _ in range(_STEPS):
             batch = rng.choice(learn, min(_BATCH, len(learn)), replace=False)
             size = last[batch] - first[batch]
-            codes, which, back = np.unique(words.codes[at := ranges(first[batch], size)], return_index=True, return_inverse=True)
-            bucket, starts = subwords(words, at[which])
+            which, back = np.unique(words.word[ranges(first[batch], size)], return_inverse=True)
+            bucket, starts = subwords(words, which)
             grams = np.diff(np.append(starts, len(bucket)))
             begin = np.cumsum(size) - size
             mean = _means(_means(vectors[bucket], starts, len(bucket))[back], begin, len(back))
@@ -143,7 +172,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = _ROUND
             p[np.arange(len(batch)), toxic[text[batch]]] -= 1
             # Back through both averages to the n-grams.
             to_word = np.repeat((p @ softmax.T) / size[:, None], size, axis=0)
-            per_word = np.stack([np.bincount(back, to_word[:, d], len(codes)) for d in range(DIMENSIONS)], axis=1) / grams[:, None]
+            per_word = np.stack([np.bincount(back, to_word[:, d], len(which)) for d in range(DIMENSIONS)], axis=1) / grams[:, None]
             spread = np.repeat(per_word, grams, axis=0)
             used, slot = np.unique(bucket, return_inverse=True)
             gradient = np.stack([np.bincount(slot, spread[:, d], len(used)) for d in range(DIMENSIONS)], axis=1)
@@ -155,18 +184,18 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = _ROUND
         model = Model((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float64), float(bias[1] - bias[0]), 1.0, 0.0)
         if turn < rounds - 1:
             learn = _chosen(model, words, first, text, toxic, ~held, rng)
-    logit = model.logits(words)
+    logit = model.worst(_word_scores(model.grams, words, np.arange(len(words.codes)))[words.word], words.bounds)
     use = np.isfinite(logit) & (held if len(np.unique(toxic[held & np.isfinite(logit)])) == 2 else True)
     weight = 1 / np.maximum(1, np.bincount(toxic[use], minlength=2))[toxic]
     model.slope, model.shift = fit_scale(logit[use], toxic[use], weight[use])
     return model
 
 
-def _chosen(model: Model, words: Words, first: np.ndarray, text: np.ndarray, toxic: np.ndarray, use: np.ndarray,
+def _chosen(model: Model, words: Sample, first: np.ndarray, text: np.ndarray, toxic: np.ndarray, use: np.ndarray,
             rng: np.random.Generator) -> np.ndarray:
     """The worst passage of each text, often, and for clean texts also some others."""
-    _, which, back = np.unique(words.codes, return_index=True, return_inverse=True)
-    passage = _means(_word_scores(model.grams, words, which)[back], first, len(back))
+    score = _word_scores(model.grams, words, np.arange(len(words.codes)))[words.word]
+    passage = _means(score, first, len(score))
     order = np.lexsort((-passage, text))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order)) - np.searchsorted(text[order], text[order])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revmine.llm import jobs, language_model
-from revmine.llm.language_model import CLASS_WORDS, CLASSES, HIDDEN, Network, learn, score_texts
+from revmine.llm.language_model import GROUPS, HIDDEN, Network, learn, score_texts
 
 
 def split(text):
@@ -37,10 +37,10 @@ def test_job_counts_exactly_and_beats_counts_on_held_out_texts(spark, odd):
 
 def test_gradient_and_probabilities():
     rng = np.random.default_rng(1)
-    net = Network(rng.integers(0, 50, CLASSES * CLASS_WORDS))
+    net = Network(rng.integers(0, 50, 1024))
     for name in ("inputs", "state", "to_class", "class_bias", "to_word", "word_bias"):
         setattr(net, name, getattr(net, name).astype(np.float64))
-    every = np.arange(CLASSES * CLASS_WORDS)
+    every = np.arange(1024)
     assert np.exp(net.output(np.tile(rng.normal(size=HIDDEN), (len(every), 1)), every)[0]).sum() == pytest.approx(1)
     before, words = rng.integers(0, 1024, (2, 5, 3))
     use, fresh = np.ones((5, 3), bool), np.zeros((5, 3), bool)
@@ -59,7 +59,7 @@ def test_gradient_and_probabilities():
 
 def test_state_is_carried_to_the_end_of_each_text():
     rng = np.random.default_rng(2)
-    net = Network(rng.integers(0, 50, CLASSES * CLASS_WORDS))
+    net = Network(rng.integers(0, 50, 1024))
     sizes = [1, 700, 3, 90, 1, 33]
     bounds, words = np.cumsum([0, *sizes]), rng.integers(0, 1024, sum(sizes))
     for i, got in enumerate(net.score(words, bounds)):
@@ -76,7 +76,7 @@ def test_odd_rows(spark, monkeypatch):
     texts = [None, "", "a b  A", "a b  A", "\tc", "z " * 60_000, "é É new"]
     docs = spark.createDataFrame([(i % 5, i == 6, t, 0) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string, row int")
     for train in (texts[:6], []):
-        model = learn(docs.where("not held_out" if train else "false"), epochs=1)
+        model = learn(docs.where("not held_out" if train else "false"), rounds=1)
         got = sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in score_texts(docs, model).collect())
         total, want = expected(train, texts)
         assert got == sorted((n, known, total, round(base, 3)) for n, known, base in want)
@@ -95,5 +95,5 @@ def test_network_learns_from_every_text(spark):
 def test_vocabulary_grows_with_the_texts(spark):
     often = " ".join(f"word{i}" for i in range(3000))
     docs = spark.createDataFrame([(i, often if i else often + " once") for i in range(100)], "doc_id long, text string")
-    model = learn(docs, epochs=1)
-    assert len(model.known[0]) == 3001 and len(model.network.cuts) > CLASSES + 1
+    model = learn(docs, rounds=1)
+    assert len(model.known[0]) == 3001 and len(model.network.group) == 3001 + GROUPS
