@@ -25,12 +25,12 @@ from revmine.llm.text import most_common, ranges, slices, span_codes, utf8
 from revmine.session import ship_library, work_path
 
 # Stretches that a worker remembers before it starts anew, and pairs whose counts are sent to all tasks.
-STRETCHES_KEPT = 2_000_000
+STRETCHES_KEPT = 800_000
 PAIRS_SENT = 1 << 20
 # A pair of ids is one number: the first id times 2 to this power, and the second.
 ID_BITS = 24
 _ID = (1 << ID_BITS) - 1
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _FLUSH = 1 << 21
 _SPACE = np.arange(256) == 0x20
 
@@ -56,7 +56,7 @@ class Aligner:
     def _clear(self) -> None:
         self.codes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         # For each stretch: ids of both, groups, links, whether the bytes agree, and where its links begin.
-        self.facts = np.zeros((6, 0), np.int64)
+        self.facts = np.zeros((6, 0), np.int32)
         self.links, self.groups = np.zeros(0, np.int64), []
 
     def stretches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ class Aligner:
             each = [f"{','.join(names[0][a[g]:a[g + 1]])}|{','.join(names[1][b[g]:b[g + 1]])}" for g in range(len(common))]
             for k, start, stop in zip(keep.tolist(), bounds.tolist(), stops.tolist()):
                 groups[k] = ";".join(each[start:stop]).encode()
-        self.facts = np.concatenate([self.facts, facts], axis=1)
+        self.facts = np.concatenate([self.facts, facts.astype(np.int32)], axis=1)
         self.groups += groups
 
 
@@ -131,7 +131,7 @@ def _align(files):
             text = batch.column("text").cast(pa.large_string())
             blank = pa.scalar("", pa.large_string())
             own, bounds = aligner.stretches(*utf8(pc.binary_join_element_wise(blank, text, pa.scalar(" ", pa.large_string()))))
-            facts = aligner.facts[:, own]
+            facts = aligner.facts[:, own].astype(np.int64)
             good = np.minimum.reduceat(facts[4], bounds[:-1])
             sums = np.add.reduceat(facts[:4], bounds[:-1], axis=1) * good
             links = aligner.links[ranges(facts[5], facts[3])]

@@ -36,8 +36,8 @@ HIDDEN = 32
 WINDOW = 16
 # A word has some 130 weights of its own, which fewer occurrences can't teach.
 LEAST_COUNT = 100
-# Words that the network knows at most, which bounds its weights to some 70 MB, and groups of others.
-MOST_KNOWN = 1 << 17
+# Words that the network knows at most, which bounds its weights to some 35 MB, and groups of others.
+MOST_KNOWN = 1 << 16
 GROUPS = 256
 # Words whose counts are sent to every task.
 WORDS_SENT = 1 << 20
@@ -47,7 +47,7 @@ _LANES = 32
 _MOST_LANES = 512
 _UPDATES = 400
 _SCORING_LANES = 512
-_FLUSH = 1 << 21
+_FLUSH = 1 << 20
 # Weights that travel in one row.
 _BLOCK = 1 << 16
 _END = np.uint64(0xE0D)
@@ -325,7 +325,7 @@ def _train(model, rate: float, part: int):
             held.append((_ids(token, known), bounds))
             size += len(token)
             seen += len(token)
-            if size > 2 * _FLUSH:
+            if size > _FLUSH:
                 study()
                 held, size = [], 0
         if held:
