@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.operators import graph
+from revmine.operators import communities, graph
 from revmine.operators.skew import lookup
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
@@ -54,6 +54,12 @@ def modularity(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON)
     return graph.modularity(edges, graph.connected_components(edges))
 
 
+def reviewer_communities(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON, out_dir: str | None = None) -> DataFrame:
+    """Groups of reviewers who review the same businesses, by best modularity; also as text, a line per group."""
+    found = communities.find_communities(_edges(spark, data_dir, min_common))
+    return sinks.save_with_report(found, "reviewer-communities", sinks.write_community_report, out_dir)
+
+
 def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of reviewers in the friendship lists, with group sizes."""
     reviewers = Tables(spark, data_dir).reviewer
