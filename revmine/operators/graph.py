@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from revmine.operators.ranking import global_rank
 from revmine.operators.skew import lookup
-from revmine.session import checkpoint_base
+from revmine.session import checkpoint_base, stored
 
 # Influence passes on this share of itself over links.
 DAMPING = 0.85
@@ -118,22 +118,24 @@ def shortest_path_dag(edges: DataFrame, roots: DataFrame | None = None) -> DataF
 
 def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(names, links)``: whole numbers for the vertices, and both directions of every edge."""
-    names = global_rank(vertices_of(edges), [F.col("vertex").asc()], name="v").select("vertex", "v").checkpoint()
+    names = global_rank(vertices_of(edges), [F.col("vertex").asc()], name="v").select("vertex", "v")
+    names = stored(names)
     coded = (edges.join(names.select(F.col("vertex").alias("src"), F.col("v").alias("a")), "src")
              .join(names.select(F.col("vertex").alias("dst"), F.col("v").alias("b")), "dst").select("a", "b"))
-    return names, coded.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
-        coded.select(F.col("b").alias("v"), F.col("a").alias("w"))).checkpoint()
+    return names, stored(coded.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
+        coded.select(F.col("b").alias("v"), F.col("a").alias("w"))))
 
 
 def _path_counts(links: DataFrame, roots: DataFrame) -> list[DataFrame]:
     """Per distance from the roots: ``root, v``, the shortest paths to v and its parents."""
-    level = roots.select("root", F.col("root").alias("v"), F.lit(1.0).alias("paths"), F.lit(0).cast("long").alias("parents")).checkpoint()
+    level = roots.select("root", F.col("root").alias("v"), F.lit(1.0).alias("paths"), F.lit(0).cast("long").alias("parents"))
+    level = stored(level)
     levels, seen = [level], level.select("root", "v")
     while True:
         # Summing first leaves one row for each vertex reached, known or new.
         reached = (level.select("root", "v", "paths").join(links, "v").groupBy("root", F.col("w").alias("v"))
                    .agg(F.sum("paths").alias("paths"), F.count("*").alias("parents")))
-        level, above = reached.join(seen, ["root", "v"], "left_anti").checkpoint(), level
+        level, above = stored(reached.join(seen, ["root", "v"], "left_anti")), level
         if level.isEmpty():
             return levels
         levels.append(level)
@@ -151,7 +153,7 @@ def _edge_credit(links: DataFrame, levels: list[DataFrame], split: str) -> DataF
         shares = (below.select("root", "v", part.alias("part")).join(links, "v")
                   .join(above.select("root", F.col("v").alias("w"), "paths"), ["root", "w"])
                   .select("root", "v", "w", (F.col("part") * (F.lit(1.0) if split == "equal" else F.col("paths"))).alias("share")))
-        sums = (shares.groupingSets([("v", "w"), ("root", "w")], "root", "v", "w").agg(F.sum("share").alias("share")).checkpoint())
+        sums = stored(shares.groupingSets([("v", "w"), ("root", "w")], "root", "v", "w").agg(F.sum("share").alias("share")))
         edge = sums.where("root is null").select("v", "w", "share")
         totals = edge if totals is None else totals.unionByName(edge)
         passed = sums.where("v is null").select("root", F.col("w").alias("v"), F.col("share").alias("received"))
@@ -202,9 +204,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     verts = vertices_of(edges)
     if vertices is not None:
         verts = verts.unionByName(vertices.select("vertex")).distinct()
-    labels = (verts.join(adj.groupBy(F.col("v").alias("vertex")).agg(F.min("w").alias("_m")), "vertex", "left")
-              .select("vertex", F.least(F.col("vertex"), F.coalesce("_m", F.col("vertex"))).alias("label"))
-              .checkpoint(eager=True))
+    labels = stored(verts.join(adj.groupBy(F.col("v").alias("vertex")).agg(F.min("w").alias("_m")), "vertex", "left")
+                    .select("vertex", F.least(F.col("vertex"), F.coalesce("_m", F.col("vertex"))).alias("label")))
     while True:
         via = (adj.join(labels.select(F.col("vertex").alias("w"), F.col("label").alias("_l")), "w")
                .groupBy(F.col("v").alias("vertex")).agg(F.min("_l").alias("_nl")))
@@ -215,7 +216,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
                   .join(stepped.select("_m").distinct(), "_m", "left_semi"))
         jumped = (lookup(stepped, better, "_m", "vertex", "left")
                   .select("vertex", F.least("_m", F.coalesce("_jl", F.col("_m"))).alias("label")))
-        new = jumped.checkpoint(eager=True)
+        new = stored(jumped)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,6 +67,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/revmine-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """The rows written to the shared work folder and read from there, which cuts the lineage.
+
+    Computes the rows once, where an eager checkpoint does so twice, and forgets how they were
+    partitioned; over many steps of a loop, what a checkpoint remembers of that slows planning.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark`` (once per context).
 
