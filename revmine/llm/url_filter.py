@@ -145,16 +145,17 @@ def filter_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", ru
     """``page_id, host, path, rule, verdict, score`` for each row; ``verdict`` is allow or block.
 
     The longest fitting rule decides; ``rule`` is null where none fits, and there the models
-    do: allow from the calibrated ``score`` on. A URL that is null or has no ``://`` has an
+    do, which read the whole URL: allow from the calibrated ``score`` on. A URL that is null or has no ``://`` has an
     empty host and path and a score of 0. If the rules fit no URL, the threshold is 0 too, so
     all are allowed. Repeated rows are judged, and counted, one by one.
     """
     spark = pages.sparkSession
     ship_library(spark)
     host, path = host_and_path(F.col(url))
-    rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
+    whole = F.when(F.col(url).contains("://"), F.col(url)).otherwise("")
+    rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"), whole.alias("text"))
     rule, verdict = ruled(F.col("host"), F.col("path"), rules)
-    rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"), F.concat("host", "path").alias("text"))
+    rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"))
     known = rows.where(F.col("ruled").isNotNull()).select("text", (F.col("ruled") == "allow").alias("accepted"), fold("text", 5).alias("fold"))
     counted = known.where("fold != 0").select("text", "accepted").mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
     tables = np.zeros(2 * (ORDER + 2) * SLOTS)
