@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revmine.functions.columns import clean_category_set
 from revmine.operators import itemsets
+from revmine.operators.closed_itemsets import closed_itemsets
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -14,6 +15,7 @@ SIZE_GT = 3
 CHUNKS = 2
 SUPPORT_FRACTION = 0.01
 BUSINESS_SUPPORT = 0.1
+CLOSED_SUPPORT = 0.05
 
 
 def _review_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,19 @@ def shared_business_sets(spark: SparkSession, data_dir: str, size_gt: int = SIZE
     return itemsets.frequent_itemsets(*_kept(spark, data_dir, size_gt, support_fraction))
 
 
+def closed_business_itemsets(spark: SparkSession, data_dir: str, size_gt: int = SIZE_GT, support_fraction: float = CLOSED_SUPPORT,
+                             support: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Closed sets of businesses that enough reviewers share, with their support; also as text, a line per size.
+
+    The support of any frequent set is the highest one among the closed sets that hold it.
+    ``support`` is a number of reviewers; without it, ``support_fraction`` of the kept ones counts.
+    """
+    kept = itemsets.keep_large_baskets(_review_long(spark, data_dir), size_gt)
+    least = support if support is not None else itemsets.support_threshold(kept, support_fraction)[1]
+    return sinks.save_with_report(closed_itemsets(kept, least), "closed-business-sets",
+                                  lambda sets, path: sinks.write_itemset_report(sets.where("false"), sets, path), out_dir)
+
+
 def write_itemset_report(spark: SparkSession, data_dir: str, path: str, size_gt: int = SIZE_GT, chunks: int = CHUNKS,
                          support_fraction: float = BUSINESS_SUPPORT) -> None:
     """Text report of two-pass mining: sets frequent in some chunk, then those frequent overall."""
