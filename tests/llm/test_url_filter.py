@@ -46,5 +46,5 @@ def test_models_read_what_follows_the_path(spark):
     # Made-up URLs: what the rules block carries a session, what they allow doesn't.
     urls = [f"http://a{i}.net/page?session={i * 7919}" for i in range(300)] + [f"http://a{i}.example.net/en/page?view=plain" for i in range(300)]
     urls += ["http://other.info/page?session=7001234", "http://other.info/page?view=plain"]
-    rows = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
     assert {r.page_id: r.verdict for r in rows if r.rule is None} == {600: "block", 601: "allow"}
