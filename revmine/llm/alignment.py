@@ -25,13 +25,15 @@ from revmine.llm.text import most_common, ranges, slices, span_codes, utf8
 from revmine.session import ship_library, work_path
 
 # Stretches that a worker remembers before it starts anew, and pairs whose counts are sent to all tasks.
-STRETCHES_KEPT = 800_000
+STRETCHES_KEPT = 400_000
 PAIRS_SENT = 1 << 20
 # A pair of ids is one number: the first id times 2 to this power, and the second.
 ID_BITS = 24
 _ID = (1 << ID_BITS) - 1
-_SLICE_BYTES = 2 << 20
-_FLUSH = 1 << 21
+_SLICE_BYTES = 1 << 20
+_FLUSH = 1 << 20
+# Texts whose pairs are handled at once.
+_TEXTS = 500
 _SPACE = np.arange(256) == 0x20
 
 
@@ -180,6 +182,14 @@ def align_texts(texts: DataFrame, first_file: str, second_file: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, some hundred at a time; a worker that aligned texts before forgets them."""
+    _aligners.clear()
+    for batch in batches:
+        for a in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(a, _TEXTS)
+
+
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All distinct pairs of some texts as numbers, and the row of each."""
     a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in "ab")
@@ -195,7 +205,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.bincount(at, np.concatenate([n for _, n in held]), len(codes)).astype(np.int64)
         return pa.RecordBatch.from_pydict({"code": pa.array(codes), "count": pa.array(n)})
 
-    for batch in batches:
+    for batch in _parts(batches):
         code, row = _pairs(batch)
         held.append((code, batch.column("copies").to_numpy()[row]))
         size += len(code)
@@ -219,7 +229,7 @@ def _measure(sent):
     """Sums over links whose pairs' counts are at hand; the other pairs are left ``open``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (codes, counts), highest = sent.value
-        for batch in batches:
+        for batch in _parts(batches):
             code, row = _pairs(batch)
             times = batch.column("times").flatten().to_numpy().astype(np.int64)
             at = np.minimum(np.searchsorted(codes, code.view(np.uint64)), max(0, len(codes) - 1))
