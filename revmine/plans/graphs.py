@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.operators import communities, graph
+from revmine.operators import communities, friends, graph
 from revmine.operators.skew import lookup
+from revmine.session import checkpoint_base
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -60,18 +61,36 @@ def reviewer_communities(spark: SparkSession, data_dir: str, min_common: int = M
     return sinks.save_with_report(found, "reviewer-communities", sinks.write_community_report, out_dir)
 
 
-def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected groups of reviewers in the friendship lists, with group sizes."""
+def _friendships(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All reviewers and the links between them that either side's friends name."""
     reviewers = Tables(spark, data_dir).reviewer
     ids = reviewers.select(F.col("user_id").alias("vertex")).distinct()
     links = reviewers.select(F.col("user_id").alias("a"), F.explode("friends").alias("b"))
     known = links.join(ids.select(F.col("vertex").alias("b")), "b", "left_semi")
-    edges = graph.canonical_edges(known, "a", "b").checkpoint(eager=True)
+    checkpoint_base(spark)
+    return ids, graph.canonical_edges(known, "a", "b").checkpoint(eager=True)
+
+
+def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of reviewers in the friendship lists, with group sizes."""
+    ids, edges = _friendships(spark, data_dir)
     comps = graph.connected_components(edges, ids)
     sizes = comps.groupBy("community").agg(F.count("*").alias("size"))
     return lookup(comps, sizes, "community", spread_by="vertex").select(F.col("vertex").alias("user_id"), "community", "size")
 
 
+def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of each reviewer's friends are friends themselves, and their share of all such pairs."""
+    ids, edges = _friendships(spark, data_dir)
+    return friends.triangles(edges, ids).withColumnsRenamed({"vertex": "user_id", "degree": "n_friends"})
+
+
+def friend_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tightest group of mutual friends that each reviewer belongs to, by the friends everyone has in it."""
+    ids, edges = _friendships(spark, data_dir)
+    return friends.core_numbers(edges, ids).withColumnsRenamed({"vertex": "user_id", "degree": "n_friends"})
+
+
 def influential_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How influential every reviewer is among those who name friends, and by how many they are named."""
     reviewers = Tables(spark, data_dir).reviewer
