@@ -166,3 +166,17 @@ def monthly_star_trend(reviews: DataFrame) -> DataFrame:
     n_to_date = F.sum("n").over(to_date)
     return months.select("business_id", "month", "n", (F.col("_s") / F.col("n")).alias("mean_stars"),
                          n_to_date.alias("n_to_date"), (F.sum("_s").over(to_date) / n_to_date).alias("mean_to_date"))
+
+
+def cohort_retention(reviews: DataFrame) -> DataFrame:
+    """Per month of reviewers' first reviews and later month: how many of them still write.
+
+    Works on distinct reviewers by month, of which each reviewer has few.
+    """
+    active = reviews.select("user_id", F.trunc("date", "month").alias("_month")).distinct()
+    since = active.withColumn("cohort", F.min("_month").over(Window.partitionBy("user_id")))
+    after = F.months_between("_month", "cohort").cast("int")
+    counts = since.groupBy("cohort", after.alias("months_after")).agg(F.count("*").alias("active"))
+    sizes = counts.where("months_after = 0").select("cohort", F.col("active").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select("cohort", "months_after", "cohort_size", "active",
+                                               (F.col("active") / F.col("cohort_size")).alias("share"))

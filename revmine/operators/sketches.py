@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_RELATIVE_SD = 0.01
+# A month's summary has 2 to this power registers, for a standard error below 1 %.
+SUMMARY_BITS = 14
 
 
 def approx_distinct_counts(reviews: DataFrame, rsd: float = HLL_RELATIVE_SD) -> DataFrame:
@@ -40,3 +42,22 @@ def heavy_hitters(rows: DataFrame, key: str, phi: float = 0.001) -> DataFrame:
             .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
             .where(F.col("n_estimate") > F.lit(phi) * F.col("_total"))
             .select(key, "n_estimate"))
+
+
+def monthly_summaries(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """``month, summary``: a sketch of the distinct non-null ``key`` of each calendar month."""
+    return (rows.where(F.col(key).isNotNull()).groupBy(F.trunc(time, "month").alias("month"))
+            .agg(F.hll_sketch_agg(key, SUMMARY_BITS).alias("summary")))
+
+
+def distinct_in_spans(summaries: DataFrame, spans: tuple[int, ...], name: str) -> DataFrame:
+    """Distinct keys in the last 1, 3... ``months`` up to each month that has a summary, as ``month, months, name``.
+
+    Merges monthly summaries, so a key active in several months counts once. Months without a
+    summary add nothing, but count towards the span.
+    """
+    reach = F.explode(F.sequence(F.lit(0), F.col("months") - 1))
+    sent = (summaries.withColumn("months", F.explode(F.array(*[F.lit(s) for s in spans]))).withColumn("_later", reach)
+            .select(F.add_months("month", F.col("_later")).alias("month"), "months", "summary"))
+    return (sent.join(summaries.select("month"), "month", "left_semi").groupBy("month", "months")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("summary")).alias(name)))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.functions.columns import category_list
-from revmine.operators import aggregates, sketches
+from revmine.operators import aggregates, sketches, text_search
+from revmine.operators.running import totals_before
 from revmine.operators.versions import (classify_reviews, current_versions, distinct_versions, unknown_businesses,
                                         valid_current_reviews, version_spans)
 from revmine.session import work_path
@@ -163,3 +164,33 @@ def top_rated_businesses(spark: SparkSession, data_dir: str, min_reviews: int =
     t = Tables(spark, data_dir)
     return aggregates.top_rated_businesses(_valid(spark, data_dir, ["business_id", "stars"]), t.business,
                                            min_reviews, k)
+
+
+def review_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the number and mean stars of its business's and its author's earlier reviews."""
+    reviews = valid_reviews(spark, data_dir, ["review_id", "user_id", "business_id", "stars", "date"])
+    by_business = totals_before(reviews, "business_id", "date", "stars", "business_n", "business_mean")
+    return totals_before(by_business, "user_id", "date", "stars", "user_n", "user_mean")
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the reviewers who started in a month, how many write in each later month."""
+    return aggregates.cohort_retention(valid_reviews(spark, data_dir, ["user_id", "date"]))
+
+
+def distinct_reviewers_by_period(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (1, 3, 12), out_dir: str | None = None) -> DataFrame:
+    """Estimated active reviewers in the months up to each month, from monthly summaries stored in ``out_dir``."""
+    monthly = sketches.monthly_summaries(Tables(spark, data_dir).review, "user_id", "date")
+    return sketches.distinct_in_spans(sinks.save_table(monthly, "monthly-reviewers", out_dir), spans, "n_reviewers")
+
+
+def review_search(spark: SparkSession, data_dir: str, phrases: list[str] | None = None, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` reviews that match each phrase best, from a word index stored in ``out_dir``.
+
+    Without ``phrases``, searches for the names of the top-rated businesses.
+    """
+    if phrases is None:
+        phrases = [r["name"] for r in top_rated_businesses(spark, data_dir).where("name IS NOT NULL").collect()]
+    path = (out_dir or work_path(spark, "review-index")).rstrip("/")
+    text_search.write_index(valid_reviews(spark, data_dir, ["review_id", "text"]), "review_id", "text", path)
+    return text_search.search(spark, path, "review_id", phrases, k)

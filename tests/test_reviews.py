@@ -12,7 +12,8 @@ from revmine.plans import reviews
 
 JOBS = ["state_star_average", "load_reviews", "review_rejects", "load_business", "load_reviewers",
         "review_profile", "top5_states", "business_star_average", "category_star_average",
-        "top_businesses_per_state", "top_rated_businesses", "review_history", "business_star_trend"]
+        "top_businesses_per_state", "top_rated_businesses", "review_history", "business_star_trend",
+        "review_context", "reviewer_retention", "review_search"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -33,3 +33,16 @@ def test_heavy_hitters_bounds(spark, request, folder):
     for u, est in got.items():
         assert counts[u] >= phi * total / 2
         assert abs(est - counts[u]) <= 0.0005 * total
+
+
+def test_distinct_reviewers_by_period(spark, sf001):
+    active = {}
+    for user, date in spark.read.parquet(f"{sf001}/review.parquet").select("user_id", "date").collect():
+        if user is not None:
+            active.setdefault(date.year * 12 + date.month - 1, set()).add(user)
+    got = {(r["month"].year * 12 + r["month"].month - 1, r["months"]): r["n_reviewers"]
+           for r in reviews.distinct_reviewers_by_period(spark, sf001).collect()}
+    assert set(got) == {(m, s) for m in active for s in (1, 3, 12)}
+    for (month, span), n in got.items():
+        exact = len(set().union(*[active.get(month - i, set()) for i in range(span)]))
+        assert abs(n - exact) <= 0.05 * exact
