@@ -180,3 +180,19 @@ def cohort_retention(reviews: DataFrame) -> DataFrame:
     sizes = counts.where("months_after = 0").select("cohort", F.col("active").alias("cohort_size"))
     return counts.join(sizes, "cohort").select("cohort", "months_after", "cohort_size", "active",
                                                (F.col("active") / F.col("cohort_size")).alias("share"))
+
+
+# A burst has at least this many reviews, and this many times the weekly mean of the weeks before.
+BURST_REVIEWS, BURST_TIMES, USUAL_WEEKS = 3, 3, 8
+
+
+def weekly_bursts(reviews: DataFrame) -> DataFrame:
+    """Weeks, from Monday on, in which a business got far more reviews than usual.
+
+    ``usual`` is the weekly mean over the ``USUAL_WEEKS`` weeks before, weeks without reviews included.
+    """
+    weeks = reviews.groupBy("business_id", F.trunc("date", "week").alias("week")).agg(F.count("*").alias("n"))
+    number = F.floor(F.datediff("week", F.lit("1970-01-05").cast("date")) / 7)
+    before = Window.partitionBy("business_id").orderBy(number).rangeBetween(-USUAL_WEEKS, -1)
+    return (weeks.withColumn("usual", F.coalesce(F.sum("n").over(before), F.lit(0)) / USUAL_WEEKS)
+            .where((F.col("n") >= BURST_REVIEWS) & (F.col("n") >= BURST_TIMES * F.col("usual"))))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from revmine.functions.columns import parse_rating
 from revmine.operators.ratings import drop_header_rows
 from revmine.sources import schemas, sinks
-from revmine.sources.tables import read_interactions_csv, read_json_lines
+from revmine.sources.tables import read_csv_lines, read_json_lines
 
 COLUMNS = ["source", "user_id", "business_id", "stars", "text"]
 _BROKEN = "_corrupt_record"
@@ -24,15 +24,15 @@ def _lines(rows: DataFrame, source: str, stars: Column, text: Column, bad_line:
 def import_interactions(spark: SparkSession, review_json: str, rating_csv: dict[str, str], out_dir: str | None = None) -> DataFrame:
     """Reviews (JSON lines) and ratings (CSV files by source name) as one table of interactions.
 
-    Repeated header lines of the CSV files are dropped. Broken JSON lines and ratings that are
-    empty or not a number are set aside. Files are parsed once: both kinds of line are stored
+    Repeated header lines of the CSV files are dropped. Broken JSON lines, CSV lines with too few or
+    too many fields, and ratings that are empty or not a number are set aside. Files are parsed once: both kinds of line are stored
     in ``out_dir``, or a fresh work folder, under ``status=read`` and ``status=set_aside``, the
     latter with the ``line`` as received. Returns the interactions that were read.
     """
     reviews = read_json_lines(spark, review_json, T.StructType([*schemas.REVIEW, T.StructField(_BROKEN, T.StringType())]), "PERMISSIVE")
     lines = _lines(reviews, "review", F.col("stars"), F.col("text"), F.col(_BROKEN))
     for source, path in rating_csv.items():
-        rows = drop_header_rows(read_interactions_csv(spark, path))
-        bad = F.when(parse_rating().isNull(), F.concat_ws(",", "user_id", "business_id", "stars"))
+        rows = drop_header_rows(read_csv_lines(spark, path))
+        bad = F.when(parse_rating().isNull() | ~F.col("complete"), F.col("line"))
         lines = lines.unionByName(_lines(rows, source, parse_rating(), F.lit(None).cast("string"), bad))
     return sinks.save_table(lines, "interactions", out_dir, partition_by="status").where("status = 'read'").select(*COLUMNS)

@@ -88,3 +88,10 @@ def stream_state_average(spark: SparkSession, data_dir: str) -> DataFrame:
     job = feeds.StateAverageState(spark, f"{root}/store", Tables(spark, data_dir).business)
     job.run(_feed(data_dir), f"{root}/progress")
     return job.result()
+
+
+def stream_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a business got far more reviews than usual, from the stream."""
+    root = work_path(spark, "review-bursts")
+    feeds.follow_first_dates(spark, _feed(data_dir), f"{root}/table", f"{root}/progress")
+    return feeds.review_bursts(spark, f"{root}/table")

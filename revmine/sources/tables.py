@@ -38,6 +38,19 @@ def read_interactions_csv(spark: SparkSession, path: str, schema=schemas.RATING_
                        else F.col(f.name) for f in schema.fields])
 
 
+def read_csv_lines(spark: SparkSession, path: str, schema=schemas.RATING_EXPORT) -> DataFrame:
+    """Each CSV line by position into a ``schema`` of text columns, with the ``line`` as received.
+
+    ``complete`` is false for a line with too few or too many fields. An empty field is read as
+    empty text, a missing one too. Empty lines are skipped.
+    """
+    fields = ", ".join(f"{f.name} string" for f in schema.fields)
+    parsed = F.from_csv("value", F.lit(f"{fields}, _broken string"), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"})
+    return (spark.read.text(path).where("trim(value) != ''").select("value", parsed.alias("_r"))
+            .select(*[F.coalesce(f"_r.{f.name}", F.lit("")).alias(f.name) for f in schema.fields],
+                    F.col("value").alias("line"), F.col("_r._broken").isNull().alias("complete")))
+
+
 class Tables:
     """The raw tables of one data folder."""
 

@@ -3,6 +3,9 @@
 * ``ingest_distinct_versions`` appends row versions to a table stored by load month. A batch is
   compared with the stored months that it touches, which drops repeats across batches, and
   also the rows that a stopped attempt at the same batch has left. No keys are kept in memory.
+* ``follow_first_dates`` keeps each review's earliest date in Spark's streaming state and appends
+  what a batch touches to a table. Readers take the earliest date again, so that rows that a
+  repeated batch appends twice change nothing.
 * ``CurrentReviews``, ``ProfileState`` and ``StateAverageState`` run in ``foreachBatch``
   against a ``SnapshotStore``. Each batch computes what it changes in the current-review
   table (rows retracted, rows added, latest ``loaded_at`` wins whatever the arrival
@@ -86,6 +89,24 @@ def ingest_distinct_versions(spark: SparkSession, source: str, out: str, checkpo
     run_available(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
+def follow_first_dates(spark: SparkSession, source: str, out: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Append ``business_id, review_id, date`` to ``out`` for each review seen, with its earliest date so far.
+
+    The state has one row for each business and review; large feeds should keep it in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    firsts = review_stream(spark, source, max_files_per_trigger).groupBy("business_id", "review_id").agg(F.min("date").alias("date"))
+    run_available(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(out)))
+
+
+def review_bursts(spark: SparkSession, out: str) -> DataFrame:
+    """Bursts of reviews among all that ``follow_first_dates`` has stored in ``out``."""
+    seen = spark.read.schema("business_id string, review_id string, date timestamp").parquet(out)
+    return aggregates.weekly_bursts(seen.groupBy("business_id", "review_id").agg(F.min("date").alias("date")))
+
+
 class _StoreJob:
     """A ``foreachBatch`` handler that advances a snapshot store by one version per batch."""
 

@@ -16,7 +16,8 @@ from revmine.streaming import feeds
                                           ("stream_review_ingest", "stream_review_ingest"),
                                           ("stream_current_reviews", "stream_current_reviews"),
                                           ("stream_review_profile", "review_profile"),
-                                          ("stream_state_average", "state_star_average")])
+                                          ("stream_state_average", "state_star_average"),
+                                          ("stream_review_bursts", "stream_review_bursts")])
 def test_job_matches_statement(spark, oracle, sf001, name, same_as):
     oracle(getattr(streams, name)(spark, sf001), same_as, sf001)
 
@@ -124,3 +125,15 @@ def test_superseded_versions_are_removed(spark, scratch):
         other.write("numbers", spark.range(version), version)
         other.commit(version)
     assert len(os.listdir(os.path.join(scratch, "numbers"))) == 4
+
+
+def test_bursts_with_late_rows_and_restart(spark, oracle, sf001, scratch):
+    feed, table, progress = (os.path.join(scratch, name) for name in ("feed", "table", "progress"))
+    os.makedirs(feed)
+    parts = split_feed(spark, sf001, os.path.join(scratch, "parts"), 3, seed=4)
+    for upto in (1, 3):
+        publish(spark, parts, feed, upto)
+        feeds.follow_first_dates(spark, feed, table, progress, max_files_per_trigger=1)
+    # A batch that is repeated after a failure appends its rows again.
+    spark.read.parquet(table).limit(500).write.mode("append").parquet(table)
+    oracle(feeds.review_bursts(spark, table), "stream_review_bursts", sf001)

@@ -160,14 +160,14 @@ def test_recommendations_leave_out_rated_businesses(spark, data, tmp_path):
 
 
 def test_interactions_from_files(spark, tmp_path):
-    # Made-up lines: one JSON record lacks its end, one rating is empty, headers are repeated.
+    # Made-up lines: one JSON record lacks its end, one rating is empty, one missing, one no number, headers are repeated.
     (tmp_path / "review.json").write_text(
         '{"review_id":"r1","user_id":"u1","business_id":"b1","stars":4.0,"text":"two\\nlines \\"here\\""}\n'
         '{"review_id":"r2","user_id":"u2","business_id":"b1","stars":2.0\n'
         '{"review_id":"r3","user_id":"u3","text":"no stars"}\n')
-    (tmp_path / "ratings.csv").write_text("user_id,business_id,stars\nu1,b1, 5\nuser_id,business_id,stars\nu2,b2,\nu2,b3,2.5\nu2,b3,2.5\n")
+    (tmp_path / "ratings.csv").write_text("user_id,business_id,stars\nu1,b1, 5\nuser_id,business_id,stars\nu2,b2,\nu2,b3,2.5\nu2,b3,2.5\n\nu4,b4\n\"u5\", b5 ,good\n")
     got = import_interactions(spark, str(tmp_path / "review.json"), {"shop": str(tmp_path / "ratings.csv")}, str(tmp_path / "out"))
     assert rows(got) == [("review", "u1", "b1", 4.0, 'two\nlines "here"'), ("review", "u3", None, None, "no stars"),
                          ("shop", "u1", "b1", 5.0, None), ("shop", "u2", "b3", 2.5, None), ("shop", "u2", "b3", 2.5, None)]
     aside = spark.read.parquet(str(tmp_path / "out/status=set_aside"))
-    assert [(s, line.strip()[:14]) for s, line in rows(aside, "source", "line")] == [("review", '{"review_id":"'), ("shop", "u2,b2,")]
+    assert [(s, line.strip()[:14]) for s, line in rows(aside, "source", "line")] == [("review", '{"review_id":"'), ("shop", '"u5", b5 ,good'), ("shop", "u2,b2,"), ("shop", "u4,b4")]
