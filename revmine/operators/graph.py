@@ -1,11 +1,8 @@
 """Graph jobs on undirected, unweighted edge tables ``src < dst``.
 
-* Co-occurrence graph: users sharing at least ``min_common`` items. Written as an overlap
-  join with prefix filtering: items are ordered rarest first and only each user's first
-  ``n - min_common + 1`` items are join keys. Two users sharing ``min_common`` items share
-  one of those (the rarest shared item), and the most popular item (whose self-join is
-  quadratic) is almost never a key. Positions and the verifying overlap counts come from
-  the set-similarity helpers, so no user's items are gathered into one array.
+* Co-occurrence graph: users sharing at least ``min_common`` items. One popular item links
+  nearly all pairs of users, so pairs are counted block by block (``operators/overlaps.py``)
+  and only edges become rows.
 * Breadth-first DAG from every root at once, level by level: the frontier joins the
   adjacency list, and a new vertex is one not in the current or the previous level (in an
   undirected graph a neighbour of level d lies in level d-1, d or d+1). Each level is
@@ -27,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmine.operators.overlaps import overlapping_pairs
 from revmine.operators.ranking import global_rank
+from revmine.operators.similarity import distinct_members
 from revmine.operators.skew import lookup
 from revmine.session import checkpoint_base, stored
 
@@ -56,18 +55,8 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 def cooccurrence_graph(long: DataFrame, user: str, item: str, min_common: int) -> DataFrame:
     """Edges ``src < dst, n_common`` between users sharing at least ``min_common`` items."""
-    from revmine.operators.similarity import distinct_members, overlap_counts, positions_in_sets, set_sizes
-    pairs = distinct_members(long, user, item).select(F.col(user).alias("u"), F.col(item).alias("i"))
-    sizes = set_sizes(pairs, "u").where(F.col("n") >= min_common)
-    pairs = pairs.join(sizes.select("u"), "u", "left_semi")
-    pos = positions_in_sets(pairs, "u", "i")
-    prefixes = pos.where(F.col("pos") <= F.col("n") - min_common + 1).select("u", "i")
-    a = prefixes.select(F.col("u").alias("id_1"), "i")
-    b = prefixes.select(F.col("u").alias("id_2"), "i")
-    cands = a.join(b, "i").where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
-    counted = overlap_counts(cands, pairs, "u", "i", sizes)
-    return counted.where(F.col("common") >= min_common).select(
-        F.col("id_1").alias("src"), F.col("id_2").alias("dst"), F.col("common").alias("n_common"))
+    pairs = overlapping_pairs(distinct_members(long, user, item), user, item, F.lit(min_common))
+    return pairs.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst"), F.col("common").alias("n_common"))
 
 
 def vertices_of(edges: DataFrame) -> DataFrame:
