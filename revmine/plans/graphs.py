@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revmine.operators import communities, friends, graph
 from revmine.operators.skew import lookup
-from revmine.session import checkpoint_base
+from revmine.session import checkpoint_base, stored
 from revmine.sources import sinks
 from revmine.sources.tables import Tables
 
@@ -24,34 +24,39 @@ def _edges(spark: SparkSession, data_dir: str, min_common: int) -> DataFrame:
     return cooccurrence_graph(spark, data_dir, min_common).select("src", "dst")
 
 
+def _stored_edges(spark: SparkSession, data_dir: str, min_common: int) -> DataFrame:
+    """The edges for jobs that pass over them many times: Parquet keeps them small, as ids repeat."""
+    return stored(_edges(spark, data_dir, min_common), "edges")
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     return graph.vertex_degrees(_edges(spark, data_dir, min_common))
 
 
 def shortest_path_dag(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Distances and shortest-path parents from every vertex."""
-    return graph.shortest_path_dag(_edges(spark, data_dir, min_common).checkpoint(eager=True))
+    return graph.shortest_path_dag(_stored_edges(spark, data_dir, min_common))
 
 
 def edge_betweenness(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON, out_dir: str | None = None) -> DataFrame:
     """Edge betweenness with equal credit split among shortest-path parents, ranked; also as text, a line per edge."""
-    scores = graph.edge_betweenness(_edges(spark, data_dir, min_common).checkpoint(eager=True), "equal")
+    scores = graph.edge_betweenness(_stored_edges(spark, data_dir, min_common), "equal")
     return sinks.save_with_report(scores, "edge-betweenness", sinks.write_betweenness_report, out_dir)
 
 
 def edge_betweenness_brandes(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Textbook edge betweenness (credit in proportion to shortest-path counts), ranked."""
-    return graph.edge_betweenness(_edges(spark, data_dir, min_common).checkpoint(eager=True), "paths")
+    return graph.edge_betweenness(_stored_edges(spark, data_dir, min_common), "paths")
 
 
 def connected_components(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Each vertex with the smallest vertex of its component."""
-    return graph.connected_components(_edges(spark, data_dir, min_common).checkpoint(eager=True))
+    return graph.connected_components(_stored_edges(spark, data_dir, min_common))
 
 
 def modularity(spark: SparkSession, data_dir: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Residual and standard modularity of the component partition."""
-    edges = _edges(spark, data_dir, min_common).checkpoint(eager=True)
+    edges = _stored_edges(spark, data_dir, min_common)
     return graph.modularity(edges, graph.connected_components(edges))
 
 

@@ -1,10 +1,14 @@
 """Graph operators: hand-worked graphs, brute-force betweenness, SQL for the rest."""
 
+import hashlib
+import pathlib
+
 import pytest
 from graph_bruteforce import betweenness, components
 
 from revmine.operators import graph
 from revmine.plans import graphs
+from revmine.session import checkpoint_base
 
 TRIANGLES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("d", "f"), ("e", "f")]
 GRID = [("a", "b"), ("b", "c"), ("d", "e"), ("e", "f"), ("a", "d"), ("b", "e"), ("c", "f")]
@@ -86,3 +90,15 @@ def test_data_graph_components_match_brute_force(spark, sf001):
     edges = [(r["src"], r["dst"]) for r in graphs.cooccurrence_graph(spark, sf001).collect()]
     got = {r["vertex"]: r["community"] for r in graphs.connected_components(spark, sf001).collect()}
     assert got == components(edges)
+
+
+def test_components_keep_few_bytes_of_long_ids(spark, monkeypatch):
+    # Invented ids of 256 letters, all linked with each other: 11 MB if each edge held even one of them.
+    ids = sorted(hashlib.sha512(b"a%d" % i).hexdigest() + hashlib.sha512(b"b%d" % i).hexdigest() for i in range(300))
+    edges = spark.createDataFrame([(i,) for i in ids], "src string")
+    edges = edges.crossJoin(edges.withColumnRenamed("src", "dst")).where("src < dst")
+    monkeypatch.setattr(graphs, "cooccurrence_graph", lambda *_: edges)
+    kept = lambda: sum(f.stat().st_size for f in pathlib.Path(checkpoint_base(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = kept()
+    assert {r["community"] for r in graphs.connected_components(spark, "").collect()} == {ids[0]}
+    assert kept() - before < 5e6
