@@ -1,21 +1,15 @@
-"""Set-similarity joins: exact Jaccard by prefix filtering, and MinHash with LSH banding.
+"""Set-similarity joins: exact Jaccard by blocks of sets, and MinHash with LSH banding.
 
 Sets are kept as a long table of distinct ``(set, member)`` rows and are never gathered
 into one array per set, because one set (a business with a tenth of all raters) may be
 too large for a single row or task.
 
-Exact join (Bayardo, Ma and Srikant 2007). Members are ordered globally by frequency,
-rarest first. Two sets with Jaccard >= t share at least ``ceil(t * max(|x|, |y|))``
-members, so they share a member among the first ``|x| - ceil(t|x|) + 1`` members of each
-set. A member's position in its set is its global rank under ``(set, frequency, member)``
-(range-partitioned, so one set spans many tasks) minus the set's first rank. Candidate
-pairs come from an equi-join on those *prefix* members only, with the size filter
-``t|x| <= |y| <= |x|/t``. The most frequent members, the ones whose self-join would be
-quadratic, sort last and rarely enter a prefix, so the join stays close to the size of
-the answer.
-
-Verification counts the common members of each candidate pair exactly: the smaller set's
-rows are expanded and probed against the other set with an equi-join on
+Exact join. Two sets with Jaccard >= t share at least ``ceil(t * max(|x|, |y|))`` members.
+Overlaps are counted between blocks of sets (``operators/overlaps.py``), and only pairs that
+share so many become rows, however many sets a member is in.
+
+Candidates of MinHash are verified by counting the common members of each pair exactly: the
+smaller set's rows are expanded and probed against the other set with an equi-join on
 ``(set, member)``, so the work per pair is the size of its smaller set.
 
 MinHash (Broder 1997). Member ids are hashed once into [0, p) with ``xxhash64``; hash
@@ -33,6 +27,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revmine.operators.overlaps import overlapping_pairs
 from revmine.operators.ranking import global_rank
 
 PRIME = (1 << 31) - 1
@@ -87,32 +82,22 @@ def overlap_counts(pairs: DataFrame, long: DataFrame, key: str, member: str,
             .select("id_1", "id_2", "n1", "n2", F.coalesce("common", F.lit(0)).cast("long").alias("common")))
 
 
-def jaccard_verify(pairs: DataFrame, long: DataFrame, key: str, member: str, threshold: float,
-                   sizes: DataFrame | None = None) -> DataFrame:
-    """Exact Jaccard of candidate ``(id_1, id_2)`` pairs; keeps those >= ``threshold``."""
-    counted = overlap_counts(pairs, long, key, member, sizes)
+def _jaccard(counted: DataFrame, threshold: float) -> DataFrame:
     jaccard = F.col("common") / (F.col("n1") + F.col("n2") - F.col("common"))
     return counted.select("id_1", "id_2", jaccard.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
-def prefix_candidates(long: DataFrame, key: str, member: str, threshold: float) -> DataFrame:
-    """Distinct pairs ``id_1 < id_2`` sharing a prefix member and passing the size filter."""
-    pos = positions_in_sets(long, key, member)
-    n = F.col("n")
-    # Prefix length n - ceil(t n) + 1; the epsilon keeps t n exact when it is an integer.
-    plen = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixes = pos.where(F.col("pos") <= plen).select(key, "n", F.col(member).alias("token"))
-    a = prefixes.select(F.col(key).alias("id_1"), F.col("n").alias("n1"), "token")
-    b = prefixes.select(F.col(key).alias("id_2"), F.col("n").alias("n2"), "token")
-    cond = ((F.col("id_1") < F.col("id_2")) & (F.col("n2") >= F.col("n1") * threshold)
-            & (F.col("n1") >= F.col("n2") * threshold))
-    return a.join(b, "token").where(cond).select("id_1", "id_2").distinct()
+def jaccard_verify(pairs: DataFrame, long: DataFrame, key: str, member: str, threshold: float,
+                   sizes: DataFrame | None = None) -> DataFrame:
+    """Exact Jaccard of candidate ``(id_1, id_2)`` pairs; keeps those >= ``threshold``."""
+    return _jaccard(overlap_counts(pairs, long, key, member, sizes), threshold)
 
 
 def similar_pairs_exact(rows: DataFrame, key: str, member: str, threshold: float = 0.5) -> DataFrame:
     """Every pair of keys whose member sets have Jaccard >= ``threshold``."""
-    long = distinct_members(rows, key, member)
-    return jaccard_verify(prefix_candidates(long, key, member, threshold), long, key, member, threshold)
+    # The epsilon keeps t n exact when it is an integer.
+    least = F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
+    return _jaccard(overlapping_pairs(distinct_members(rows, key, member), key, member, least), threshold)
 
 
 def hash_coefficients(num_hashes: int = NUM_HASHES, seed: int = SEED) -> tuple[list[int], list[int]]:

@@ -83,3 +83,12 @@ def test_positions_and_overlaps_with_a_hot_set(spark):
     counted = {(r["id_1"], r["id_2"]): r["common"] for r in similarity.overlap_counts(pairs, long, "k", "m").collect()}
     assert counted == {(a, b): len(sets[a] & sets[b]) for a, b in [("hot", k) for k in sets if k != "hot"]
                        + [("s01", "s02"), ("s03", "s03")]}
+
+
+def test_exact_join_around_a_busy_rater_makes_few_rows(spark):
+    """2,000 sets share a member, and two at a time share three more: only these pairs become rows."""
+    sets = spark.range(2000).selectExpr("concat('s', id) k", "id", "id div 2 half")
+    long = sets.selectExpr("k", "explode(array('busy', concat('own', id), concat('a', half), concat('b', half), concat('c', half))) m")
+    pairs = similarity.similar_pairs_exact(long, "k", "m", 0.5)
+    assert {round(r.similarity, 6) for r in pairs.collect()} == {round(4 / 6, 6)} and pairs.count() == 1000
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
