@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmine.operators.graph import adjacency, vertex_degrees
+from revmine.operators.graph import numbered, vertex_degrees
 from revmine.operators.skew import lookup
-from revmine.session import stored
+from revmine.session import ship_library, stored
+
+# Vertices in a block; two bytes number them.
+_BLOCK = 1 << 14
+# Rows of a block that no other block sends: its links, and its own values.
+_LINKS, _OWN = -1, -2
 
 
 def triangles(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -32,27 +41,89 @@ def triangles(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return counted.withColumn("clustering", F.when(F.col("degree") > 1, F.col("triangles") / possible).otherwise(0.0))
 
 
+def _pack(rows: pa.Table) -> pa.Table:
+    """One row with the links of a block's vertices: eight bytes for each."""
+    v, w = (rows.column(c).to_numpy() for c in "vw")
+    data = (v % _BLOCK).astype(np.uint16).tobytes() + (w % _BLOCK).astype(np.uint16).tobytes() + (w // _BLOCK).astype(np.uint32).tobytes()
+    return rows.select(["block"])[:1].append_column("source", pa.array([_LINKS])).append_column("data", pa.array([data], pa.binary()))
+
+
+def _settle(core: np.ndarray, i: np.ndarray, values: np.ndarray, j: np.ndarray, inside: np.ndarray, own: np.ndarray) -> None:
+    """Lower ``core`` in place until each vertex ``i`` has so many neighbours ``j`` of at least its value.
+
+    ``inside`` are the neighbours that belong to the block themselves, as its vertices ``own``.
+    """
+    while True:
+        values[inside] = core[own]
+        short = np.bincount(i[values[j] >= core[i]], minlength=len(core)) < core
+        if not short.any():
+            return
+        links = np.flatnonzero(short[i])
+        vertex, value = i[links], values[j[links]]
+        order = np.lexsort((-value, vertex))
+        vertex, value = vertex[order], value[order]
+        place = np.arange(1, len(vertex) + 1) - np.searchsorted(vertex, vertex)
+        core[short] = np.bincount(vertex[value >= place], minlength=len(core))[short]
+
+
+def _exchange(rows: pa.Table) -> pa.Table:
+    """Lower the values of a block's vertices by those received, and send them to their neighbours' blocks.
+
+    Both sides of a message know which vertices it is about and in which order: those with a link
+    between the two blocks.
+    """
+    block = rows.column("block")[0].as_py()
+    data = dict(zip(rows.column("source").to_pylist(), rows.column("data").to_pylist()))
+    links, kept = data.pop(_LINKS), data.pop(_OWN, None)
+    n = len(links) // 8
+    v, low = np.frombuffer(links, np.uint16, 2 * n).reshape(2, -1)
+    high = np.frombuffer(links, np.uint32, n, 4 * n).astype(np.int64)
+    ids, i = np.unique(v, return_inverse=True)
+    degree = np.bincount(i)
+    if kept is None:
+        core, fell = degree.copy(), True
+    else:
+        before = np.frombuffer(kept, np.int64).reshape(3, -1)[2]
+        core = before.copy()
+        others, j = np.unique(high * _BLOCK + low, return_inverse=True)
+        values = np.concatenate([np.frombuffer(data[s], np.int32) for s in sorted(data)]).astype(np.int64)
+        inside = np.flatnonzero(others // _BLOCK == block)
+        _settle(core, i, values, j, inside, np.searchsorted(ids, others[inside] % _BLOCK))
+        fell = bool((core < before).any())
+    to, own = np.divmod(np.unique(high * len(ids) + i), len(ids))
+    targets, first = np.unique(to, return_index=True)
+    sent = [core[part].astype(np.int32).tobytes() for part in np.split(own, first[1:])]
+    return pa.table({"block": pa.array([block, *targets.tolist()], pa.int64()), "source": pa.array([_OWN] + [block] * len(targets), pa.int64()),
+                     "data": pa.array([np.stack([ids.astype(np.int64), degree, core]).tobytes(), *sent], pa.binary()),
+                     "fell": pa.array([fell] + [False] * len(targets))})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, data in zip(batch.column("block").to_pylist(), batch.column("data").to_pylist()):
+            ids, degree, core = np.frombuffer(data, np.int64).reshape(3, -1)
+            yield pa.RecordBatch.from_pydict({"v": pa.array(ids + block * _BLOCK), "degree": pa.array(degree), "core": pa.array(core.astype(np.int32))})
+
+
 def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``vertex, degree, core`` of each of the ``vertices``: the greatest k such that it belongs to a
     set in which everyone has k neighbours.
 
     Starts from the number of neighbours and lowers each value to the greatest h for which h
-    neighbours have h or more, until none changes. Neighbours are counted by value before they are
-    summed, so a vertex with very many needs only as many rows as they have different values.
+    neighbours have h or more, until none changes. Vertices are dealt into blocks. A block lowers its own
+    values as far as it can before it tells other blocks, and its links are packed, so that there
+    are few rounds and little is moved in each.
     """
-    links = stored(adjacency(edges), "links")
-    degrees = vertex_degrees(edges).withColumn("core", F.col("degree"))
-    now = stored(degrees, "cores")
-    falling = Window.partitionBy("v").orderBy(F.col("value").desc())
+    ship_library(edges.sparkSession)
+    names, links = numbered(edges)
+    packed = stored(links.withColumn("block", F.floor(F.col("v") / _BLOCK)).groupBy("block")
+                    .applyInArrow(_pack, "block long, source long, data binary"), "packed-links")
+    met = packed
     while True:
-        # A neighbour's value above the vertex's own counts like its own: the result can't rise.
-        seen = lookup(links, now.select(F.col("vertex").alias("w"), F.col("core").alias("value")), "w", "v")
-        capped = lookup(seen, now.select(F.col("vertex").alias("v"), F.col("core").alias("own")), "v", "w")
-        counts = capped.groupBy("v", F.least("value", "own").alias("value")).count()
-        lower = (counts.withColumn("reached", F.sum("count").over(falling))
-                 .groupBy(F.col("v").alias("vertex")).agg(F.max(F.least("value", "reached")).alias("next")))
-        new = stored(now.join(lower, "vertex").select("vertex", "degree", F.col("next").alias("core"), (F.col("next") < F.col("core")).alias("fell")), "cores")
-        if new.where("fell").isEmpty():
-            return vertices.select("vertex").join(new, "vertex", "left").select(
-                "vertex", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
-        now = new.drop("fell")
+        now = stored(met.groupBy("block").applyInArrow(_exchange, "block long, source long, data binary, fell boolean"), "cores")
+        if now.where("fell").isEmpty():
+            break
+        met = packed.union(now.drop("fell"))
+    found = now.where(F.col("source") == _OWN).select("block", "data").mapInArrow(_unpack, "v long, degree long, core int").join(names, "v")
+    return vertices.select("vertex").join(found, "vertex", "left").select(
+        "vertex", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("core", F.lit(0)).alias("core"))

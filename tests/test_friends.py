@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from revmine.operators import friends
 from revmine.operators.friends import core_numbers, triangles
 from revmine.plans import graphs
 
@@ -60,3 +61,13 @@ def test_jobs(spark, sf001, odd):
         ids = {r[0] for r in rows}
         edges = {tuple(sorted((u, f))) for u, friends in rows for f in friends or [] if f in ids and f != u}
         check(neighbours(edges, ids), graphs.friend_triangles(spark, folder).collect(), graphs.friend_core_numbers(spark, folder).collect())
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    rounds, store = [], friends.stored
+    monkeypatch.setattr(friends, "stored", lambda *a: rounds.append(a) or store(*a))
+    names = [f"v{i:03d}" for i in range(60)]
+    frame = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    rows = core_numbers(frame, spark.createDataFrame([(v,) for v in names], "vertex string")).collect()
+    assert {r["core"] for r in rows} == {1} and len(rows) == 60
+    assert len(rounds) < 8
