@@ -7,6 +7,7 @@ import pytest
 from graph_bruteforce import betweenness, components
 
 from revmine.operators import graph
+from revmine.operators.betweenness import link_credit
 from revmine.plans import graphs
 from revmine.session import checkpoint_base
 
@@ -36,6 +37,19 @@ def test_several_components_and_root_batches(spark, split):
     assert graph.edge_betweenness(edge_frame(spark, edges).where("false"), split).count() == 0
 
 
+@pytest.mark.parametrize("split", ["equal", "paths"])
+def test_credit_crosses_blocks_of_vertices(spark, split):
+    names = "abcdefghi"
+    edges = GRID + [("g", "i"), ("h", "i"), ("f", "i")]
+    pairs = [(names.index(a), names.index(b)) for a, b in edges]
+    links = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "v long, w long")
+    got = {}
+    for v, w, share in link_credit(links, len(names), split, size=4).collect():
+        edge = tuple(sorted((names[v], names[w])))
+        got[edge] = got.get(edge, 0) + share / 2
+    assert got == pytest.approx(betweenness(edges, split))
+
+
 @pytest.mark.parametrize("split,be,ad", [("equal", 3.5, 2.75), ("paths", round(11 / 3, 6), round(8 / 3, 6))])
 def test_grid_splits(spark, split, be, ad):
     df = graph.edge_betweenness(edge_frame(spark, GRID), split)
