@@ -184,10 +184,14 @@ def influence(links: DataFrame, vertices: DataFrame) -> DataFrame:
     Stops once no influence changes by more than a ten-thousandth of itself in five steps.
     """
     checkpoint_base(links.sparkSession)
-    vertices = vertices.select("vertex").checkpoint()
+    # Whole numbers for the vertices keep small what each step moves.
+    names = stored(global_rank(vertices.select("vertex"), ["vertex"], name="v").select("vertex", "v"))
+    for end in ("src", "dst"):
+        links = links.join(names.select(F.col("vertex").alias(end), F.col("v").alias(f"_{end}")), end).drop(end)
+    links = stored(links.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
     out = links.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
     links = links.join(out, "src").checkpoint()
-    base = vertices.select("vertex", F.lit(1.0).alias("value"))
+    base = names.select(F.col("v").alias("vertex"), F.lit(1.0).alias("value"))
     now = base
     while True:
         before = now
@@ -200,8 +204,8 @@ def influence(links: DataFrame, vertices: DataFrame) -> DataFrame:
             break
     total = now.agg(F.sum("value")).first()[0]
     named = links.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("named_by"))
-    return now.join(named, "vertex", "left").select("vertex", F.coalesce("named_by", F.lit(0)).alias("named_by"),
-                                                    (F.col("value") / F.lit(total)).alias("influence"))
+    found = now.join(named, "vertex", "left").withColumnRenamed("vertex", "v").join(names, "v")
+    return found.select("vertex", F.coalesce("named_by", F.lit(0)).alias("named_by"), (F.col("value") / F.lit(total)).alias("influence"))
 
 
 def modularity_terms(edges: DataFrame, membership: DataFrame) -> DataFrame:

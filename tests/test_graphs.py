@@ -116,3 +116,14 @@ def test_components_keep_few_bytes_of_long_ids(spark, monkeypatch):
     before = kept()
     assert {r["community"] for r in graphs.connected_components(spark, "").collect()} == {ids[0]}
     assert kept() - before < 5e6
+
+
+def test_steps_of_influence_move_numbers(spark, monkeypatch):
+    links = spark.createDataFrame([("a", "b"), ("c", "b"), ("b", "a")], "src string, dst string")
+    kept, frame = [], type(links)
+    save = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: kept.append(self.dtypes) or save(self, *a, **k))
+    got = {r["vertex"]: r["influence"] for r in graph.influence(links, spark.createDataFrame([("a",), ("b",), ("c",)], "vertex string")).collect()}
+    assert got["b"] > got["a"] > got["c"] and sum(got.values()) == pytest.approx(1)
+    # Names are numbered once; no later step holds them.
+    assert len(kept) > 2 and not any(kind == "string" for columns in kept[1:] for _, kind in columns)
