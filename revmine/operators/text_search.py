@@ -1,8 +1,8 @@
 """A stored word index of texts, and search by BM25 that reads only the index.
 
-The index has a row for each word and text that holds it, in order of words, so that a search
-skips the parts of its files that hold none of the asked words. A word that most texts hold
-spreads over many files.
+The index has a row for each word and text that holds it. Each of its files covers some of the texts,
+in order of words, so that a search skips the parts that hold none of the asked words. Texts are
+indexed where they are: nothing is shuffled, and a word that most texts hold spreads over all files.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ def write_index(texts: DataFrame, key: str, text: str, path: str) -> None:
     number of words (``length``) and whether it begins with this one (``leads``), which one row
     of every text does. ``totals`` holds the number of texts and their mean length.
     """
-    words = texts.select(key, words_of(text).alias("_words")).select(key, F.size("_words").alias("length"), F.posexplode("_words").alias("_at", "word"))
-    postings = words.groupBy("word", key, "length").agg(F.count("*").alias("times"), (F.min("_at") == 0).alias("leads"))
-    postings.repartitionByRange("word", key).sortWithinPartitions("word", key).write.parquet(f"{path}/postings")
+    # Sorted, equal words stand together: a word's occurrences reach from its place to the next word's.
+    words = (texts.select(key, words_of(text).alias("_words")).where(F.size("_words") > 0)
+             .select(key, F.col("_words")[0].alias("_first"), F.array_sort("_words").alias("_words"))
+             .select("*", F.size("_words").cast("long").alias("length")))
+    starts = words.withColumn("_starts", F.expr("filter(sequence(0, size(_words) - 1), i -> i = 0 OR _words[i] != _words[i - 1])"))
+    postings = starts.select(key, "length", F.expr("""inline(transform(_starts, (s, j) -> named_struct(
+        'word', _words[s], 'times', coalesce(get(_starts, j + 1), length) - s, 'leads', _words[s] = _first)))"""))
+    postings.select("word", key, "length", "times", "leads").sortWithinPartitions("word", key).write.parquet(f"{path}/postings")
     stored = texts.sparkSession.read.parquet(f"{path}/postings")
     (stored.agg(F.count_if("leads").alias("texts"), (F.sum("times") / F.count_if("leads")).alias("mean_length"))
      .write.parquet(f"{path}/totals"))
