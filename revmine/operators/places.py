@@ -17,6 +17,8 @@ from revmine.session import stored
 EARTH_RADIUS_KM = 6371.0
 # Cubes halve from level to level; those of the last one are less than a metre wide.
 LEVELS = 24
+# Places in a task that looks for neighbours, on average: each is compared with dozens of others.
+TASK_PLACES = 5000
 # Cubes for pairs within a distance are this many times as wide, so that few places lie near a face.
 _CUBE = 10
 
@@ -83,7 +85,10 @@ def nearest_places(places: DataFrame, key: str, k: int = 5) -> DataFrame:
              .select("id", "latitude", "longitude", "within", "level", (_cube("x", level) + F.col("_x")).alias("cx"),
                      (_cube("y", level) + F.col("_y")).alias("cy"), (_cube("z", level) + F.col("_z")).alias("cz")))
     near = _haversine("a", "b")
-    met = (asked.alias("a").join(in_cubes(candidates, 0).alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cube])
+    # The rows before the join are few bytes, by which too few tasks would be planned for it.
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, -(-places.count() // TASK_PLACES))
+    asked, held = (rows.repartition(tasks, *cube) for rows in (asked, in_cubes(candidates, 0)))
+    met = (asked.alias("a").join(held.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cube])
            .where((F.col("a.id") != F.col("b.id")) & (4 * near <= F.col("a.within")))
            .select(F.col("a.id").alias(key), F.col("b.id").alias("neighbour_id"), _kilometres(near).alias("distance_km")))
     order = Window.partitionBy(key).orderBy("distance_km", "neighbour_id")

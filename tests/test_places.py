@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 
+from revmine.operators import places
 from revmine.operators.places import nearest_places, same_places
 from revmine.plans import directory
 
@@ -101,3 +103,12 @@ def test_same_places_equal_all_pairs(spark):
     assert {r["id"]: r["group_id"] for r in got} == want and len(got) == len(rows)
     assert all(r["group_size"] == list(want.values()).count(r["group_id"]) for r in got)
     assert want["x2"] == want["x5"] == "x1" and len(set(want.values())) > 20
+
+
+def test_tasks_grow_with_the_places(spark, monkeypatch):
+    monkeypatch.setattr(places, "TASK_PLACES", 2)
+    rows = [(f"p{i:02d}", 40 + i / 100, 5.0) for i in range(50)]
+    found = places.nearest_places(spark.createDataFrame(rows, "id string, latitude double, longitude double"), "id", 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(level#\d+, cx#\d+L, cy#\d+L, cz#\d+L, 25\)", plan)) == 2
+    assert found.where("id = 'p00'").first()["neighbour_id"] == "p01"
