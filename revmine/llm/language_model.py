@@ -42,12 +42,15 @@ GROUPS = 256
 # Words whose counts are sent to every task.
 WORDS_SENT = 1 << 20
 ROUNDS = 3
-# Lanes of training: as many as give so many updates, between the least and the most.
+# Lanes of training: as many as would give so many updates of a task's words so far, between the
+# least and the most. An update passes over all weights, so it has to rest on many words.
 _LANES = 32
-_MOST_LANES = 512
-_UPDATES = 400
+_MOST_LANES = 1024
+_UPDATES = 128
 _SCORING_LANES = 512
 _FLUSH = 1 << 20
+# Outputs that are looked at together.
+_CELLS = 1 << 16
 # Weights that travel in one row.
 _BLOCK = 1 << 16
 _END = np.uint64(0xE0D)
@@ -94,25 +97,30 @@ def _tanh_gate(x: np.ndarray) -> np.ndarray:
 def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, gradient: tuple | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probabilities of each row's chosen output; adds the gradients of weights and bias, if asked.
 
-    Exponentials are not divided by their sums: the much smaller states are.
+    Some rows at a time, whose table of outputs stays in the processor's cache. Exponentials are
+    not divided by their sums: the much smaller states are.
     """
-    rows, p = np.arange(len(h)), h @ weights.T
-    p += bias
-    logit = p[rows, chosen]
-    np.exp(p, out=p)
-    total = p.sum(axis=1)
-    if not np.isfinite(total).all():
-        # Float overflow: logits over 80 count as 80.
-        p = np.exp(np.minimum(h @ weights.T + bias, 80))
-        logit, total = np.minimum(logit, 80), p.sum(axis=1)
-    out = logit - np.log(total)
-    if gradient is None:
-        return out, None
-    p[rows, chosen] -= total
-    share = 1 / total
-    gradient[0][...] += p.T @ (h * share[:, None])
-    gradient[1][...] += share @ p
-    return out, (p @ weights) * share[:, None]
+    out, back = np.empty(len(h), h.dtype), None if gradient is None else np.empty_like(h)
+    across, ones, height = weights.T, np.ones(len(bias), bias.dtype), max(1, _CELLS // len(bias))
+    for a in range(0, len(h), height):
+        own, picked = h[a:a + height], chosen[a:a + height]
+        rows, p = np.arange(len(own)), own @ across
+        p += bias
+        logit = p[rows, picked]
+        np.exp(p, out=p)
+        total = p @ ones
+        if not np.isfinite(total).all():
+            # Float overflow: logits over 80 count as 80.
+            p = np.exp(np.minimum(own @ across + bias, 80))
+            logit, total = np.minimum(logit, 80), p @ ones
+        out[a:a + height] = logit - np.log(total)
+        if gradient is not None:
+            p[rows, picked] -= total
+            share = 1 / total
+            gradient[0][...] += p.T @ (own * share[:, None])
+            gradient[1][...] += share @ p
+            np.multiply(p @ weights, share[:, None], out=back[a:a + height])
+    return out, back
 
 
 def _update(value: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, share: float, rate: float, second: float) -> None:
@@ -131,6 +139,13 @@ def _update(value: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.n
     value -= slope
 
 
+def _update_rows(value: np.ndarray, slope: np.ndarray, square: np.ndarray, share: float, rate: float, second: float) -> None:
+    """The same for a word's weights, which share one step size and have no momentum; ``slope`` is used up."""
+    square += 0.01 * (np.einsum("ij,ij->i", slope, slope) * (share * share / slope.shape[1]) - square)
+    slope *= (rate * share / (np.sqrt(square * second) + 1e-6)).astype(slope.dtype)[:, None]
+    value -= slope
+
+
 class Network:
     """Gated recurrent units between a word's gate inputs and the factored softmax."""
 
@@ -152,6 +167,10 @@ class Network:
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.state, self.to_class, self.class_bias, self.to_word, self.word_bias]
 
+    def _shared(self) -> list[np.ndarray]:
+        """All parameters but the vectors of single words."""
+        return [self.state, self.to_class, self.class_bias, self.word_bias]
+
     def step(self, word: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after ``word``, and what its gradient needs."""
         x, u = self.inputs[word], h @ self.state
@@ -164,44 +183,59 @@ class Network:
         """Log-probabilities of words in the given states; adds their gradient, if asked."""
         group = self.group[word]
         out, back = _softmax(h, self.to_class, self.class_bias, group, gradient and gradient[2:4])
+        # Rows of one class stand together, so that each class is a slice.
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(len(self.cuts)))
+        cuts, h, word = np.searchsorted(group[order], np.arange(len(self.cuts))), h[order], word[order]
+        more, more_back = np.empty_like(out), gradient and np.empty_like(back)
         for c in np.flatnonzero(np.diff(cuts)).tolist():
-            own, part = order[cuts[c]:cuts[c + 1]], slice(self.cuts[c], self.cuts[c + 1])
-            more, back_too = _softmax(h[own], self.to_word[part], self.word_bias[part], word[own] - self.cuts[c],
-                                      gradient and (gradient[4][part], gradient[5][part]))
-            out[own] += more
+            own, part = slice(cuts[c], cuts[c + 1]), slice(self.cuts[c], self.cuts[c + 1])
+            more[own], found = _softmax(h[own], self.to_word[part], self.word_bias[part], word[own] - self.cuts[c],
+                                        gradient and (gradient[4][part], gradient[5][part]))
             if gradient:
-                back[own] += back_too
+                more_back[own] = found
+        out[order] += more
+        if gradient:
+            back[order] += more_back
         return out, back
 
-    def gradient(self, before: np.ndarray, words: np.ndarray, use: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[list, np.ndarray, float]:
-        """Gradient of one window's loss; arrays are steps by lanes. Also the last state and the loss."""
-        slopes = [np.zeros(p.shape, p.dtype) for p in self.parameters()]
-        states, kept = [], []
+    def gradient(self, before: np.ndarray, words: np.ndarray, use: np.ndarray, fresh: np.ndarray, h: np.ndarray,
+                 slopes: list[np.ndarray] | None = None) -> tuple[list, np.ndarray, float]:
+        """Gradient of one window's loss; arrays are steps by lanes. Also the last state and the loss.
+
+        ``slopes`` are zeros to add the gradient to, so that windows can share them.
+        """
+        slopes = slopes or [np.zeros(p.shape, p.dtype) for p in self.parameters()]
+        states, kept = np.empty((*use.shape, HIDDEN), h.dtype), []
         for t in range(len(words)):
-            h = np.where(fresh[t][:, None], 0, h)
+            h = np.where(fresh[t][:, None], 0, h) if fresh[t].any() else h
             old = h
             h, *gates = self.step(before[t], h)
-            states.append(h)
+            states[t] = h
             kept.append((old, *gates))
         flat = np.flatnonzero(use.reshape(-1))
-        back = np.zeros((use.size, HIDDEN), np.float32)
-        loss, back[flat] = self.output(np.concatenate(states)[flat], words.reshape(-1)[flat], slopes)
+        back = np.zeros((use.size, HIDDEN), h.dtype)
+        loss, back[flat] = self.output(states.reshape(-1, HIDDEN)[flat], words.reshape(-1)[flat], slopes)
         back = back.reshape(*use.shape, HIDDEN)
-        carried, into = np.zeros_like(h), []
+        carried, into = np.zeros_like(h), np.empty((*use.shape, 3 * HIDDEN), h.dtype)
         for t in range(len(words) - 1, -1, -1):
             old, keep, reset, new, u = kept[t]
             d = carried + back[t]
-            d_new = d * (1 - keep) * (1 - new ** 2)
-            d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_new * u * reset * (1 - reset), d_new], axis=1)
-            into.append(d_gates.copy())
-            d_gates[:, 2 * HIDDEN:] *= reset
-            slopes[1] += old.T @ d_gates
-            carried = np.where(fresh[t][:, None], 0, d * keep + d_gates @ self.state.T)
-        order = np.argsort(before[::-1].reshape(-1), kind="stable")
-        word, first = np.unique(before[::-1].reshape(-1)[order], return_index=True)
-        slopes[0][word] = np.add.reduceat(np.concatenate(into)[order], first)
+            d_keep = d * keep
+            d_new = (d - d_keep) * (1 - new * new)
+            d_gates = into[t]
+            d_gates[:, :HIDDEN] = (old - new) * d_keep * (1 - keep)
+            d_gates[:, 2 * HIDDEN:] = d_new
+            d_new *= reset
+            d_gates[:, HIDDEN:2 * HIDDEN] = d_new * u * (1 - reset)
+            both, last = d_gates[:, :2 * HIDDEN], slice(2 * HIDDEN, None)
+            slopes[1][:, :2 * HIDDEN] += old.T @ both
+            slopes[1][:, last] += old.T @ d_new
+            carried = d_keep + both @ self.state[:, :2 * HIDDEN].T + d_new @ self.state[:, last].T
+            if fresh[t].any():
+                carried[fresh[t]] = 0
+        order = np.argsort(before.reshape(-1), kind="stable")
+        word, first = np.unique(before.reshape(-1)[order], return_index=True)
+        slopes[0][word] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first)
         return slopes, h, float(loss.sum())
 
     def train(self, words: np.ndarray, bounds: np.ndarray, rate: float, rng: np.random.Generator, moments: list) -> None:
@@ -212,10 +246,14 @@ class Network:
         optimiser's state to the next texts.
         """
         if not moments:
-            moments += [0, *((np.zeros(p.shape, p.dtype), np.zeros(p.shape, p.dtype)) for p in self.parameters())]
+            moments += [0, 0, [np.zeros(p.shape, p.dtype) for p in self.parameters()],
+                        [np.zeros(len(p), p.dtype) for p in (self.inputs, self.to_word)],
+                        [(np.zeros(p.shape, p.dtype), np.zeros(p.shape, p.dtype)) for p in self._shared()]]
+        slopes, (square_in, square_out), rest = moments[2:]
         order = rng.permutation(len(bounds) - 1)
         stream = ranges(bounds[:-1][order], np.diff(bounds)[order])
-        lanes = min(max(_LANES, len(stream) // (WINDOW * _UPDATES)), _MOST_LANES, len(stream))
+        moments[1] += len(stream)
+        lanes = min(max(_LANES, moments[1] // (WINDOW * _UPDATES)), _MOST_LANES, len(stream))
         steps = -(-len(stream) // lanes)
         at = np.full(lanes * steps, -1)
         at[:len(stream)] = stream
@@ -227,16 +265,19 @@ class Network:
             here = at[a:a + WINDOW]
             use, fresh = here >= 0, first[here]
             before = np.where(use & ~fresh, words[here - 1], 0)
-            slopes, h, _ = self.gradient(before, np.where(use, words[here], 0), use, fresh, h)
+            _, h, _ = self.gradient(before, np.where(use, words[here], 0), use, fresh, h, slopes)
             moments[0] += 1
-            scale = rate / (1 - 0.9 ** moments[0]), 1 / (1 - 0.99 ** moments[0])
+            share, second = 1 / use.sum(), 1 / (1 - 0.99 ** moments[0])
             # Of the words' inputs, only those in this window have a gradient.
-            met = np.unique(before)
-            rest = [self.inputs[met], slopes[0][met], *(m[met] for m in moments[1])]
-            _update(*rest, 1 / use.sum(), *scale)
-            self.inputs[met], moments[1][0][met], moments[1][1][met] = rest[0], *rest[2:]
-            for value, slope, (mean, square) in zip(self.parameters()[1:], slopes[1:], moments[2:]):
-                _update(value, slope, mean, square, 1 / use.sum(), *scale)
+            met = np.flatnonzero(np.bincount(before.reshape(-1)))
+            value, square = self.inputs[met], square_in[met]
+            _update_rows(value, slopes[0][met], square, share, rate, second)
+            self.inputs[met], square_in[met], slopes[0][met] = value, square, 0
+            _update_rows(self.to_word, slopes[4], square_out, share, rate, second)
+            for value, slope, (mean, square) in zip(self._shared(), (*slopes[1:4], slopes[5]), rest):
+                _update(value, slope, mean, square, share, rate / (1 - 0.9 ** moments[0]), second)
+            for slope in slopes[1:]:
+                slope.fill(0)
 
     def score(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each complete text."""

@@ -97,3 +97,13 @@ def test_vocabulary_grows_with_the_texts(spark):
     docs = spark.createDataFrame([(i, often if i else often + " once") for i in range(100)], "doc_id long, text string")
     model = learn(docs, rounds=1)
     assert len(model.known[0]) == 3001 and len(model.network.group) == 3001 + GROUPS
+
+
+def test_updates_rest_on_more_words_as_training_goes_on():
+    rng = np.random.default_rng(3)
+    net, moments, made = Network(rng.integers(1, 50, 300)), [], [0]
+    for _ in range(3):
+        net.train(rng.integers(0, 300, 200_000), np.arange(0, 200_001, 100), 0.01, rng, moments)
+        made.append(moments[0])
+    first, second, third = np.diff(made)
+    assert first > second > third
